@@ -6,10 +6,11 @@ Multilingual Plane is two code units (a surrogate pair).  Spark's own ``hash`` i
 Murmur3 and places rows elsewhere, so keys that must land where a JVM partitioner would
 put them use this expression instead.
 
-The expression encodes the string as UTF-16BE, reads it back as four-hex-digit code units
-and folds them modulo 2**32 in a ``bigint`` (no overflow: the accumulator stays below
-2**32 and 31 * 2**32 fits easily), then maps the result to the signed range.  It stays
-inside the JVM: no Python worker is involved.
+The expression splits the string into characters (code points), folds them modulo 2**32
+in a ``bigint`` - a supplementary character contributes its high and low surrogate as two
+steps - and maps the result to the signed range.  It stays inside the JVM, but the fold
+is a higher-order function evaluated per row, so placement jobs hash each distinct key
+once and join the result back (``skyroute.operators.partitioning``).
 """
 
 from __future__ import annotations
@@ -19,28 +20,41 @@ from pyspark.sql import functions as F
 
 _TWO_32 = 4294967296
 _TWO_31 = 2147483648
+# First high and low surrogate code units, and the first supplementary code point.
+_HIGH_SURROGATE = 55296
+_LOW_SURROGATE = 56320
+_SUPPLEMENTARY = 65536
+
+
+def _fold(h: Column, c: Column) -> Column:
+    cp = F.ascii(c).cast("bigint")
+    bmp = (h * 31 + cp) % F.lit(_TWO_32)
+    offset = cp - _SUPPLEMENTARY
+    high = F.lit(_HIGH_SURROGATE) + F.floor(offset / 1024)
+    low = F.lit(_LOW_SURROGATE) + offset % 1024
+    pair = (h * 961 + high * 31 + low) % F.lit(_TWO_32)
+    return F.when(cp < _SUPPLEMENTARY, bmp).otherwise(pair).cast("bigint")
 
 
 def java_string_hash(col: Column | str) -> Column:
     """Signed 32-bit Java ``String.hashCode`` of a string column; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    units = F.transform(
-        F.regexp_extract_all(F.hex(F.encode(c, "UTF-16BE")), F.lit("(.{4})"), 1),
-        lambda u: F.conv(u, 16, 10).cast("bigint"),
-    )
-    folded = F.aggregate(
-        units, F.lit(0).cast("bigint"), lambda h, u: (h * 31 + u) % F.lit(_TWO_32)
-    )
+    chars = F.regexp_extract_all(c, F.lit("(?s)(.)"), 1)
+    folded = F.aggregate(chars, F.lit(0).cast("bigint"), _fold)
     signed = F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded)
     return F.when(c.isNotNull(), signed.cast("int"))
 
 
+def partition_id_of_hash(h: Column, num_partitions: int) -> Column:
+    """``h`` modulo ``num_partitions`` made non-negative; a null hash (null key) gives 0."""
+    if num_partitions < 1:
+        raise ValueError("num_partitions must be at least 1")
+    return F.coalesce(F.pmod(h, F.lit(num_partitions)), F.lit(0)).cast("int")
+
+
 def java_partition_id(col: Column | str, num_partitions: int) -> Column:
     """Partition id in ``[0, num_partitions)``: the Java hash modulo n, made non-negative.
 
     A null key goes to partition 0.
     """
-    if num_partitions < 1:
-        raise ValueError("num_partitions must be at least 1")
-    h = java_string_hash(col)
-    return F.coalesce(F.pmod(h, F.lit(num_partitions)), F.lit(0)).cast("int")
+    return partition_id_of_hash(java_string_hash(col), num_partitions)

@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyroute.functions.java_hash import java_partition_id
+from skyroute.functions.java_hash import java_string_hash, partition_id_of_hash
+from skyroute.workspace import shared_root
 
 PARTITION_ID = "partition_id"
 
@@ -31,9 +32,44 @@ def key_by(df: DataFrame, key: str, key_alias: str = "key", value_alias: str = "
     )
 
 
+# Most distinct keys whose hashes are broadcast to every task; beyond it the hash is
+# computed per row instead.  A million short names is a few tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def java_hash_lookup(df: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
+    """``(key, _java_hash)`` for every distinct value of ``key``, or None when there are too many.
+
+    The distinct keys are computed once (a partial aggregate, so only distinct values are
+    shuffled), checkpointed to the shared folder and counted; the count is the proven size
+    bound that allows broadcasting the lookup.
+    """
+    shared_root(df.sparkSession)
+    names = df.select(key).distinct().checkpoint(eager=True)
+    if names.count() > max_keys:
+        return None
+    return names.select(key, java_string_hash(F.col(key)).alias("_java_hash"))
+
+
+def with_java_hash(df: DataFrame, key: str, alias: str = "java_hash", max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Append the Java hash of ``key``, hashing each distinct key once where that is bounded.
+
+    With at most ``max_keys`` distinct keys, their hashes are broadcast and joined to the
+    rows null-safely (no shuffle of the rows); otherwise the hash is computed per row.
+    """
+    lookup = java_hash_lookup(df, key, max_keys)
+    if lookup is None:
+        return df.withColumn(alias, java_string_hash(F.col(key)))
+    lk = lookup.withColumnRenamed(key, "_lookup_key")
+    joined = df.join(F.broadcast(lk), df[key].eqNullSafe(lk["_lookup_key"]), "left")
+    return joined.select(*df.columns, F.col("_java_hash").alias(alias))
+
+
 def with_java_partition_id(df: DataFrame, key: str, num_partitions: int, alias: str = PARTITION_ID) -> DataFrame:
     """Prepend the Java-hash partition id of ``key`` (null keys go to 0)."""
-    return df.select(java_partition_id(F.col(key), num_partitions).alias(alias), *df.columns)
+    hashed = with_java_hash(df, key, "_java_hash_of_key")
+    pid = partition_id_of_hash(F.col("_java_hash_of_key"), num_partitions).alias(alias)
+    return hashed.select(pid, *df.columns)
 
 
 def place_by_id(df: DataFrame, num_partitions: int, id_col: str = PARTITION_ID) -> DataFrame:
@@ -72,10 +108,13 @@ def most_frequent(df: DataFrame, key: str) -> Column:
     return counts.orderBy(F.col("_n").desc(), F.col(key).asc()).limit(1).select(key).scalar()
 
 
-def place_by_rule_hot_key(df: DataFrame, key: str, num_partitions: int, spread: Column) -> DataFrame:
-    """Give the most frequent key a partition of its own and spread the others."""
+def place_by_rule_hot_key(df: DataFrame, key: str, num_partitions: int) -> DataFrame:
+    """Give the most frequent key a partition of its own and spread the others by Java hash."""
     hot = most_frequent(df, key)
-    ids = df.select(hot_key_rule(F.col(key), hot, num_partitions, spread).alias(PARTITION_ID), *df.columns)
+    hashed = with_java_hash(df, key, "_spread")
+    ids = hashed.select(
+        hot_key_rule(F.col(key), hot, num_partitions, F.col("_spread")).alias(PARTITION_ID), *df.columns
+    )
     return place_by_id(ids, num_partitions)
 
 
@@ -87,14 +126,14 @@ def reduce_placed(placed: DataFrame, key: str, aggs: Sequence[Column], id_col: s
 def partition_sizes(df: DataFrame, key: str, num_partitions: int) -> DataFrame:
     """Rows and distinct non-null keys per Java-hash partition id, one row per id 0..n-1.
 
-    Computed from a partial aggregate per (id, key) rather than by moving rows, and
-    completed with the ids that received nothing.
+    Rows are counted per key first (a partial aggregate), then each distinct key is hashed
+    once; no row is moved.  Ids that receive nothing are listed with zeros.
     """
-    ids = with_java_partition_id(df.select(key), key, num_partitions)
-    per_key = ids.groupBy(PARTITION_ID, key).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = per_key.groupBy(PARTITION_ID).agg(
-        F.sum("_n").alias("rows"), F.count(F.col(key)).alias("origins")
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    ids = per_key.select(
+        partition_id_of_hash(java_string_hash(F.col(key)), num_partitions).alias(PARTITION_ID), key, "_n"
     )
+    per_id = ids.groupBy(PARTITION_ID).agg(F.sum("_n").alias("rows"), F.count(F.col(key)).alias("origins"))
     all_ids = df.sparkSession.range(num_partitions).select(F.col("id").cast("int").alias(PARTITION_ID))
     return all_ids.join(per_id, PARTITION_ID, "left").select(
         PARTITION_ID,

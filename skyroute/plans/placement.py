@@ -55,9 +55,7 @@ def origin_partition_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
 def partition_by_rule_hot_origin(spark: SparkSession, input_dir: str) -> DataFrame:
     """The most frequent origin gets partition 0 alone; other origins spread over 1-9."""
     rc = tables.route_counts(spark, input_dir)
-    return partitioning.place_by_rule_hot_key(
-        rc, ORIGIN, NUM_PARTITIONS, spread=java_string_hash(F.col(ORIGIN))
-    )
+    return partitioning.place_by_rule_hot_key(rc, ORIGIN, NUM_PARTITIONS)
 
 
 def reduce_by_key_placed(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -78,14 +76,8 @@ def csv_origin_partition_take(spark: SparkSession, input_dir: str, n: int = 10)
     """
     lines = tables.read_table(spark, input_dir, "summary_csv_lines")
     records = csv_lines.csv_records(lines, "lenient").where(F.col("DEST_COUNTRY_NAME").isNotNull())
-    keyed = records.select(
-        java_partition_id(F.col(ORIGIN), NUM_PARTITIONS).alias(PARTITION_ID),
-        F.col(ORIGIN).alias("key"),
-        "DEST_COUNTRY_NAME",
-        ORIGIN,
-        "count",
-    )
-    placed = partitioning.place_by_id(keyed, NUM_PARTITIONS)
+    keyed = records.select(F.col(ORIGIN).alias("key"), "DEST_COUNTRY_NAME", ORIGIN, "count")
+    placed = partitioning.place_by_java_hash(keyed, "key", NUM_PARTITIONS)
     return placed.orderBy(PARTITION_ID).limit(n)
 
 

@@ -102,7 +102,9 @@ def test_hot_origin_rule(spark, sf_dir):
 def test_reduce_placed_adds_no_exchange(spark, sf_dir):
     df = placement.reduce_by_key_placed(spark, sf_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    # One shuffle places the rows; the per-origin reduction adds none (the key lookup is
+    # a broadcast, not a shuffle).
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
     con = duckdb.connect()
     expected = con.execute(
         f"SELECT ORIGIN_COUNTRY_NAME, CAST(sum(\"count\") AS BIGINT), count(*) "
