@@ -1,8 +1,11 @@
 """Every job whose result SQL can state exactly is compared with DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from skyroute.plans import reports, row_ops
+from tests.conftest import data_root
 from tests.support import assert_same_bag
 
 CASES = {
@@ -42,6 +45,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, sf_dir, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, name, folder):
+    input_dir = os.path.join(data_root(), folder)
     job, sql = CASES[name]
-    assert_same_bag(job(spark, sf_dir), sf_dir, sql)
+    assert_same_bag(job(spark, input_dir), input_dir, sql)
