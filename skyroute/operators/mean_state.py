@@ -14,20 +14,25 @@ The three phases are plain DataFrame aggregates:
 * ``finish_states``  - the mean from the merged state.
 
 ``register_agg_mean`` makes the merge step callable by name from SQL text: ``aggMean``
-takes the two state columns and returns the mean of the merged state.  It is a pandas
-aggregate, so it runs in a Python worker, but it only ever sees per-split states (at
-most one row per key and input split), never the rows of a group.
+takes the two state columns and returns the mean of the merged state.  It is an Arrow
+grouped aggregate, so it runs in a Python worker, but it only ever sees per-split states
+(a bounded number of rows per key), never the rows of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 AGG_MEAN = "aggMean"
+# Input splits are folded into this many state slots per key before the states reach
+# Python, so the by-name aggregate sees a bounded number of rows per group however many
+# partitions the input has.
+STATE_SLOTS = 16
 
 
 def partial_states(df: DataFrame, keys: Sequence[str], value: str, nulls: str = "skip") -> DataFrame:
@@ -83,12 +88,12 @@ def register_agg_mean(spark: SparkSession, name: str = AGG_MEAN) -> None:
 
     # Defined here so that it is shipped to Python workers by value and needs no import
     # of this package on the executors.
-    def merge_and_finish(state_count: pd.Series, state_total: pd.Series) -> float:
-        count = float(state_count.sum())
-        total = float(state_total.sum())
+    def merge_and_finish(state_count: pa.Array, state_total: pa.Array) -> float:
+        count = pc.sum(state_count).as_py() or 0.0
+        total = pc.sum(state_total).as_py() or 0.0
         return total / count if count else float("nan")
 
-    spark.udf.register(name, F.pandas_udf(merge_and_finish, "double"))
+    spark.udf.register(name, F.arrow_udf(merge_and_finish, "double"))
 
 
 def grouped_mean_sql(
@@ -97,12 +102,14 @@ def grouped_mean_sql(
     keys: Sequence[str],
     value: str,
     alias: str = "mean_count",
+    slots: int = STATE_SLOTS,
 ) -> DataFrame:
     """Mean of ``value`` per key computed by SQL text that calls ``aggMean`` by name.
 
-    Rows with a null value are dropped first.  The inner query builds one state per key
-    and input split with native aggregates; the outer grouped query merges them through
-    ``aggMean``.
+    Rows with a null value are dropped first (the filter reaches the scan).  The inner
+    query builds one state per key and slot of input splits with native, partially
+    aggregated ``count`` and ``sum``; the outer grouped query merges at most ``slots``
+    states per key through ``aggMean``.
     """
     register_agg_mean(spark)
     key_list = ", ".join(f"`{k}`" for k in keys)
@@ -113,8 +120,10 @@ def grouped_mean_sql(
             SELECT {key_list}, split,
                    CAST(count(1) AS DOUBLE) AS state_count,
                    sum(CAST(`{value}` AS DOUBLE)) AS state_total
-            FROM (SELECT *, spark_partition_id() AS split FROM {{lines}})
-            WHERE `{value}` IS NOT NULL
+            FROM (
+                SELECT *, pmod(spark_partition_id(), {int(slots)}) AS split
+                FROM (SELECT * FROM {{lines}} WHERE `{value}` IS NOT NULL)
+            )
             GROUP BY {key_list}, split
         )
         GROUP BY {key_list}
