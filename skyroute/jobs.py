@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "report_restatement_diffs": reports.report_restatement_diffs,
     "dedupe_report_lines": reports.dedupe_report_lines,
     "lookup_expand": reports.lookup_expand,
+    "canonical_destination_totals": reports.canonical_destination_totals,
     # row-level jobs
     "scan_parquet_counts": row_ops.scan_parquet_counts,
     "project_columns": row_ops.project_columns,
@@ -65,6 +66,7 @@ JOBS: dict[str, Job] = {
     "csv_destination_means": landings.csv_destination_means,
     "csv_file_validation_report": landings.csv_file_validation_report,
     "all_sources_destination_totals": landings.all_sources_destination_totals,
+    "feed_quality_report": landings.feed_quality_report,
     # writers
     "ingest_csv_summaries": ingest.ingest_csv_summaries,
     "ingest_json_summaries": ingest.ingest_json_summaries,

@@ -142,3 +142,36 @@ def all_sources_destination_totals(spark: SparkSession, input_dir: str) -> DataF
     return records.groupBy("source", DEST).agg(
         F.sum("count").alias("SumCounting"), F.count(F.lit(1)).alias("rows")
     )
+
+
+def feed_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Line classes per delivery feed of the CSV and JSON landings.
+
+    The feed is the folder after the format in the landed path
+    (``landing/<format>/<feed>/...``).  For each (source, feed): files delivered, lines,
+    blank, header, valid and malformed lines - one scan and one aggregate per landing, so
+    a feed that starts sending bad files stands out before its data is loaded.
+    """
+    feed = F.regexp_extract(F.col("file_name"), "^[^/]*/[^/]*/([^/]+)/", 1)
+    csv = csv_lines.with_csv_record(_csv(spark, input_dir)).select(
+        F.lit("csv").alias("source"), feed.alias("feed"), "file_name", F.col("csv_class").alias("cls")
+    )
+    parsed_json = json_lines.with_json_record(_json(spark, input_dir))
+    json_cls = (
+        F.when(F.col("json_blank"), F.lit(csv_lines.CLASS_BLANK))
+        .when(F.col("json_valid"), F.lit(csv_lines.CLASS_VALID))
+        .otherwise(F.lit(csv_lines.CLASS_MALFORMED))
+    )
+    js = parsed_json.select(F.lit("json").alias("source"), feed.alias("feed"), "file_name", json_cls.alias("cls"))
+
+    def n(name: str):
+        return F.sum(F.when(F.col("cls") == name, 1).otherwise(0)).cast("bigint")
+
+    return csv.unionByName(js).groupBy("source", "feed").agg(
+        F.count_distinct("file_name").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        n(csv_lines.CLASS_BLANK).alias("blank_lines"),
+        n(csv_lines.CLASS_HEADER).alias("header_lines"),
+        n(csv_lines.CLASS_VALID).alias("valid_lines"),
+        n(csv_lines.CLASS_MALFORMED).alias("malformed_lines"),
+    )

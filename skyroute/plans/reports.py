@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyroute import tables
+from skyroute.functions.names import name_match_key
 from skyroute.operators import aggregates, current_state, mean_state, validation
 from skyroute.operators.transforms import lookup_join
 
@@ -325,3 +326,33 @@ SELECT c.country_name, c.country_code, c.region, r.report_id, r.line_no, r.year,
        r.ORIGIN_COUNTRY_NAME, r."count", r.reported_at
 FROM countries c JOIN route_counts r ON c.country_name = r.DEST_COUNTRY_NAME
 """
+
+
+def canonical_destination_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Flights per canonical destination country, folding variant spellings onto it.
+
+    A spelling matches a country when both have the same match key (Unicode composition,
+    white space collapsed and trimmed, case folded; see ``skyroute.functions.names``).
+    Totals are computed per raw spelling first, so the key - which needs a Python worker
+    for the composition step - is computed once per distinct spelling.  Each key maps to
+    one country (the smallest name if two canonical names share a key).  Spellings that
+    match no country, junk included, are reported under a null ``country_name``; rows
+    without a destination are left out.
+    """
+    rc = tables.route_counts(spark, input_dir).where(F.col(DEST).isNotNull())
+    per_spelling = rc.groupBy(DEST).agg(F.sum("count").alias("_total"), F.count(F.lit(1)).alias("_rows"))
+    keyed = per_spelling.withColumn("_key", name_match_key(F.col(DEST)))
+    ctry = tables.countries(spark, input_dir)
+    canon = (
+        ctry.select(name_match_key(F.col("country_name")).alias("_key"),
+                    F.struct("country_name", "region").alias("_c"))
+        .groupBy("_key")
+        .agg(F.min("_c").alias("_c"))
+        .select("_key", "_c.country_name", "_c.region")
+    )
+    joined = keyed.join(canon, "_key", "left")
+    return joined.groupBy("country_name", "region").agg(
+        F.sum("_total").alias("total_count"),
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("spellings"),
+    )
