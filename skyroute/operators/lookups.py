@@ -1,0 +1,33 @@
+"""Broadcasting small derived tables only behind a counted size bound.
+
+Some joins pair a large table with a small table derived from data: the distinct keys of
+a column, the files already loaded, the files whose first line is not line 1.  Spark's
+planner can only estimate the size of such a derived table from its input, so at scale
+it would plan a sort-merge join and shuffle the large side.  ``bounded_broadcast``
+materialises the small side in the shared checkpoint folder, counts it, and marks it for
+broadcast only when the count is within the bound; otherwise the join is left to the
+planner (a shuffle join, with adaptive skew handling).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyroute.workspace import shared_root
+
+# Most rows of a derived table broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``(table, broadcast)``: ``df`` checkpointed, hinted for broadcast when it is small.
+
+    The checkpoint cuts the lineage, so the count and the later join read the same
+    materialised rows and a lost executor re-reads files instead of recomputing.
+    """
+    shared_root(df.sparkSession)
+    small = df.checkpoint(eager=True)
+    if small.count() <= max_rows:
+        return F.broadcast(small), True
+    return small, False

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyroute.functions.java_hash import java_string_hash, partition_id_of_hash
-from skyroute.workspace import shared_root
+from skyroute.operators.lookups import MAX_BROADCAST_ROWS, bounded_broadcast
 
 PARTITION_ID = "partition_id"
 
@@ -32,36 +32,22 @@ def key_by(df: DataFrame, key: str, key_alias: str = "key", value_alias: str = "
     )
 
 
-# Most distinct keys whose hashes are broadcast to every task; beyond it the hash is
-# computed per row instead.  A million short names is a few tens of megabytes.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def java_hash_lookup(df: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
-    """``(key, _java_hash)`` for every distinct value of ``key``, or None when there are too many.
-
-    The distinct keys are computed once (a partial aggregate, so only distinct values are
-    shuffled), checkpointed to the shared folder and counted; the count is the proven size
-    bound that allows broadcasting the lookup.
-    """
-    shared_root(df.sparkSession)
-    names = df.select(key).distinct().checkpoint(eager=True)
-    if names.count() > max_keys:
-        return None
-    return names.select(key, java_string_hash(F.col(key)).alias("_java_hash"))
-
-
-def with_java_hash(df: DataFrame, key: str, alias: str = "java_hash", max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def with_java_hash(df: DataFrame, key: str, alias: str = "java_hash", max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Append the Java hash of ``key``, hashing each distinct key once where that is bounded.
 
-    With at most ``max_keys`` distinct keys, their hashes are broadcast and joined to the
-    rows null-safely (no shuffle of the rows); otherwise the hash is computed per row.
+    The distinct keys and their hashes form a lookup table (a partial aggregate, so only
+    distinct values are shuffled).  When it has at most ``max_keys`` rows it is broadcast
+    and joined to the rows null-safely, so the rows are not shuffled and the hash - a
+    higher-order function - runs once per key; otherwise the hash is computed per row.
     """
-    lookup = java_hash_lookup(df, key, max_keys)
-    if lookup is None:
+    keys = df.select(key).distinct()
+    lookup, small = bounded_broadcast(
+        keys.select(F.col(key).alias("_lookup_key"), java_string_hash(F.col(key)).alias("_java_hash")),
+        max_keys,
+    )
+    if not small:
         return df.withColumn(alias, java_string_hash(F.col(key)))
-    lk = lookup.withColumnRenamed(key, "_lookup_key")
-    joined = df.join(F.broadcast(lk), df[key].eqNullSafe(lk["_lookup_key"]), "left")
+    joined = df.join(lookup, df[key].eqNullSafe(lookup["_lookup_key"]), "left")
     return joined.select(*df.columns, F.col("_java_hash").alias(alias))
 
 

@@ -5,8 +5,8 @@ lines (with their file, line number and text) to a quarantine table.  Every non-
 non-header line lands in exactly one of the two.
 
 Reruns are idempotent per file: before appending, the lines of files already present in
-a table are removed with an anti-join on the file key (one row per loaded file, so the
-planner broadcasts it while it is small and shuffles it otherwise).  Each table is
+a table are removed with an anti-join on the file key (one row per loaded file,
+broadcast behind a counted bound and shuffled beyond it).  Each table is
 checked on its own, so an ingest interrupted between the two writes is completed by the
 next run without duplicating what was already written.  Nothing is ever deleted.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyroute import tables
+from skyroute.operators.lookups import bounded_broadcast
 from skyroute.sources import csv_lines, json_lines, text_parts
 from skyroute.workspace import run_dir
 
@@ -78,7 +79,7 @@ def _append_new_files(
 ) -> None:
     existing = read_if_exists(spark, path, schema)
     if existing is not None:
-        loaded = existing.select(*file_key).distinct()
+        loaded, _ = bounded_broadcast(existing.select(*file_key).distinct())
         rows = rows.join(loaded, list(file_key), "left_anti")
     writer = rows.select(*[f.name for f in schema.fields]).write.mode("append")
     if partition_by:

@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyroute.operators.lookups import bounded_broadcast
+
 HEADER_FIELDS = ("DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "count")
 
 # One CSV field: a quoted field with doubled inner quotes, an unquoted field that does not
@@ -162,14 +164,20 @@ def csv_records_after_header(lines: DataFrame) -> DataFrame:
     """Records of every file with its first non-blank line consumed as the header.
 
     The header line is dropped whatever it holds, so a file without a header loses its
-    first data line; columns bind by position.  The first line number per file comes from
-    a small aggregate (one row per file) joined back on ``file_name``; Spark broadcasts it
-    when its measured size is under the broadcast threshold and shuffles otherwise.
+    first data line; columns bind by position.  The first non-blank line is line 1 except
+    in files that start with blank lines; only those files are listed (from a per-file
+    aggregate) and joined back, broadcast behind a counted bound.
     """
+    non_blank = lines.where(strip_line(F.col("line")) != "")
+    late_start = (
+        non_blank.groupBy("file_name")
+        .agg(F.min("line_no").alias("_first_line"))
+        .where(F.col("_first_line") != 1)
+    )
+    late_start, _ = bounded_broadcast(late_start)
     parsed = with_csv_record(lines).where(~F.col("csv_blank"))
-    first = parsed.groupBy("file_name").agg(F.min("line_no").alias("_first_line"))
     return (
-        parsed.join(first, "file_name")
-        .where(F.col("line_no") != F.col("_first_line"))
+        parsed.join(late_start, "file_name", "left")
+        .where(F.col("line_no") != F.coalesce(F.col("_first_line"), F.lit(1)))
         .select("file_name", "line_no", *record_columns("lenient"))
     )
