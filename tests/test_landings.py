@@ -1,5 +1,6 @@
 """Landed-line jobs against the plain-Python versions of the rules, over whole tables."""
 
+import os
 from collections import Counter
 
 import duckdb
@@ -8,9 +9,15 @@ import pytest
 from skyroute.operators.partitioning import PARTITION_ID
 from skyroute.plans import ingest, landings, placement
 from tests import brute_force as bf
+from tests.conftest import data_root
 from tests.support import bag
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request):
+    return os.path.join(data_root(), request.param)
+
+
 def _lines(input_dir, table, cols):
     con = duckdb.connect()
     return con.execute(f"SELECT {cols} FROM read_parquet('{input_dir}/{table}.parquet')").fetchall()
