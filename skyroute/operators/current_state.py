@@ -6,16 +6,18 @@ each report line ``(report_id, line_no)``, the row with the greatest ``reported_
 Rows equal in ``(report_id, line_no, reported_at)`` are copies, so the choice among them
 does not matter.
 
-The latest row is picked with ``max(struct(reported_at, ...))``: a native aggregate that
-Spark computes partially inside each map task, so a line delivered many times is reduced
-before the shuffle and no window sort is needed.
+The latest row is picked with ``row_number()`` over a window per report line, filtered
+to the first row: Spark plans this with a per-task group limit before the shuffle, so a
+line delivered many times is reduced inside each map task.  Ties on ``reported_at`` are
+broken by the other columns, so the pick is deterministic even for rows that are not
+exact copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,10 +32,10 @@ def latest_per_key(
 ) -> DataFrame:
     """For each key the row with the greatest ``version``; all columns kept, in order."""
     others = [c for c in df.columns if c not in keys and c != version]
-    picked = df.groupBy(*keys).agg(
-        F.max(F.struct(F.col(version).alias(version), *[F.col(c) for c in others])).alias("_latest")
+    order = Window.partitionBy(*keys).orderBy(
+        F.col(version).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others]
     )
-    return picked.select(*[F.col(k) for k in keys], "_latest.*").select(*df.columns)
+    return df.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def first_and_last(

@@ -40,27 +40,32 @@ def origin_partition_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def place_rows_by_origin(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every line moved to partition ``pmod(java_hash(origin), 10)``; ten partitions."""
+def place_rows_by_origin(spark: SparkSession, input_dir: str, num_partitions: int = NUM_PARTITIONS) -> DataFrame:
+    """Every line moved to partition ``pmod(java_hash(origin), n)``; ``n`` partitions."""
     rc = tables.route_counts(spark, input_dir)
-    return partitioning.place_by_java_hash(rc, ORIGIN, NUM_PARTITIONS)
+    return partitioning.place_by_java_hash(rc, ORIGIN, num_partitions)
 
 
-def origin_partition_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rows and distinct origins per Java-hash partition id, all ten ids listed."""
+def origin_partition_sizes(spark: SparkSession, input_dir: str, num_partitions: int = NUM_PARTITIONS) -> DataFrame:
+    """Rows and distinct origins per Java-hash partition id, every id listed."""
     rc = tables.route_counts(spark, input_dir)
-    return partitioning.partition_sizes(rc, ORIGIN, NUM_PARTITIONS)
+    return partitioning.partition_sizes(rc, ORIGIN, num_partitions)
 
 
-def partition_by_rule_hot_origin(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The most frequent origin gets partition 0 alone; other origins spread over 1-9."""
+def partition_by_rule_hot_origin(spark: SparkSession, input_dir: str, num_partitions: int = NUM_PARTITIONS) -> DataFrame:
+    """The most frequent origin gets partition 0 alone; other origins spread over 1 to n-1."""
     rc = tables.route_counts(spark, input_dir)
-    return partitioning.place_by_rule_hot_key(rc, ORIGIN, NUM_PARTITIONS)
+    return partitioning.place_by_rule_hot_key(rc, ORIGIN, num_partitions)
 
 
-def reduce_by_key_placed(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sum and rows per origin on rows already placed by origin hash (no second exchange)."""
-    placed = place_rows_by_origin(spark, input_dir)
+def reduce_by_key_placed(spark: SparkSession, input_dir: str, num_partitions: int = NUM_PARTITIONS) -> DataFrame:
+    """Sum and rows per origin on rows already placed by origin hash (no second exchange).
+
+    Every row of an origin is in one of ``num_partitions`` tasks, so the partition count
+    bounds the parallelism of both the placement and the reduction; large inputs should
+    use many more partitions than the default ten.
+    """
+    placed = place_rows_by_origin(spark, input_dir, num_partitions)
     return partitioning.reduce_placed(
         placed,
         ORIGIN,

@@ -137,8 +137,11 @@ _CURRENT_SQL = """
 def route_year_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flights and contributing reports per (year, destination, origin) in the current state."""
     cur = current_route_counts(spark, input_dir)
-    return cur.groupBy("year", DEST, ORIGIN).agg(
-        F.sum("count").alias("count"), F.count_distinct("report_id").alias("reports")
+    # Distinct reports are counted in two grouped steps (per report, then per route), both
+    # partially aggregated; one exchange fewer than a distinct-count aggregate.
+    per_report = cur.groupBy("year", DEST, ORIGIN, "report_id").agg(F.sum("count").alias("_s"))
+    return per_report.groupBy("year", DEST, ORIGIN).agg(
+        F.sum("_s").alias("count"), F.count(F.lit(1)).alias("reports")
     )
 
 
