@@ -1,0 +1,41 @@
+"""Registering arbitrary Python functions of doubles for use in SQL text.
+
+Spark guards built-in and SQL functions: a null argument gives null and integer
+arguments are widened.  A plain Python UDF gets neither: it sees ``None`` and raw ints,
+and a result of the wrong Python type silently becomes null.  ``register_double_function``
+adds both guards around ``fn`` and runs it as an Arrow-batched pandas UDF, so rows reach
+Python in batches rather than one at a time.  Functions that SQL can express directly
+should be registered as SQL functions instead (see ``skyroute.functions.powers``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
+
+
+def double_function(fn: Callable[..., float], arity: int) -> UserDefinedFunction:
+    """A pandas UDF applying ``fn`` to rows of ``arity`` doubles; any null argument gives null."""
+    if arity < 1:
+        raise ValueError("a function needs at least one argument")
+
+    # Defined here so that it is shipped to Python workers by value.
+    def apply(*cols: pd.Series) -> pd.Series:
+        frame = pd.concat([c.astype("float64") for c in cols], axis=1)
+        missing = frame.isna().any(axis=1)
+        out = [
+            None if miss else float(fn(*vals))
+            for miss, vals in zip(missing, frame.itertuples(index=False, name=None))
+        ]
+        return pd.Series(out, dtype="float64")
+
+    return F.pandas_udf(apply, "double")
+
+
+def register_double_function(spark: SparkSession, name: str, fn: Callable[..., float], arity: int) -> None:
+    """Register ``fn`` under ``name`` for SQL text, with null guarding and widening to double."""
+    spark.udf.register(name, double_function(fn, arity))
