@@ -33,6 +33,7 @@ JOBS: dict[str, Job] = {
     "dedupe_report_lines": reports.dedupe_report_lines,
     "lookup_expand": reports.lookup_expand,
     "canonical_destination_totals": reports.canonical_destination_totals,
+    "route_year_over_year": reports.route_year_over_year,
     # row-level jobs
     "scan_parquet_counts": row_ops.scan_parquet_counts,
     "project_columns": row_ops.project_columns,

@@ -359,3 +359,37 @@ def canonical_destination_totals(spark: SparkSession, input_dir: str) -> DataFra
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("spellings"),
     )
+
+
+def route_year_over_year(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Current-state flights per route and year with the previous reported year's flights.
+
+    Routes are totalled per year first (partially aggregated), then a window per route,
+    ordered by year, reads the previous row: each window partition holds one row per year
+    of one route, so even the busiest route's partition stays small.  ``prev_year`` is the
+    closest earlier year the route was reported; ``change`` is null when either count is.
+    """
+    cur = current_route_counts(spark, input_dir)
+    yearly = cur.groupBy(DEST, ORIGIN, "year").agg(F.sum("count").alias("count"))
+    route = Window.partitionBy(DEST, ORIGIN).orderBy("year")
+    return yearly.select(
+        DEST,
+        ORIGIN,
+        "year",
+        "count",
+        F.lag("year").over(route).alias("prev_year"),
+        F.lag("count").over(route).alias("prev_count"),
+    ).withColumn("change", F.col("count") - F.col("prev_count"))
+
+
+ROUTE_YEAR_OVER_YEAR_SQL = f"""
+WITH yearly AS (
+    SELECT DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, year, CAST(sum("count") AS BIGINT) AS "count"
+    FROM {_CURRENT_SQL} GROUP BY DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, year
+)
+SELECT DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, year, "count",
+       lag(year) OVER w AS prev_year, lag("count") OVER w AS prev_count,
+       "count" - lag("count") OVER w AS change
+FROM yearly
+WINDOW w AS (PARTITION BY DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME ORDER BY year)
+"""

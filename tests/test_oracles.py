@@ -33,6 +33,7 @@ CASES = {
         reports.report_restatement_diffs, reports.REPORT_RESTATEMENT_DIFFS_SQL),
     "dedupe_report_lines": (reports.dedupe_report_lines, reports.DEDUPE_REPORT_LINES_SQL),
     "lookup_expand": (reports.lookup_expand, reports.LOOKUP_EXPAND_SQL),
+    "route_year_over_year": (reports.route_year_over_year, reports.ROUTE_YEAR_OVER_YEAR_SQL),
     "scan_parquet_counts": (row_ops.scan_parquet_counts, row_ops.SCAN_PARQUET_COUNTS_SQL),
     "project_columns": (row_ops.project_columns, row_ops.PROJECT_COLUMNS_SQL),
     "project_exprs": (row_ops.project_exprs, row_ops.PROJECT_EXPRS_SQL),
