@@ -68,3 +68,24 @@ def test_running_totals_restart_equals_batch(spark, sf_dir, tmp_path):
     got = sagg.latest_per_key(spark, f"{out}/log", _parse_datatype_string(schema), ["DEST_COUNTRY_NAME"])
     expected = rc.groupBy("DEST_COUNTRY_NAME").agg(F.sum("count"), F.count(F.lit(1)))
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_daily_windows_follow_recorded_dates(spark, tmp_path):
+    # Made-up deliveries: two on one day, one five days later that closes the first day.
+    rows = [
+        (1, 1, 2020, "A", "B", 3, dt.datetime(2020, 1, 1, 23, 30)),
+        (1, 2, 2020, "A", "C", 4, dt.datetime(2020, 1, 1, 0, 15)),
+        (2, 1, 2020, "A", "B", 5, dt.datetime(2020, 1, 6, 12, 0)),
+    ]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    spark.createDataFrame(rows, tables.ROUTE_COUNTS_SCHEMA).coalesce(1).write.parquet(landing)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        days = sagg.daily_windows(sagg.read_route_stream(spark, landing), "reported_at",
+                                  ["DEST_COUNTRY_NAME"], "count", "2 days")
+        sagg.run_closed_windows(days, out, f"{tmp_path}/checkpoint", "days_test")
+        got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [(dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2), "A", 7, 2)]
