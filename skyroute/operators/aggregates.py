@@ -86,12 +86,14 @@ def approx_distinct(columns: Sequence[str], rsd: float = 0.01) -> Column:
 
 
 def approx_percentiles(
-    value: str, percentages: Sequence[float], accuracy: int = 10000
+    value: str, percentages: Sequence[float], accuracy: int = 1000
 ) -> Column:
     """Approximate percentiles of ``value`` as an array, one per percentage.
 
     Spark's Greenwald-Khanna sketch merges across tasks; the returned values are taken
-    from the data and their rank is within ``rows / accuracy`` of the exact rank.
+    from the data and their rank is within ``rows / accuracy`` of the exact rank.  The
+    default (0.1 % of the rows) keeps a tenfold margin inside a 1 % rank tolerance while
+    the sketch per group stays small, which matters when there are many groups.
     """
     return F.percentile_approx(F.col(value), list(percentages), accuracy)
 
