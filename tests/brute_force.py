@@ -105,7 +105,7 @@ class _Pairs(list):
 
 def json_record(line: str):
     """(dest, origin, count) of a valid JSON line, None if not valid; 'blank' for blank."""
-    if line.strip() == "" and all(ch in " \t\r\n\f\v" for ch in line):
+    if line.strip() == "":
         return "blank"
     try:
         pairs = json.loads(line, object_pairs_hook=_Pairs, parse_constant=_reject_constant)

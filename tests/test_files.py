@@ -57,3 +57,14 @@ def test_text_part_dir_skips_markers(spark, tmp_path):
     rows = files.read_text_part_dir(spark, str(d)).collect()
     assert len(rows) == 2
     assert ("Avalon", "Brill", 3) in [tuple(r) for r in rows]
+
+
+def test_json_blank_lines_include_unicode_space(spark):
+    from skyroute.sources import json_lines
+
+    df = spark.createDataFrame(
+        [("f", 1, "   "), ("f", 2, "  "), ("f", 3, '{"count": 1}'), ("f", 4, "{")],
+        "file_name string, line_no int, line string",
+    )
+    rows = sorted(tuple(r) for r in json_lines.json_records(df).collect())
+    assert rows == [("f", 3, None, None, 1), ("f", 4, None, None, None)]
