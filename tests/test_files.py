@@ -63,7 +63,7 @@ def test_json_blank_lines_include_unicode_space(spark):
     from skyroute.sources import json_lines
 
     df = spark.createDataFrame(
-        [("f", 1, "   "), ("f", 2, "  "), ("f", 3, '{"count": 1}'), ("f", 4, "{")],
+        [("f", 1, " \t "), ("f", 2, "\u00a0\u2003"), ("f", 3, '{"count": 1}'), ("f", 4, "{")],
         "file_name string, line_no int, line string",
     )
     rows = sorted(tuple(r) for r in json_lines.json_records(df).collect())
