@@ -175,3 +175,189 @@ def feed_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
         n(csv_lines.CLASS_VALID).alias("valid_lines"),
         n(csv_lines.CLASS_MALFORMED).alias("malformed_lines"),
     )
+
+
+# --- DuckDB SQL stating the results of the landed-line jobs ----------------------------
+# Each constant reads the landed tables by name.  The CSV rules are stated once, as the
+# relation below, and shared by the constants that follow.
+
+_CSV_RECORDS_SQL = r"""
+csv_src AS (
+    SELECT file_name, line_no, line,
+           regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS text
+    FROM summary_csv_lines
+), csv_parsed AS (
+    SELECT *, text = '' AS blank,
+           regexp_full_match(',' || text, '(?:,(?:"(?:[^"]|"")*"|[^,"][^,]*|))+') AS intact,
+           list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,"][^,]*|)', 1),
+               lambda f: CASE WHEN f = '' THEN NULL
+                              WHEN starts_with(f, '"') THEN nullif(replace(f[2:-2], '""', '"'), '')
+                              ELSE f END) AS fields
+    FROM csv_src
+), csv_records AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(fields[3], '[+-]?[0-9]+') THEN TRY_CAST(fields[3] AS BIGINT) END AS cnt,
+           intact AND len(fields) = 3 AND fields = ['DEST_COUNTRY_NAME', 'ORIGIN_COUNTRY_NAME', 'count'] AS is_header
+    FROM csv_parsed
+), csv_lenient AS (
+    SELECT file_name, line_no,
+           CASE WHEN intact THEN fields[1] END AS DEST_COUNTRY_NAME,
+           CASE WHEN intact THEN fields[2] END AS ORIGIN_COUNTRY_NAME,
+           CASE WHEN intact THEN cnt END AS "count"
+    FROM csv_records WHERE NOT blank
+), csv_classes AS (
+    SELECT *,
+           CASE WHEN regexp_replace(line, '\r$', '') = '' THEN 'blank'
+                WHEN blank THEN 'malformed'
+                WHEN is_header THEN 'header'
+                WHEN intact AND len(fields) = 3 AND (fields[3] IS NULL OR cnt IS NOT NULL) THEN 'valid'
+                ELSE 'malformed' END AS cls
+    FROM csv_records
+)
+"""
+
+SCAN_CSV_SCHEMA_SQL = f"WITH {_CSV_RECORDS_SQL} SELECT * FROM csv_lenient"
+
+SCAN_CSV_MALFORMED_NULL_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT file_name, line_no,
+       CASE WHEN cls = 'valid' THEN fields[1] END AS DEST_COUNTRY_NAME,
+       CASE WHEN cls = 'valid' THEN fields[2] END AS ORIGIN_COUNTRY_NAME,
+       CASE WHEN cls = 'valid' THEN cnt END AS "count"
+FROM csv_classes WHERE NOT blank
+"""
+
+SCAN_CSV_HEADER_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT file_name, line_no, DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, "count"
+FROM (SELECT *, min(line_no) OVER (PARTITION BY file_name) AS first_line FROM csv_lenient)
+WHERE line_no <> first_line
+"""
+
+CSV_DESTINATION_TOTALS_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT DEST_COUNTRY_NAME, CAST(sum("count") AS BIGINT) AS SumCounting
+FROM csv_lenient GROUP BY DEST_COUNTRY_NAME
+"""
+
+CSV_DISTINCT_DESTINATIONS_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT count(DISTINCT DEST_COUNTRY_NAME) AS distinct_destinations FROM csv_lenient
+"""
+
+CSV_COUNT_CUBES_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT "count", pow(CAST("count" AS DOUBLE), 3.0) AS countToPower3
+FROM csv_lenient WHERE "count" IS NOT NULL
+"""
+
+CSV_POWER_LISTS_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT "count", [1.0::DOUBLE, CAST("count" AS DOUBLE), CAST("count" AS DOUBLE) * CAST("count" AS DOUBLE)]
+       AS countPowerList
+FROM csv_lenient WHERE "count" IS NOT NULL
+"""
+
+CSV_POWER_ROWS_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, pow(CAST("count" AS DOUBLE), CAST(e AS DOUBLE)) AS countPower
+FROM csv_lenient, (SELECT unnest([0, 1, 2]) AS e)
+WHERE "count" IS NOT NULL
+"""
+
+CSV_DESTINATION_MEANS_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT DEST_COUNTRY_NAME, avg(CAST("count" AS DOUBLE)) AS mean_count
+FROM csv_lenient WHERE "count" IS NOT NULL GROUP BY DEST_COUNTRY_NAME
+"""
+
+CSV_FILE_VALIDATION_REPORT_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE cls = 'header') AS header_lines,
+       count(*) FILTER (WHERE cls = 'blank') AS blank_lines,
+       count(*) FILTER (WHERE cls = 'valid') AS valid_lines,
+       count(*) FILTER (WHERE cls = 'malformed') AS malformed_lines,
+       coalesce(bool_or(line_no = 1 AND cls = 'header'), false) AS has_header
+FROM csv_classes GROUP BY file_name
+"""
+
+# Valid CSV records with the year from the file name, as the ingest writes them.
+CSV_VALID_RECORDS_SQL = f"""WITH {_CSV_RECORDS_SQL}
+SELECT file_name, line_no,
+       TRY_CAST(nullif(regexp_extract(file_name, '([0-9]{{4}})-summary', 1), '') AS INTEGER) AS year,
+       fields[1] AS DEST_COUNTRY_NAME, fields[2] AS ORIGIN_COUNTRY_NAME, cnt AS "count"
+FROM csv_classes WHERE cls = 'valid'
+"""
+
+_TEXT_RECORDS_SQL = r"""
+text_parsed AS (
+    SELECT dir_name, file_name, line_no,
+           list_transform(string_split(line, ','), lambda f: nullif(f, '')) AS fields
+    FROM summary_text_lines
+    WHERE NOT (starts_with(file_name, '_') OR starts_with(file_name, '.'))
+), text_records AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(fields[3], '[+-]?[0-9]+') THEN TRY_CAST(fields[3] AS BIGINT) END AS cnt
+    FROM text_parsed
+), text_valid AS (
+    SELECT *, len(fields) = 3 AND (fields[3] IS NULL OR cnt IS NOT NULL) AS ok FROM text_records
+)
+"""
+
+SCAN_TEXT_PART_DIR_SQL = f"""WITH {_TEXT_RECORDS_SQL}
+SELECT dir_name, file_name, line_no,
+       CASE WHEN ok THEN fields[1] END AS DEST_COUNTRY_NAME,
+       CASE WHEN ok THEN fields[2] END AS ORIGIN_COUNTRY_NAME,
+       CASE WHEN ok THEN cnt END AS "count"
+FROM text_valid
+"""
+
+TEXT_VALID_RECORDS_SQL = f"""WITH {_TEXT_RECORDS_SQL}
+SELECT dir_name, file_name, line_no,
+       TRY_CAST(nullif(regexp_extract(dir_name, 'year=([0-9]{{4}})', 1), '') AS INTEGER) AS year,
+       fields[1] AS DEST_COUNTRY_NAME, fields[2] AS ORIGIN_COUNTRY_NAME, cnt AS "count"
+FROM text_valid WHERE ok
+"""
+
+_JSON_RECORDS_SQL = r"""
+json_src AS (
+    SELECT file_name, line_no, line,
+           regexp_full_match(line, '[\s\x{0B}\x{85}\p{Z}]*') AS blank,
+           CASE WHEN json_valid(line) THEN line END AS j
+    FROM summary_json_lines
+), json_objects AS (
+    SELECT *, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o FROM json_src
+), json_records AS (
+    SELECT *,
+           NOT blank AND o IS NOT NULL
+           AND coalesce(len(json_keys(o)) = len(list_distinct(json_keys(o))), false)
+           AND coalesce(json_type(o, '$.count') IN ('BIGINT', 'NULL')
+                        OR (json_type(o, '$.count') = 'UBIGINT'
+                            AND TRY_CAST(json_extract_string(o, '$.count') AS BIGINT) IS NOT NULL), true)
+           AND coalesce(json_type(o, '$.DEST_COUNTRY_NAME') IN ('VARCHAR', 'NULL'), true)
+           AND coalesce(json_type(o, '$.ORIGIN_COUNTRY_NAME') IN ('VARCHAR', 'NULL'), true) AS ok
+    FROM json_objects
+), json_fields AS (
+    SELECT *,
+           CASE WHEN ok THEN json_extract_string(o, '$.DEST_COUNTRY_NAME') END AS DEST_COUNTRY_NAME,
+           CASE WHEN ok THEN json_extract_string(o, '$.ORIGIN_COUNTRY_NAME') END AS ORIGIN_COUNTRY_NAME,
+           CASE WHEN ok THEN TRY_CAST(json_extract_string(o, '$.count') AS BIGINT) END AS "count"
+    FROM json_records
+)
+"""
+
+SCAN_JSON_LINES_SQL = f"""WITH {_JSON_RECORDS_SQL}
+SELECT file_name, line_no, DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, "count"
+FROM json_fields WHERE NOT blank
+"""
+
+JSON_VALID_RECORDS_SQL = f"""WITH {_JSON_RECORDS_SQL}
+SELECT file_name, line_no,
+       TRY_CAST(nullif(regexp_extract(file_name, '([0-9]{{4}})-summary', 1), '') AS INTEGER) AS year,
+       DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, "count"
+FROM json_fields WHERE ok
+"""
+
+ALL_SOURCES_DESTINATION_TOTALS_SQL = f"""WITH {_CSV_RECORDS_SQL}, {_TEXT_RECORDS_SQL.strip()}, {_JSON_RECORDS_SQL.strip()},
+valid AS (
+    SELECT 'csv' AS source, fields[1] AS DEST_COUNTRY_NAME, cnt AS "count" FROM csv_classes WHERE cls = 'valid'
+    UNION ALL
+    SELECT 'json', DEST_COUNTRY_NAME, "count" FROM json_fields WHERE ok
+    UNION ALL
+    SELECT 'text', fields[1], cnt FROM text_valid WHERE ok
+)
+SELECT source, DEST_COUNTRY_NAME, CAST(sum("count") AS BIGINT) AS SumCounting, count(*) AS rows
+FROM valid GROUP BY source, DEST_COUNTRY_NAME
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from skyroute.plans import reports, row_ops
+from skyroute.plans import ingest, landings, reports, row_ops
 from tests.conftest import data_root
 from tests.support import assert_same_bag
 
@@ -42,6 +42,24 @@ CASES = {
     "count_power_lists": (row_ops.count_power_lists, row_ops.COUNT_POWER_LISTS_SQL),
     "count_power_rows": (row_ops.count_power_rows, row_ops.COUNT_POWER_ROWS_SQL),
     "map_rows_route_label": (row_ops.map_rows_route_label, row_ops.MAP_ROWS_ROUTE_LABEL_SQL),
+    "scan_csv_schema": (landings.scan_csv_schema, landings.SCAN_CSV_SCHEMA_SQL),
+    "scan_csv_malformed_null": (landings.scan_csv_malformed_null, landings.SCAN_CSV_MALFORMED_NULL_SQL),
+    "scan_csv_header": (landings.scan_csv_header, landings.SCAN_CSV_HEADER_SQL),
+    "scan_json_lines": (landings.scan_json_lines, landings.SCAN_JSON_LINES_SQL),
+    "scan_text_part_dir": (landings.scan_text_part_dir, landings.SCAN_TEXT_PART_DIR_SQL),
+    "csv_destination_totals": (landings.csv_destination_totals, landings.CSV_DESTINATION_TOTALS_SQL),
+    "csv_distinct_destinations": (landings.csv_distinct_destinations, landings.CSV_DISTINCT_DESTINATIONS_SQL),
+    "csv_count_cubes": (landings.csv_count_cubes, landings.CSV_COUNT_CUBES_SQL),
+    "csv_power_lists": (landings.csv_power_lists, landings.CSV_POWER_LISTS_SQL),
+    "csv_power_rows": (landings.csv_power_rows, landings.CSV_POWER_ROWS_SQL),
+    "csv_destination_means": (landings.csv_destination_means, landings.CSV_DESTINATION_MEANS_SQL),
+    "csv_file_validation_report": (
+        landings.csv_file_validation_report, landings.CSV_FILE_VALIDATION_REPORT_SQL),
+    "all_sources_destination_totals": (
+        landings.all_sources_destination_totals, landings.ALL_SOURCES_DESTINATION_TOTALS_SQL),
+    "ingest_csv_summaries": (ingest.ingest_csv_summaries, landings.CSV_VALID_RECORDS_SQL),
+    "ingest_json_summaries": (ingest.ingest_json_summaries, landings.JSON_VALID_RECORDS_SQL),
+    "ingest_text_part_files": (ingest.ingest_text_part_files, landings.TEXT_VALID_RECORDS_SQL),
 }
 
 
