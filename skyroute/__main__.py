@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = _session(f"ingest-{args.format}")
         run_ingest = ingest.ingest_csv_stream if args.format == "csv" else ingest.ingest_json_stream
         t = args.target_dir.rstrip("/")
-        run_ingest(spark, args.landing_dir, f"{t}/routes", f"{t}/quarantine", f"{t}/_checkpoint")
+        run_ingest(spark, args.landing_dir, f"{t}/ingested", f"{t}/_checkpoint")
         return 0
     if args.command == "totals-stream":
         from skyroute.streaming import aggregates

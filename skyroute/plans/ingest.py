@@ -1,21 +1,27 @@
-"""Batch ingest of landed summary files into typed route tables with a quarantine.
+"""Batch ingest of landed summary files into a typed route table with a quarantine.
 
-Each ingest writes the valid records to a table partitioned by ``year`` and the malformed
-lines (with their file, line number and text) to a quarantine table.  Every non-blank,
-non-header line lands in exactly one of the two.
+One pass over the landed lines classifies every non-blank, non-header line as a valid
+record or a malformed line, and one write stores both in a table partitioned by ``kind``
+(``routes`` or ``quarantine``) and ``year``:
+
+* ``kind=routes``: typed records (file, line number, year from the file or folder name,
+  destination, origin, count);
+* ``kind=quarantine``: malformed lines with their file, line number and text.
+
+Every such line lands in exactly one of the two, and because both are one write they are
+committed together: an interrupted ingest leaves neither half behind.  The lines are read
+and parsed once.
 
 Reruns are idempotent per file: before appending, the lines of files already present in
-a table are removed with an anti-join on the file key (one row per loaded file,
-broadcast behind a counted bound and shuffled beyond it).  Each table is
-checked on its own, so an ingest interrupted between the two writes is completed by the
-next run without duplicating what was already written.  Nothing is ever deleted.
+the table are removed with an anti-join on the file key (one row per loaded file,
+broadcast behind a counted bound and shuffled beyond it).  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,12 +30,38 @@ from skyroute.operators.lookups import bounded_broadcast
 from skyroute.sources import csv_lines, json_lines, text_parts
 from skyroute.workspace import run_dir
 
-ROUTE_FIELDS = [
+ROUTES = "routes"
+QUARANTINE = "quarantine"
+
+_ROUTE_FIELDS = [
     T.StructField("DEST_COUNTRY_NAME", T.StringType()),
     T.StructField("ORIGIN_COUNTRY_NAME", T.StringType()),
     T.StructField("count", T.LongType()),
 ]
+_STORED_TAIL = [
+    *_ROUTE_FIELDS,
+    T.StructField("line", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+]
+
+LANDED_KEY = ("file_name",)
+EXPORTED_KEY = ("dir_name", "file_name")
+
+# What the ingest tables hold on disk (partition columns last).
+LANDED_STORED_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()), *_STORED_TAIL]
+)
+EXPORTED_STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("dir_name", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        *_STORED_TAIL,
+    ]
+)
 
+# What readers of the typed table and of the quarantine see.
 LANDED_TYPED_SCHEMA = tables.INGESTED_ROUTES_SCHEMA
 LANDED_QUARANTINE_SCHEMA = T.StructType(
     [
@@ -44,7 +76,7 @@ EXPORTED_TYPED_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
         T.StructField("year", T.IntegerType()),
-        *ROUTE_FIELDS,
+        *_ROUTE_FIELDS,
     ]
 )
 EXPORTED_QUARANTINE_SCHEMA = T.StructType(
@@ -57,6 +89,42 @@ EXPORTED_QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def _stored(key: Sequence[str], valid: Column, fields: list[Column], year: Column) -> list[Column]:
+    """Columns of one classified line in stored order."""
+    return [
+        *key,
+        "line_no",
+        *fields,
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(valid, F.lit(ROUTES)).otherwise(F.lit(QUARANTINE)).alias("kind"),
+        year.alias("year"),
+    ]
+
+
+def classify_csv_lines(lines: DataFrame) -> DataFrame:
+    """Valid records and malformed lines of landed CSV files (blank and header lines dropped)."""
+    parsed = csv_lines.with_csv_record(lines).where(
+        F.col("csv_class").isin(csv_lines.CLASS_VALID, csv_lines.CLASS_MALFORMED)
+    )
+    valid = F.col("csv_class") == csv_lines.CLASS_VALID
+    year = csv_lines.year_from_file_name(F.col("file_name"))
+    return parsed.select(*_stored(LANDED_KEY, valid, csv_lines.record_columns("null_malformed"), year))
+
+
+def classify_json_lines(lines: DataFrame) -> DataFrame:
+    """Valid records and malformed lines of landed JSON Lines files (blank lines dropped)."""
+    parsed = json_lines.with_json_record(lines).where(~F.col("json_blank"))
+    year = csv_lines.year_from_file_name(F.col("file_name"))
+    return parsed.select(*_stored(LANDED_KEY, F.col("json_valid"), json_lines.record_columns(), year))
+
+
+def classify_text_lines(lines: DataFrame) -> DataFrame:
+    """Valid records and ambiguous lines of exported part files (marker files dropped)."""
+    parsed = text_parts.with_text_record(text_parts.data_files_only(lines))
+    year = text_parts.year_from_dir_name(F.col("dir_name"))
+    return parsed.select(*_stored(EXPORTED_KEY, F.col("text_valid"), text_parts.record_columns(), year))
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table at ``path`` read with ``schema``, or None when nothing is there yet."""
     try:
@@ -69,89 +137,77 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def _append_new_files(
+def ingest_lines(
     spark: SparkSession,
-    rows: DataFrame,
-    path: str,
-    schema: T.StructType,
+    lines: DataFrame,
+    target: str,
+    classify: Callable[[DataFrame], DataFrame],
+    stored_schema: T.StructType,
     file_key: Sequence[str],
-    partition_by: Sequence[str] = (),
 ) -> None:
-    existing = read_if_exists(spark, path, schema)
+    """Append the classified lines of files not yet in ``target`` in one write."""
+    rows = classify(lines)
+    existing = read_if_exists(spark, target, stored_schema)
     if existing is not None:
         loaded, _ = bounded_broadcast(existing.select(*file_key).distinct())
         rows = rows.join(loaded, list(file_key), "left_anti")
-    writer = rows.select(*[f.name for f in schema.fields]).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    rows.select(*[f.name for f in stored_schema.fields]).write.mode("append").partitionBy(
+        "kind", "year"
+    ).parquet(target)
 
 
-def ingest_lines(
-    spark: SparkSession,
-    lines: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-    valid: Callable[[DataFrame], DataFrame],
-    malformed: Callable[[DataFrame], DataFrame],
-    typed_schema: T.StructType,
-    quarantine_schema: T.StructType,
-    file_key: Sequence[str],
-) -> None:
-    """Append valid records and malformed lines of files not yet loaded into each table."""
-    _append_new_files(spark, valid(lines), table_path, typed_schema, file_key, ("year",))
-    _append_new_files(spark, malformed(lines), quarantine_path, quarantine_schema, file_key)
-
-
-def ingest_csv_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+def ingest_csv_lines(spark: SparkSession, lines: DataFrame, target: str) -> None:
     """Ingest landed CSV summary lines (see ``skyroute.sources.csv_lines``)."""
-    ingest_lines(
-        spark, lines, table_path, quarantine_path,
-        csv_lines.valid_csv_records, csv_lines.malformed_csv_lines,
-        LANDED_TYPED_SCHEMA, LANDED_QUARANTINE_SCHEMA, ["file_name"],
-    )
+    ingest_lines(spark, lines, target, classify_csv_lines, LANDED_STORED_SCHEMA, LANDED_KEY)
 
 
-def ingest_json_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+def ingest_json_lines(spark: SparkSession, lines: DataFrame, target: str) -> None:
     """Ingest landed JSON Lines summary lines (see ``skyroute.sources.json_lines``)."""
-    ingest_lines(
-        spark, lines, table_path, quarantine_path,
-        json_lines.valid_json_records, json_lines.malformed_json_lines,
-        LANDED_TYPED_SCHEMA, LANDED_QUARANTINE_SCHEMA, ["file_name"],
-    )
+    ingest_lines(spark, lines, target, classify_json_lines, LANDED_STORED_SCHEMA, LANDED_KEY)
 
 
-def ingest_text_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+def ingest_text_lines(spark: SparkSession, lines: DataFrame, target: str) -> None:
     """Ingest exported text-directory lines (see ``skyroute.sources.text_parts``)."""
-    ingest_lines(
-        spark, lines, table_path, quarantine_path,
-        text_parts.valid_text_records, text_parts.malformed_text_lines,
-        EXPORTED_TYPED_SCHEMA, EXPORTED_QUARANTINE_SCHEMA, ["dir_name", "file_name"],
-    )
+    ingest_lines(spark, lines, target, classify_text_lines, EXPORTED_STORED_SCHEMA, EXPORTED_KEY)
+
+
+def _read_kind(spark: SparkSession, target: str, stored: T.StructType, kind: str, out: T.StructType) -> DataFrame:
+    # Reading the table root (not the kind folder) honours a streaming sink's commit log;
+    # the kind filter prunes the other partition.
+    table = spark.read.schema(stored).parquet(target)
+    return table.where(F.col("kind") == kind).select(*[f.name for f in out.fields])
+
+
+def read_ingested(spark: SparkSession, target: str, exported: bool = False) -> DataFrame:
+    """The typed route records of an ingest table, columns in declared order."""
+    if exported:
+        return _read_kind(spark, target, EXPORTED_STORED_SCHEMA, ROUTES, EXPORTED_TYPED_SCHEMA)
+    return _read_kind(spark, target, LANDED_STORED_SCHEMA, ROUTES, LANDED_TYPED_SCHEMA)
 
 
-def read_ingested(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """The ingested table with its columns in declared order."""
-    return spark.read.schema(schema).parquet(table_path).select(*[f.name for f in schema.fields])
+def read_quarantine(spark: SparkSession, target: str, exported: bool = False) -> DataFrame:
+    """The quarantined lines of an ingest table: file key, line number and text."""
+    if exported:
+        return _read_kind(spark, target, EXPORTED_STORED_SCHEMA, QUARANTINE, EXPORTED_QUARANTINE_SCHEMA)
+    return _read_kind(spark, target, LANDED_STORED_SCHEMA, QUARANTINE, LANDED_QUARANTINE_SCHEMA)
 
 
-def _run(spark: SparkSession, input_dir: str, table: str, job: str, ingest, schema) -> DataFrame:
-    base = run_dir(spark, job)
-    lines = tables.read_table(spark, input_dir, table)
-    ingest(spark, lines, f"{base}/routes", f"{base}/quarantine")
-    return read_ingested(spark, f"{base}/routes", schema)
+def _run(spark: SparkSession, input_dir: str, table: str, job: str, ingest, exported: bool = False) -> DataFrame:
+    target = f"{run_dir(spark, job)}/ingested"
+    ingest(spark, tables.read_table(spark, input_dir, table), target)
+    return read_ingested(spark, target, exported)
 
 
 def ingest_csv_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load the landed CSV summaries into a fresh typed table; return the table."""
-    return _run(spark, input_dir, "summary_csv_lines", "ingest_csv", ingest_csv_lines, LANDED_TYPED_SCHEMA)
+    """Load the landed CSV summaries into a fresh ingest table; return its typed records."""
+    return _run(spark, input_dir, "summary_csv_lines", "ingest_csv", ingest_csv_lines)
 
 
 def ingest_json_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load the landed JSON Lines summaries into a fresh typed table; return the table."""
-    return _run(spark, input_dir, "summary_json_lines", "ingest_json", ingest_json_lines, LANDED_TYPED_SCHEMA)
+    """Load the landed JSON Lines summaries into a fresh ingest table; return its typed records."""
+    return _run(spark, input_dir, "summary_json_lines", "ingest_json", ingest_json_lines)
 
 
 def ingest_text_part_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load the exported text directories into a fresh typed table; return the table."""
-    return _run(spark, input_dir, "summary_text_lines", "ingest_text", ingest_text_lines, EXPORTED_TYPED_SCHEMA)
+    """Load the exported text directories into a fresh ingest table; return its typed records."""
+    return _run(spark, input_dir, "summary_text_lines", "ingest_text", ingest_text_lines, exported=True)

@@ -1,12 +1,13 @@
 """Incremental ingest of landed summary files with Structured Streaming.
 
 Landed files (one row per text line, all lines of a file in one landed file) are read as
-a file stream with the declared landing schema.  Each line is parsed with the same
-native expressions as the batch ingest, so the final typed table equals the batch
-result.  Valid records go to a typed table partitioned by ``year`` and malformed lines to
-a quarantine table; both are Spark file sinks, whose commit log makes every file count
-exactly once across stops and restarts: progress lives in the checkpoint folders, and a
-restarted query resumes after the last committed batch without reading a file twice.
+a file stream with the declared landing schema.  Each line is classified with the same
+native expressions as the batch ingest (``skyroute.plans.ingest``), so the final table
+equals the batch result: valid records under ``kind=routes`` and malformed lines under
+``kind=quarantine``, partitioned by year.  One query with one Spark file sink writes both;
+the sink's commit log makes every file count exactly once across stops and restarts, and
+progress lives in the checkpoint folder, so a restarted query resumes after the last
+committed batch without reading a file twice.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from skyroute.sources import csv_lines, json_lines
+from skyroute.plans.ingest import LANDED_STORED_SCHEMA, classify_csv_lines, classify_json_lines
 from skyroute.tables import LANDED_LINES_SCHEMA
 
 
@@ -34,74 +34,47 @@ def read_landed_stream(
     return reader.parquet(landing_dir)
 
 
-def _file_sink(
-    df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...], name: str
-) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", path)
+def ingest_stream(
+    lines: DataFrame,
+    target: str,
+    checkpoint: str,
+    classify: Callable[[DataFrame], DataFrame],
+    name: str,
+) -> None:
+    """Process every landed file not yet committed to ``target``, then stop."""
+    rows = classify(lines).select(*[f.name for f in LANDED_STORED_SCHEMA.fields])
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", target)
         .option("checkpointLocation", checkpoint)
+        .partitionBy("kind", "year")
         .outputMode("append")
         .trigger(availableNow=True)
         .queryName(name)
+        .start()
     )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start()
-
-
-def ingest_stream(
-    lines: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-    checkpoint_root: str,
-    valid: Callable[[DataFrame], DataFrame],
-    malformed: Callable[[DataFrame], DataFrame],
-    name: str,
-) -> None:
-    """Process every landed file not yet committed, then stop.
-
-    Runs one query for the typed table and one for the quarantine, each with its own
-    checkpoint, and waits until both have caught up with the landing folder.
-    """
-    queries = [
-        _file_sink(valid(lines), table_path, f"{checkpoint_root}/routes", ("year",), f"{name}_routes"),
-        _file_sink(malformed(lines), quarantine_path, f"{checkpoint_root}/quarantine", (), f"{name}_quarantine"),
-    ]
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming ingest {q.name} failed") from None
+    query.awaitTermination()
 
 
 def ingest_csv_stream(
     spark: SparkSession,
     landing_dir: str,
-    table_path: str,
-    quarantine_path: str,
-    checkpoint_root: str,
+    target: str,
+    checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Ingest landed CSV summary files that arrived since the last run."""
-    ingest_stream(
-        read_landed_stream(spark, landing_dir, max_files_per_trigger),
-        table_path, quarantine_path, checkpoint_root,
-        csv_lines.valid_csv_records, csv_lines.malformed_csv_lines, "csv_ingest",
-    )
+    lines = read_landed_stream(spark, landing_dir, max_files_per_trigger)
+    ingest_stream(lines, target, checkpoint, classify_csv_lines, "csv_ingest")
 
 
 def ingest_json_stream(
     spark: SparkSession,
     landing_dir: str,
-    table_path: str,
-    quarantine_path: str,
-    checkpoint_root: str,
+    target: str,
+    checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Ingest landed JSON Lines summary files that arrived since the last run."""
-    ingest_stream(
-        read_landed_stream(spark, landing_dir, max_files_per_trigger),
-        table_path, quarantine_path, checkpoint_root,
-        json_lines.valid_json_records, json_lines.malformed_json_lines, "json_ingest",
-    )
+    lines = read_landed_stream(spark, landing_dir, max_files_per_trigger)
+    ingest_stream(lines, target, checkpoint, classify_json_lines, "json_ingest")

@@ -111,10 +111,10 @@ def test_csv_file_report(spark, sf_dir, csv_lines):
 
 
 def test_csv_ingest_and_quarantine(spark, sf_dir, csv_lines, tmp_path):
-    table, quarantine = str(tmp_path / "routes"), str(tmp_path / "quarantine")
+    target = str(tmp_path / "ingested")
     lines_df = spark.read.parquet(f"{sf_dir}/summary_csv_lines.parquet")
-    ingest.ingest_csv_lines(spark, lines_df, table, quarantine)
-    ingest.ingest_csv_lines(spark, lines_df, table, quarantine)  # a rerun adds nothing
+    ingest.ingest_csv_lines(spark, lines_df, target)
+    ingest.ingest_csv_lines(spark, lines_df, target)  # a rerun adds nothing
     valid, bad = [], []
     for f, n, line in csv_lines:
         c = bf.csv_class(line)
@@ -122,9 +122,9 @@ def test_csv_ingest_and_quarantine(spark, sf_dir, csv_lines, tmp_path):
             valid.append((f, n, bf.year_before_summary(f), *bf.csv_record(line, "null_malformed")))
         elif c == "malformed" and bf.csv_text(line) != "":
             bad.append((f, n, line))
-    got = ingest.read_ingested(spark, table, ingest.LANDED_TYPED_SCHEMA).collect()
+    got = ingest.read_ingested(spark, target).collect()
     assert bag(got) == bag(valid)
-    got_bad = spark.read.parquet(quarantine).select("file_name", "line_no", "line").collect()
+    got_bad = ingest.read_quarantine(spark, target).collect()
     assert bag(got_bad) == bag(bad)
 
 

@@ -29,13 +29,13 @@ FILE_B = [
 
 def test_csv_stream_restart_equals_batch(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    args = (f"{out}/routes", f"{out}/quarantine", f"{out}/checkpoint")
+    args = (f"{out}/ingested", f"{out}/checkpoint")
     spark.createDataFrame(FILE_A, tables.LANDED_LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/w1")
     ingest_csv_stream(spark, f"{landing}/*", *args)
     ingest_csv_stream(spark, f"{landing}/*", *args)  # restart with nothing new
     spark.createDataFrame(FILE_B, tables.LANDED_LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/w2")
     ingest_csv_stream(spark, f"{landing}/*", *args)
-    got = batch_ingest.read_ingested(spark, f"{out}/routes", tables.INGESTED_ROUTES_SCHEMA)
+    got = batch_ingest.read_ingested(spark, f"{out}/ingested")
     every = spark.createDataFrame(FILE_A + FILE_B, tables.LANDED_LINES_SCHEMA)
     expected = csv_lines.valid_csv_records(every)
     assert bag(got.collect()) == bag(expected.collect())
@@ -45,7 +45,7 @@ def test_csv_stream_restart_equals_batch(spark, tmp_path):
         ("landing/csv/feed/2015-summary-b.csv", 2, 2015, "Brill", "Avalon", 7),
         ("landing/csv/feed/2015-summary-b.csv", 3, 2015, None, "Avalon", None),
     ])
-    quarantined = spark.read.parquet(f"{out}/quarantine").select("line_no", "line").collect()
+    quarantined = batch_ingest.read_quarantine(spark, f"{out}/ingested").select("line_no", "line").collect()
     assert [tuple(r) for r in quarantined] == [(3, "Avalon,Brill,n/a")]
 
 
