@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,31 +87,58 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 VERSION_PARTITION = "merge_version"
+BUCKET_PARTITION = "key_bucket"
+# Hash buckets of a current-state table; fixed for the life of a table.
+DEFAULT_BUCKETS = 64
+
+
+def _stored_schema(schema: T.StructType) -> T.StructType:
+    partitions = [T.StructField(VERSION_PARTITION, T.IntegerType()), T.StructField(BUCKET_PARTITION, T.IntegerType())]
+    return T.StructType([f for f in schema.fields if f.name not in (VERSION_PARTITION, BUCKET_PARTITION)] + partitions)
 
 
 def _read_versions(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
-    with_version = T.StructType([*schema.fields, T.StructField(VERSION_PARTITION, T.IntegerType())])
     try:
-        return spark.read.schema(with_version).parquet(target)
+        return spark.read.schema(_stored_schema(schema)).parquet(target)
     except Exception as exc:  # a target that does not exist yet has no versions
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
 
 
+def _newest_per_bucket(versions: DataFrame) -> dict[int, int]:
+    # Reads only the partition columns; one row per bucket, so at most the bucket count.
+    rows = versions.groupBy(BUCKET_PARTITION).agg(F.max(VERSION_PARTITION).alias("v")).collect()
+    return {r[BUCKET_PARTITION]: r["v"] for r in rows}
+
+
+def _pick(versions: DataFrame, newest: dict[int, int]) -> DataFrame:
+    """The rows of the newest version of each listed bucket (partition-pruned)."""
+    cond = F.lit(False)
+    for bucket, version in sorted(newest.items()):
+        cond = cond | ((F.col(BUCKET_PARTITION) == bucket) & (F.col(VERSION_PARTITION) == version))
+    return versions.where(cond).drop(VERSION_PARTITION, BUCKET_PARTITION)
+
+
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
-    """The latest merged version of a current-state table, or None when there is none.
+    """The current state of a current-state table, or None when nothing was merged yet.
 
-    Each merge writes a complete new version under ``<target>/merge_version=N``; the
-    newest version number is read from the partition column alone (no data pages).
+    The table lives under ``<target>/merge_version=N/key_bucket=B``; each bucket's
+    current rows are those of the newest version holding that bucket.  Only those
+    folders are read.
     """
     versions = _read_versions(spark, target, schema)
     if versions is None:
         return None
-    newest = versions.agg(F.max(VERSION_PARTITION)).first()[0]
-    if newest is None:
+    newest = _newest_per_bucket(versions)
+    if not newest:
         return None
-    return versions.where(F.col(VERSION_PARTITION) == newest).drop(VERSION_PARTITION)
+    return _pick(versions, newest)
+
+
+def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+    """The hash bucket of a row, from ``columns`` (a stable 64-bit hash modulo ``buckets``)."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
 def merge_latest(
@@ -120,31 +147,43 @@ def merge_latest(
     deliveries: DataFrame,
     keys: Sequence[str] = LINE_KEY,
     version: str = VERSION_COLUMN,
+    bucket_by: Sequence[str] = ("report_id",),
+    buckets: int = DEFAULT_BUCKETS,
 ) -> int:
     """Merge ``deliveries`` into the current-state table at ``target``; return the version.
 
     New keys are inserted and a key's row is replaced only by a row with a greater
     ``version``, so an earlier delivery never overwrites a later one whatever the merge
-    order, and merging the same deliveries again gives the same content.  The merged
-    state is written as a new version beside the old ones; nothing is deleted, so a
-    reader of the previous version is never disturbed and a failed merge leaves the
-    previous version current.
+    order, and merging the same deliveries again gives the same content.
+
+    Rows are spread over ``buckets`` hash buckets of the ``bucket_by`` columns (a subset
+    of ``keys``, so a key lives in one bucket).  A merge reads and rewrites only the
+    buckets its deliveries touch - with the default, the buckets of the delivered
+    reports - and writes them as a new version beside the old ones; other buckets stay
+    current in the version that last wrote them.  Nothing is deleted, so a reader of the
+    previous state is never disturbed and a failed merge leaves the previous state
+    current.  ``buckets`` must stay the same for the life of a table.
     """
+    if not set(bucket_by) <= set(keys):
+        raise ValueError("bucket_by must be a subset of keys")
+    bucketed = deliveries.withColumn(BUCKET_PARTITION, key_bucket(bucket_by, buckets))
     versions = _read_versions(spark, target, deliveries.schema)
-    if versions is None:
-        current, newest = None, -1
-    else:
-        newest = versions.agg(F.max(VERSION_PARTITION)).first()[0]
-        newest = -1 if newest is None else newest
-        current = versions.where(F.col(VERSION_PARTITION) == newest).drop(VERSION_PARTITION)
-    merged_input = deliveries if current is None else current.unionByName(deliveries)
+    newest = {} if versions is None else _newest_per_bucket(versions)
+    if newest and max(newest) >= buckets:
+        raise ValueError(f"{target} was written with more than {buckets} buckets")
+    touched = {r[0] for r in bucketed.select(BUCKET_PARTITION).distinct().collect()}  # at most `buckets`
+    current = {b: v for b, v in newest.items() if b in touched}
+    merged_input = bucketed
+    if current:
+        old = _pick(versions, current).withColumn(BUCKET_PARTITION, key_bucket(bucket_by, buckets))
+        merged_input = old.unionByName(bucketed)
     merged = latest_per_key(merged_input, keys, version)
     # A merge that failed mid-write leaves an uncommitted folder behind; it holds no data
     # files and is not a version, but its name is taken, so the next number is used.
-    new_version = newest + 1
+    new_version = max(newest.values(), default=-1) + 1
     while True:
         try:
-            merged.write.mode("errorifexists").parquet(
+            merged.write.partitionBy(BUCKET_PARTITION).mode("errorifexists").parquet(
                 f"{target.rstrip('/')}/{VERSION_PARTITION}={new_version}"
             )
             return new_version

@@ -56,6 +56,19 @@ def test_merge_order_does_not_matter(spark, tmp_path):
     assert bag(ra) == bag(rb) == bag(expected)
 
 
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    df = _df(spark, ROWS)
+    target = str(tmp_path / "t")
+    current_state.merge_latest(spark, target, df.where("report_id = 1"), buckets=8)
+    current_state.merge_latest(spark, target, df.where("report_id = 2"), buckets=8)
+    current_state.merge_latest(spark, target, df.where("report_id = 1 AND reported_at < '2021-01-01'"), buckets=8)
+    for version in range(3):
+        folders = [p.name for p in (tmp_path / "t" / f"merge_version={version}").iterdir() if p.is_dir()]
+        assert len(folders) == 1 and folders[0].startswith("key_bucket=")
+    got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).collect()
+    assert bag(got) == bag(current_state.latest_per_key(df).collect())
+
+
 def test_upsert_job_equals_latest_state(spark, sf_dir):
     got = exports.upsert_report_lines(spark, sf_dir)
     expected = current_state.latest_per_key(tables.route_counts(spark, sf_dir))
