@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from skyroute import tables
 from skyroute.operators import current_state
 from skyroute.plans import exports
@@ -69,6 +71,21 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert bag(got) == bag(current_state.latest_per_key(df).collect())
 
 
+def test_merge_guards(spark, tmp_path):
+    df = _df(spark, ROWS)
+    target = str(tmp_path / "t")
+    current_state.merge_latest(spark, target, df, buckets=64)
+    current_state.merge_latest(spark, target, df.where("report_id IS NULL"), buckets=64)  # nothing delivered
+    got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).collect()
+    assert bag(got) == bag(current_state.latest_per_key(df).collect())
+    bucket_ids = [int(p.name.split("=")[1]) for p in (tmp_path / "t" / "merge_version=0").iterdir() if p.is_dir()]
+    if max(bucket_ids) >= 1:
+        with pytest.raises(ValueError):
+            current_state.merge_latest(spark, target, df, buckets=1)
+    with pytest.raises(ValueError):
+        current_state.merge_latest(spark, target, df, bucket_by=("year",))
+
+
 def test_upsert_job_equals_latest_state(spark, sf_dir):
     got = exports.upsert_report_lines(spark, sf_dir)
     expected = current_state.latest_per_key(tables.route_counts(spark, sf_dir))
