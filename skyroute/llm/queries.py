@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.llm import decontaminate, mixing, simhash
+from skyroute.llm import decontaminate, language_id, mixing, simhash, topk, url_filter
 
 
 def mixed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,3 +37,49 @@ def contaminated_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of each document."""
     return simhash.near_duplicates(spark.read.parquet(f"{input_dir}/documents.parquet"))
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+  SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS weights FROM embeddings
+  WHERE embedding IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+), scored AS (
+  SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.weights::DOUBLE[], v.weights::DOUBLE[])::BIGINT AS score
+  FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 100 = 0
+), ranked AS (
+  SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank, vec_id, score FROM scored
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+
+def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 10 highest inner products for every hundredth vector, over vectors in steps of 1/1024."""
+    vectors = spark.read.parquet(f"{input_dir}/embeddings.parquet")
+    return topk.top_k(vectors.select(F.col("vec_id").alias("id"), topk.quantized(F.col("embedding")).alias("weights")), F.col("id") % 100 == 0)
+
+
+#: Sections of the crawl with a fixed verdict.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A verdict for every page's url, from fixed rules and the labels of the pages' documents.
+
+    A page's path ends in the id of the document it shows.  A page is bad if its document is
+    labelled toxic or of low quality.
+    """
+    pages = spark.read.parquet(f"{input_dir}/pages.parquet").select("page_id", "url")
+    labels = spark.read.parquet(f"{input_dir}/labels.parquet")
+    bad = labels.groupBy("doc_id").agg(F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    shown = F.regexp_extract(url_filter.url_path(F.col("url")), r"/([0-9]+)(?:\.html|/)?$", 1).try_cast("long")
+    return url_filter.judge_urls(pages.withColumn("doc_id", shown).join(bad, "doc_id", "left"), URL_RULES)
+
+
+def languages_of_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's language, from a model that never saw a third of the documents."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.train(docs.where(~held_out))
+    named = language_id.identify(docs, model, into="named", carry=["doc_id"])
+    return named.select("doc_id", held_out.alias("held_out"), F.col("named.lang").alias("lang_pred"), F.col("named.score").alias("score"))

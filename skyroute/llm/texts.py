@@ -165,3 +165,18 @@ def split_words(texts: pa.LargeStringArray, word_bytes: np.ndarray) -> Words:
         LOWER[data], start, np.flatnonzero(ends),
         np.repeat(np.arange(len(texts)), np.diff(first)), first,
     )
+
+
+def hashed_sample(rows: DataFrame, key: str, size: int, by: str | None = None) -> DataFrame:
+    """About ``size`` rows (for each value of ``by``, if given), chosen by a hash of ``key``.
+
+    The same rows are chosen in any order and on any number of machines.  At most twice
+    ``size`` rows (times the values of ``by``) are returned, whatever the table holds.
+    """
+    group = F.lit(0) if by is None else F.col(quoted(by))
+    counts = {r[0]: r[1] for r in rows.groupBy(group.cast("string").alias("g")).count().collect() if r[0] is not None}
+    if not counts:
+        return rows.limit(0)
+    share = F.create_map(*[F.lit(x) for g, n in counts.items() for x in (g, size / n)])[group.cast("string")]
+    chance = F.pmod(F.xxhash64(F.col(quoted(key)), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    return rows.where(chance < share).limit(2 * size * len(counts))
