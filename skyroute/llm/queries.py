@@ -6,10 +6,10 @@ Parquet, and returns one row per document, page, query or conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.llm import decontaminate, language_id, mixing, simhash, topk, url_filter
+from skyroute.llm import decontaminate, language_id, lm_score, mixing, pii, simhash, topk, url_filter
 
 
 def mixed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,3 +83,25 @@ def languages_of_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out))
     named = language_id.identify(docs, model, into="named", carry=["doc_id"])
     return named.select("doc_id", held_out.alias("held_out"), F.col("named.lang").alias("lang_pred"), F.col("named.score").alias("score"))
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    found = pii.find_personal_data(docs, pii.train(docs), into="found", carry=["doc_id"])
+    base = F.filter("found.spans", lambda s: ~s["added"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(places(base), 256).alias("base_sha256"), places(F.col("found.spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's log-probability, from a model that never saw a seventh of the documents."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = lm_score.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
