@@ -91,11 +91,14 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     found = pii.find_personal_data(docs, pii.train(docs), into="found", carry=["doc_id"])
     base = F.filter("found.spans", lambda s: ~s["added"])
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
-        "doc_id", *[F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
+        "doc_id", *map(number, pii.KINDS),
         F.sha2(places(base), 256).alias("base_sha256"), places(F.col("found.spans")).alias("spans"))
 
 
