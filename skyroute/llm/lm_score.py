@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyroute.llm.packing import packed, packed_rising, unpacked, unpacked_rising
 from skyroute.llm.texts import ASCII_SPACE, byte_class, mixed, quoted, split_words, text_slices
 
 WORD_BYTES = byte_class(ASCII_SPACE)
@@ -36,16 +36,6 @@ _END, _BEFORE = (np.uint64(x) for x in (0x8F1BBCDCBFA53E0B, 0x2545F4914F6CDD1D))
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Integers as bytes, those of the same weight together, compressed."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    raw = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def _block(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """Each text as ``_BEFORE``, its words' hashes and ``_END``; and the length of each."""
     parts, sizes = [], []
@@ -79,15 +69,15 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens, sizes = _block(texts.slice(lo, hi - lo))
             vocabulary, ids = np.unique(tokens, return_inverse=True)
             lists = [pa.ListArray.from_arrays([0, hi - lo], batch.column(k).slice(lo, hi - lo)) for k in (0, 1)]
-            packed = [_packed(x) for x in (np.diff(vocabulary, prepend=np.uint64(0)), ids.astype(np.uint32), sizes.astype(np.uint32))]
-            yield pa.RecordBatch.from_arrays([pa.array([block]), *lists, *(pa.array([p], pa.binary()) for p in packed)], ["block", "keys", "learn", "vocabulary", "ids", "sizes"])
+            values = (packed_rising(vocabulary), packed(ids.astype(np.uint32)), packed(sizes.astype(np.uint32)))
+            yield pa.RecordBatch.from_arrays([pa.array([block]), *lists, *(pa.array([v], pa.binary()) for v in values)], ["block", "keys", "learn", "vocabulary", "ids", "sizes"])
             block += 1
 
 
 def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    vocabulary = np.cumsum(_unpacked(row["vocabulary"], np.uint64), dtype=np.uint64)
-    ids = _unpacked(row["ids"], np.uint32)
-    return vocabulary, ids, vocabulary[ids], _unpacked(row["sizes"], np.uint32).astype(np.int64)
+    vocabulary = unpacked_rising(row["vocabulary"])
+    ids = unpacked(row["ids"], np.uint32)
+    return vocabulary, ids, vocabulary[ids], unpacked(row["sizes"], np.uint32).astype(np.int64)
 
 
 def _requests(shards: int):
@@ -107,7 +97,7 @@ def _requests(shards: int):
                     cuts = [*np.searchsorted(distinct, edges).tolist(), len(distinct)]
                     for shard, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                         if b > a:
-                            for k, v in zip(out, (shard, pairs, row["block"], _packed(np.diff(distinct[a:b], prepend=np.uint64(0))), _packed(counts[a:b])), strict=True):
+                            for k, v in zip(out, (shard, pairs, row["block"], packed_rising(distinct[a:b]), packed(counts[a:b])), strict=True):
                                 out[k].append(v)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(v, t) for v, t in zip(out.values(), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)], list(out))
@@ -117,8 +107,8 @@ def _requests(shards: int):
 
 def _answers(asked: pa.Table) -> pa.Table:
     """Corpus counts for each request of a shard, in the order asked; and what is new in it."""
-    hashes = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in asked["hashes"].to_pylist()]
-    counts = np.concatenate([_unpacked(x, np.uint32) for x in asked["counts"].to_pylist()])
+    hashes = [unpacked_rising(x) for x in asked["hashes"].to_pylist()]
+    counts = np.concatenate([unpacked(x, np.uint32) for x in asked["counts"].to_pylist()])
     distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
     totals = np.bincount(at, counts).astype(np.uint64)
     words = 0 if asked["pairs"][0].as_py() else distinct != _BEFORE
@@ -127,7 +117,7 @@ def _answers(asked: pa.Table) -> pa.Table:
     n = asked.num_rows
     return pa.table({
         "shard": asked["shard"], "pairs": asked["pairs"], "block": asked["block"],
-        "totals": pa.array([_packed(mine[b - len(h):b]) for h, b in zip(hashes, ends, strict=True)], pa.binary()),
+        "totals": pa.array([packed(mine[b - len(h):b]) for h, b in zip(hashes, ends, strict=True)], pa.binary()),
         "known": pa.array([int(((totals > 0) & words).sum()), *[0] * (n - 1)], pa.int64()),
         "seen": pa.array([int((totals * words).sum()), *[0] * (n - 1)], pa.int64()),
     })
@@ -169,7 +159,7 @@ def _scored(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     vocabulary, ids, tokens, sizes = _tokens(row)
     answers = answers.sort_by("shard")
     seen, known = (answers[c][0].as_py() for c in ("all_seen", "all_known"))
-    totals = [np.concatenate([_unpacked(x, np.uint64) for x in answers.filter(pc.equal(answers["pairs"], k))["totals"].to_pylist()]).astype(np.float64) for k in (0, 1)]
+    totals = [np.concatenate([unpacked(x, np.uint64) for x in answers.filter(pc.equal(answers["pairs"], k))["totals"].to_pylist()]).astype(np.float64) for k in (0, 1)]
     count = totals[0]
     single = np.log10((count + 1) / (seen + known + 1))
     ends = np.ones(len(ids), bool)

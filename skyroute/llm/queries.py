@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.llm import decontaminate, language_id, lm_score, mixing, pii, simhash, topk, url_filter
+from skyroute.llm import decontaminate, language_id, lm_score, mixing, pii, repeats, simhash, topk, url_filter
 
 
 def mixed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -108,3 +108,9 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = lm_score.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What is left of each document without any passage of 200 bytes that occurs twice in the corpus."""
+    cut = repeats.remove_repeats(spark.read.parquet(f"{input_dir}/documents.parquet"), keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

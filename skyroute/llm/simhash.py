@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skyroute.llm.components import connected_components
-from skyroute.llm.texts import ASCII_SPACE, byte_class, map_texts, quoted, split_words, unused_name
+from skyroute.llm.texts import ASCII_SPACE, byte_class, map_texts, quoted, split_words
 
 WORD_BYTES = byte_class(ASCII_SPACE)
 SHINGLE = 3
@@ -151,8 +151,10 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", **options: object) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one of the smallest key.
 
-    Of rows that repeat the kept key, one stays.
+    Of rows that repeat the kept key, one stays.  Rows without a key take no part and stay.
     """
-    groups = near_duplicates(docs, key, **options)
-    kept = groups.where(F.col(quoted(key)).eqNullSafe(F.col("component_id"))).select(F.col(quoted(key)).alias(unused_name(docs, "kept_key"))).distinct()
-    return docs.join(kept, F.col(quoted(key)).eqNullSafe(kept[kept.columns[0]]), "left_semi").dropDuplicates([key])
+    keyed = docs.where(F.col(quoted(key)).isNotNull())
+    groups = near_duplicates(keyed, key, **options)
+    kept = groups.where(F.col(quoted(key)) == F.col("component_id")).select(F.col(quoted(key)))
+    first = keyed.join(kept, key, "left_semi").dropDuplicates([key])
+    return first.unionByName(docs.where(F.col(quoted(key)).isNull()))

@@ -117,6 +117,15 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def prefix_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that hashes the bytes of ``data`` from given starts on, of given sizes."""
+    n = len(data) + 1
+    power, inverse = _powers(1 << max(21, n.bit_length()))
+    total = np.zeros(n, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:n - 1], out=total[1:])
+    return lambda start, size: mixed((total[start + size] - total[start]) * inverse[start])
+
+
 @dataclass
 class Words:
     """The words of a batch of texts, in order."""
@@ -129,11 +138,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        n = len(self.lowered) + 1
-        power, inverse = _powers(1 << max(21, n.bit_length()))
-        total = np.zeros(n, np.uint64)
-        np.cumsum((self.lowered.astype(np.uint64) + np.uint64(1)) * power[:n - 1], out=total[1:])
-        return mixed((total[self.end] - total[self.start]) * inverse[self.start])
+        return prefix_hashes(self.lowered)(self.start, self.end - self.start)
 
     def joined(self, i: int, n: int) -> bytes:
         """Words ``i`` to ``i + n - 1``, separated by single spaces."""
