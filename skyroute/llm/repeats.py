@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from skyroute.llm.packing import packed, packed_rising, unpacked, unpacked_rising
 from skyroute.llm.suffix_order import matches
-from skyroute.llm.texts import buffer, prefix_hashes, quoted, text_slices
+from skyroute.llm.texts import CHUNK_BYTES, buffer, mixed, prefix_hashes, quoted, text_slices
 
 LENGTH = 200
 #: Text bytes in a block, and text bytes of the corpus for each shard.
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
+#: Different slices that one name may have before it counts as crowded.
+CROWD = 500
+_CROWDED = (1 << 32) - 1  #: in place of a number of ranges: look the windows up one by one
 _BLOCK = "block long, keys array<{}>, sizes binary, text binary, starts binary, windows binary, which binary, names binary, slices binary, copies binary"
 
 
@@ -70,7 +73,8 @@ def _runs(texts: pa.LargeStringArray, length: int) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(begins & inside)
     ends = np.flatnonzero(inside & np.r_[begins[1:] | ~inside[1:], True])
     windows = ends - starts + 1
-    return starts, windows, names[starts], hashed(starts, windows + length - 1), np.isin(names[starts], _twice(strings, names, width))
+    # the least hashes are all small: mixed again, they spread over the shards
+    return starts, windows, mixed(names[starts]), hashed(starts, windows + length - 1), np.isin(names[starts], _twice(strings, names, width))
 
 
 def _pack(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -115,17 +119,18 @@ def _by_shard(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             for row in batch.to_pylist():
                 names, slices, copies = unpacked_rising(row["names"]), unpacked(row["slices"], np.uint64), unpacked(row["copies"], np.uint32)
                 cuts = [*np.searchsorted(names, edges).tolist(), len(names)]
-                parts = [(s, row["block"], a, packed_rising(names[a:b]), packed(slices[a:b]), packed(copies[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-                columns = list(zip(*parts, strict=True)) or [[]] * 6
-                types = (pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 3)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["shard", "block", "base", "names", "slices", "copies"])
+                parts = [(s, False, row["block"], a, packed_rising(names[a:b]), packed(slices[a:b]), packed(copies[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                columns = list(zip(*parts, strict=True)) or [[]] * 7
+                types = (pa.int32(), pa.bool_(), pa.int64(), pa.int64(), *[pa.binary()] * 3)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["shard", "crowd", "block", "base", "names", "slices", "copies"])
 
     return run
 
 
-def _joined(asked: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _joined(asked: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A shard's requests in corpus order: where each row begins, the distinct slices' first
-    place and total copies, each entry's distinct slice, and the slices whose text matters."""
+    place and total copies, each entry's distinct slice, the slices whose text matters, and
+    those of crowded names."""
     asked = asked.sort_by("block")
     names = [unpacked_rising(x) for x in asked["names"].to_pylist()]
     begin = np.r_[0, np.cumsum([len(x) for x in names])]
@@ -135,44 +140,99 @@ def _joined(asked: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarr
     _, first, which = np.unique(slices, return_index=True, return_inverse=True)
     total = np.bincount(which, copies >> 1)
     _, name = np.unique(names[first], return_inverse=True)
-    repeated = np.bincount(name, total + (copies & 1)[first])[name] > 1
-    return asked, begin, first, total, which, repeated
+    crowded = np.bincount(name)[name] > CROWD
+    repeated = (np.bincount(name, total + (copies & 1)[first])[name] > 1) & ~crowded
+    return asked, begin, first, total, which, repeated, crowded
 
 
 def _wanted(asked: pa.Table) -> pa.Table:
-    """For each block, the slices whose text the shard needs, by their place in the block."""
-    asked, begin, first, _, _, repeated = _joined(asked)
-    at = np.sort(first[repeated])
-    cuts = np.searchsorted(at, begin)
-    base = asked["base"].to_numpy()
-    rows = [k for k in range(asked.num_rows) if cuts[k + 1] > cuts[k]]
-    return pa.table({
-        "shard": asked["shard"].take(pa.array(rows, pa.int64())), "block": asked["block"].take(pa.array(rows, pa.int64())),
-        "places": pa.array([packed((at[cuts[k]:cuts[k + 1]] - begin[k] + base[k]).astype(np.uint32)) for k in rows], pa.binary()),
-    })
-
-
-def _sent(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For each block, the slices whose text the shard needs, by their place in the block; and
+    separately all its slices of crowded names."""
+    asked, begin, first, _, which, repeated, crowded = _joined(asked)
+    base, out = asked["base"].to_numpy(), []
+    for crowd, at in ((False, np.sort(first[repeated])), (True, np.flatnonzero(crowded[which]))):
+        cuts = np.searchsorted(at, begin)
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            out.append((asked["shard"][k].as_py(), asked["block"][k].as_py(), crowd, packed((at[cuts[k]:cuts[k + 1]] - begin[k] + base[k]).astype(np.uint32))))
+    columns = list(zip(*out, strict=True)) or [[]] * 4
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.bool_(), pa.binary()), strict=True)], ["shard", "block", "crowd", "places"])
+
+
+def _each(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` consecutive numbers from each of ``starts`` on."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
+def _window_hashes(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every window of the given runs, in order."""
+    out, lo = [np.zeros(0, np.uint64)], 0
+    sizes = windows + length - 1
+    ends = np.cumsum(sizes)
+    while lo < len(starts):
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + CHUNK_BYTES, "right")))
+        text = np.concatenate([data[a:a + n] for a, n in zip(starts[lo:hi], sizes[lo:hi], strict=True)])
+        out.append(prefix_hashes(text)(_each(np.cumsum(sizes[lo:hi]) - sizes[lo:hi], windows[lo:hi]), length))
+        lo = hi
+    return np.concatenate(out)
+
+
+def _sent(length: int, shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The texts that shards want; of crowded slices, the windows' hashes and counts by shard."""
+    edges = np.array([(s << 64) // shards for s in range(shards)], np.uint64)
+
     def run(blocks: pa.Table, wanted: pa.Table) -> pa.Table:
-        (row,) = blocks.to_pylist()
-        data = np.frombuffer(zstandard.decompress(row["text"]), np.uint8)
-        starts, windows = np.cumsum(unpacked(row["starts"], np.uint32), dtype=np.int64), unpacked(row["windows"], np.uint32)
-        _, first = np.unique(unpacked(row["which"], np.uint32), return_index=True)
-        texts, counts, order = [], [], []
-        for places in wanted["places"].to_pylist():
-            runs = first[unpacked(places, np.uint32)]
-            texts.append(zstandard.compress(b"".join(data[a:a + n + length - 1].tobytes() for a, n in zip(starts[runs], windows[runs], strict=True)), 1))
-            counts.append(packed(windows[runs]))
-            order.append(packed(runs.astype(np.uint32)))
-        return pa.table({"shard": wanted["shard"], "block": wanted["block"], **{c: pa.array(v, pa.binary()) for c, v in (("texts", texts), ("windows", counts), ("runs", order))}})
+        out = []
+        if wanted.num_rows:
+            (row,) = blocks.to_pylist()
+            data, starts, windows, which = _block_runs(row)
+            _, first = np.unique(which, return_index=True)
+            plain = wanted.filter(pc.invert(wanted["crowd"]))
+            for shard, places in zip(plain["shard"].to_pylist(), plain["places"].to_pylist(), strict=True):
+                runs = first[unpacked(places, np.uint32)]
+                texts = zstandard.compress(b"".join(data[a:a + n + length - 1].tobytes() for a, n in zip(starts[runs], windows[runs], strict=True)), 1)
+                out.append((shard, False, row["block"], texts, packed(windows[runs].astype(np.uint32)), packed(runs.astype(np.uint32))))
+            crowd = wanted.filter(wanted["crowd"])["places"].to_pylist()
+            if crowd:
+                runs = np.isin(which, np.concatenate([unpacked(x, np.uint32) for x in crowd]))
+                distinct, counts = np.unique(_window_hashes(data, starts[runs], windows[runs], length), return_counts=True)
+                cuts = [*np.searchsorted(distinct, edges).tolist(), len(distinct)]
+                out += [(s, True, row["block"], packed_rising(distinct[a:b]), packed(counts[a:b].astype(np.uint32)), b"") for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        columns = list(zip(*out, strict=True)) or [[]] * 6
+        types = (pa.int32(), pa.bool_(), pa.int64(), *[pa.binary()] * 3)
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["shard", "crowd", "block", "texts", "windows", "runs"])
 
     return run
 
 
+def _block_runs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's text; each run's start, number of windows and distinct slice."""
+    return (
+        np.frombuffer(zstandard.decompress(row["text"]), np.uint8), np.cumsum(unpacked(row["starts"], np.uint32), dtype=np.int64),
+        unpacked(row["windows"], np.uint32).astype(np.int64), unpacked(row["which"], np.uint32),
+    )
+
+
+def _counted(sent: pa.Table, keep_first: bool) -> pa.Table:
+    """For every window hash of a shard: 0 to keep it, 1 to remove it, 2 to keep the block's first."""
+    sent = sent.sort_by("block")
+    hashes = [unpacked_rising(x) for x in sent["texts"].to_pylist()]
+    counts = np.concatenate([unpacked(x, np.uint32) for x in sent["windows"].to_pylist()])
+    _, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    gone = (np.bincount(which, counts) > 1)[which].astype(np.uint8)
+    if keep_first:
+        gone[first] *= 2
+    cuts = np.r_[0, np.cumsum([len(x) for x in hashes])]
+    empty = pa.array([b""] * sent.num_rows, pa.binary())
+    marks = pa.array([packed(gone[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
+    return pa.table({"shard": sent["shard"], "crowd": sent["crowd"], "block": sent["block"], "ranges": marks, "lows": empty, "highs": empty})
+
+
 def _found(length: int, keep_first: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """For every slice of a shard, the ranges of its windows that are to go."""
     def run(asked: pa.Table, sent: pa.Table) -> pa.Table:
-        asked, begin, first, total, which, repeated = _joined(asked)
+        if not asked.num_rows:
+            return _counted(sent, keep_first)
+        asked, begin, first, total, which, repeated, crowded = _joined(asked)
         sent = sent.sort_by("block")
         text = np.frombuffer(b"".join(zstandard.decompress(x) for x in sent["texts"].to_pylist()), np.uint8)
         by_place = np.argsort(first)
@@ -184,8 +244,8 @@ def _found(length: int, keep_first: bool) -> Callable[[pa.Table, pa.Table], pa.T
         corpus = np.lexsort((runs, block))
         by_place, windows, slice_at = by_place[corpus], windows[corpus], slice_at[corpus]
         window_at = np.cumsum(windows) - windows
-        within = np.arange(windows.sum()) - np.repeat(window_at, windows)
-        earlier, later = matches(text, np.repeat(slice_at, windows) + within, length)
+        within = _each(np.zeros_like(windows), windows)
+        earlier, later = matches(text, _each(slice_at, windows), length)
         gone = earlier if keep_first else earlier | later | np.repeat(total[by_place] > 1, windows)
         begins, ends = gone & (within == 0), gone & np.r_[within[1:] == 0, True][:len(gone)]
         begins[1:] |= gone[1:] & ~gone[:-1]
@@ -201,11 +261,12 @@ def _found(length: int, keep_first: bool) -> Callable[[pa.Table, pa.Table], pa.T
             k = place[which[entry]]
             copy = keep_first & (first[which[entry]] != entry)  # the first copy lies in an earlier block
             n = np.where(k < 0, 0, np.where(copy, 1, ranges[k + 1] - ranges[k]))
-            pick = np.repeat(np.where(k < 0, 0, ranges[k]), n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            pick = _each(np.where(k < 0, 0, ranges[k]), n)
             full = np.repeat(copy, n)
             lows, highs = (np.where(full, other, x[np.minimum(pick, len(x) - 1)] if len(x) else other) for x, other in ((a, 0), (b, np.repeat(windows[k] if len(windows) else k, n))))
+            n = np.where(crowded[which[entry]], _CROWDED, n)
             out.append((packed(n.astype(np.uint32)), packed(lows.astype(np.uint32)), packed(highs.astype(np.uint32))))
-        return pa.table({"shard": asked["shard"], "block": asked["block"], **{c: pa.array([o[i] for o in out], pa.binary()) for i, c in enumerate(("ranges", "lows", "highs"))}})
+        return pa.table({"shard": asked["shard"], "crowd": asked["crowd"], "block": asked["block"], **{c: pa.array([o[i] for o in out], pa.binary()) for i, c in enumerate(("ranges", "lows", "highs"))}})
 
     return run
 
@@ -213,29 +274,39 @@ def _found(length: int, keep_first: bool) -> Callable[[pa.Table, pa.Table], pa.T
 def _cut(length: int, keep_first: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(blocks: pa.Table, found: pa.Table) -> pa.Table:
         (row,) = blocks.to_pylist()
-        data = np.frombuffer(zstandard.decompress(row["text"]), np.uint8)
+        data, starts, windows, which = _block_runs(row)
         sizes = unpacked(row["sizes"], np.int64)
-        starts, windows, which = np.cumsum(unpacked(row["starts"], np.uint32), dtype=np.int64), unpacked(row["windows"], np.uint32).astype(np.int64), unpacked(row["which"], np.uint32)
         found = found.sort_by("shard")
+        crowd, found = found.filter(found["crowd"]), found.filter(pc.invert(found["crowd"]))
         n, lows, highs = (np.concatenate([np.zeros(0, np.int64), *[unpacked(x, np.uint32).astype(np.int64) for x in found[c].to_pylist()]]) for c in ("ranges", "lows", "highs"))
         depth = np.zeros(len(data) + 1, np.int32)
         if len(which):
+            counted = n == _CROWDED
+            n[counted] = 0
+            counted = counted[which]
             again = np.zeros(len(which), bool)
             if keep_first:  # later copies within the block go whole
-                again[:] = True
+                again = ~counted
                 again[np.unique(which, return_index=True)[1]] = False
             runs = np.where(again, 0, n[which])
-            at = np.repeat((np.cumsum(n) - n)[which], runs) + np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-            np.add.at(depth, np.r_[np.repeat(starts, runs) + lows[at], starts[again]], 1)
-            np.add.at(depth, np.r_[np.repeat(starts, runs) + highs[at], (starts + windows)[again]] + length - 1, -1)
-        gone = np.cumsum(depth[:-1]) > 0
+            at = _each((np.cumsum(n) - n)[which], runs)
+            lone = np.zeros(0, np.int64)
+            if counted.any():
+                _, first, same = np.unique(_window_hashes(data, starts[counted], windows[counted], length), return_index=True, return_inverse=True)
+                marks = np.concatenate([unpacked(x, np.uint8) for x in crowd["ranges"].to_pylist()])
+                gone = marks[same] > 0
+                gone[first[marks == 2]] = False
+                lone = _each(starts[counted], windows[counted])[gone]
+            np.add.at(depth, np.r_[np.repeat(starts, runs) + lows[at], starts[again], lone], 1)
+            np.add.at(depth, np.r_[np.repeat(starts, runs) + highs[at] - 1, (starts + windows)[again] - 1, lone] + length, -1)
+        gone = np.cumsum(depth[:-1], dtype=np.int32) > 0
         ends = np.cumsum(sizes)
         begins = ends - sizes
         fresh = np.zeros(len(data) + 1, bool)
         fresh[begins] = True
         spans = np.flatnonzero(gone & (fresh[:-1] | ~np.r_[False, gone[:-1]]))
         per_text = np.searchsorted(spans, ends) - np.searchsorted(spans, begins)
-        removed = np.r_[0, np.cumsum(gone)]
+        removed = np.r_[0, np.cumsum(gone, dtype=np.int32)]
         kept = [data[a:b][~gone[a:b]].tobytes() if k else data[a:b].tobytes() for a, b, k in zip(begins, ends, per_text, strict=True)]
         return pa.table({
             "key": blocks["keys"].combine_chunks().flatten(), "n_bytes": pa.array(sizes), "n_removed": pa.array((removed[ends] - removed[begins]).astype(np.int64)),
@@ -259,10 +330,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     blocks = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text")).mapInArrow(_pack(length), _BLOCK.format(kind)).checkpoint()
     size = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = -(-2 * size // SHARD_BYTES) or 1
-    asked = blocks.select("block", "names", "slices", "copies").mapInArrow(_by_shard(shards), "shard int, block long, base long, names binary, slices binary, copies binary").groupBy("shard")
+    asked = blocks.select("block", "names", "slices", "copies").mapInArrow(_by_shard(shards), "shard int, crowd boolean, block long, base long, names binary, slices binary, copies binary")
     texts = blocks.select("block", "keys", "sizes", "text", "starts", "windows", "which").groupBy("block")
-    wanted = asked.applyInArrow(_wanted, "shard int, block long, places binary")
-    sent = texts.cogroup(wanted.groupBy("block")).applyInArrow(_sent(length), "shard int, block long, texts binary, windows binary, runs binary")
-    found = asked.cogroup(sent.groupBy("shard")).applyInArrow(_found(length, keep_first), "shard int, block long, ranges binary, lows binary, highs binary")
+    wanted = asked.groupBy("crowd", "shard").applyInArrow(_wanted, "shard int, block long, crowd boolean, places binary")
+    sent = texts.cogroup(wanted.groupBy("block")).applyInArrow(_sent(length, shards), "shard int, crowd boolean, block long, texts binary, windows binary, runs binary")
+    found = asked.groupBy("crowd", "shard").cogroup(sent.groupBy("crowd", "shard")).applyInArrow(_found(length, keep_first), "shard int, crowd boolean, block long, ranges binary, lows binary, highs binary")
     result = f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     return texts.cogroup(found.groupBy("block")).applyInArrow(_cut(length, keep_first), result).withColumnRenamed("key", key)

@@ -36,13 +36,13 @@ def corpus(seed):
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
-@pytest.mark.parametrize(("length", "block", "shard"), [(12, 1 << 20, 1 << 20), (40, 600, 200)])
-def test_equals_search_by_hand(spark, monkeypatch, keep_first, length, block, shard):
+@pytest.mark.parametrize(("length", "parts", "shard"), [(12, 1, 1 << 20), (40, 6, 200), (13, 6, 200)])
+def test_equals_search_by_hand(spark, keep_first, length, parts, shard, monkeypatch):
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard)
     texts = corpus(length)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).withColumns({"key": F.lit(1), "kept": F.lit(2), "block": F.lit(3)})
-    if block < 1000:
-        df = df.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    if parts > 1:
+        df = df.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     got = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(df, length=length, keep_first=keep_first).collect()}
     for i, want in enumerate(by_hand(texts, length, keep_first)):
         assert (*got[i][:3], bytes(got[i][3])) == want, (i, texts[i])
@@ -59,6 +59,18 @@ def test_production_length_and_long_texts(spark):
     assert [got[i].n_spans for i in range(5)] == [2, 2, 0, 1, 1] and bytes(got[1].kept) == b"!"
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_passage_that_very_many_texts_share(spark, keep_first):
+    rng = random.Random(5)
+    shared = "".join(rng.choice("abcdef") for _ in range(90))
+    texts = ["".join(rng.choice("ghijkl") for _ in range(20)) + shared + "".join(rng.choice("mnopqr") for _ in range(20 + i % 3)) for i in range(700)]
+    texts += texts[100:110]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+    got = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(df, length=50, keep_first=keep_first).collect()}
+    for i, want in enumerate(by_hand(texts, 50, keep_first)):
+        assert (*got[i][:3], bytes(got[i][3])) == want, i
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
