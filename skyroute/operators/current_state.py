@@ -15,12 +15,15 @@ exact copies.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyroute.operators import commits
+
 LINE_KEY = ("report_id", "line_no")
 VERSION_COLUMN = "reported_at"
 
@@ -86,54 +89,31 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 # Persistent current-state table
 # ---------------------------------------------------------------------------------------
 
-VERSION_PARTITION = "merge_version"
+MERGE_PARTITION = "merge"
 BUCKET_PARTITION = "key_bucket"
-# Hash buckets of a current-state table; fixed for the life of a table.
+# Hash buckets of a new current-state table; a table keeps the number it was made with.
 DEFAULT_BUCKETS = 64
 
 
-def _stored_schema(schema: T.StructType) -> T.StructType:
-    partitions = [T.StructField(VERSION_PARTITION, T.IntegerType()), T.StructField(BUCKET_PARTITION, T.IntegerType())]
-    return T.StructType([f for f in schema.fields if f.name not in (VERSION_PARTITION, BUCKET_PARTITION)] + partitions)
-
-
-def _read_versions(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(_stored_schema(schema)).parquet(target)
-    except Exception as exc:  # a target that does not exist yet has no versions
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def _newest_per_bucket(versions: DataFrame) -> dict[int, int]:
-    # Reads only the partition columns; one row per bucket, so at most the bucket count.
-    rows = versions.groupBy(BUCKET_PARTITION).agg(F.max(VERSION_PARTITION).alias("v")).collect()
-    return {r[BUCKET_PARTITION]: r["v"] for r in rows}
-
-
-def _pick(versions: DataFrame, newest: dict[int, int]) -> DataFrame:
-    """The rows of the newest version of each listed bucket (partition-pruned)."""
-    cond = F.lit(False)
-    for bucket, version in sorted(newest.items()):
-        cond = cond | ((F.col(BUCKET_PARTITION) == bucket) & (F.col(VERSION_PARTITION) == version))
-    return versions.where(cond).drop(VERSION_PARTITION, BUCKET_PARTITION)
+def _read_buckets(spark: SparkSession, target: str, schema: T.StructType, folders: dict[str, str]) -> DataFrame:
+    """The rows of the given buckets, each from the merge that last wrote it."""
+    partitions = [T.StructField(MERGE_PARTITION, T.StringType()), T.StructField(BUCKET_PARTITION, T.IntegerType())]
+    root = target.rstrip("/")
+    paths = [f"{root}/{MERGE_PARTITION}={merge}/{BUCKET_PARTITION}={bucket}" for bucket, merge in sorted(folders.items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, *partitions])).option("basePath", root).parquet(*paths)
+    return rows.drop(MERGE_PARTITION, BUCKET_PARTITION)
 
 
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
     """The current state of a current-state table, or None when nothing was merged yet.
 
-    The table lives under ``<target>/merge_version=N/key_bucket=B``; each bucket's
-    current rows are those of the newest version holding that bucket.  Only those
-    folders are read.
+    The last commit names, for each hash bucket, the merge whose folder holds its current
+    rows; only those folders are read.
     """
-    versions = _read_versions(spark, target, schema)
-    if versions is None:
-        return None
-    newest = _newest_per_bucket(versions)
-    if not newest:
-        return None
-    return _pick(versions, newest)
+    number, state = commits.latest(spark, target)
+    return _read_buckets(spark, target, schema, state["current"]) if number else None
 
 
 def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -150,7 +130,7 @@ def merge_latest(
     bucket_by: Sequence[str] = ("report_id",),
     buckets: int = DEFAULT_BUCKETS,
 ) -> int:
-    """Merge ``deliveries`` into the current-state table at ``target``; return the version.
+    """Merge ``deliveries`` into the current-state table at ``target``; return the commit number.
 
     New keys are inserted and a key's row is replaced only by a row with a greater
     ``version``, so an earlier delivery never overwrites a later one whatever the merge
@@ -158,36 +138,27 @@ def merge_latest(
 
     Rows are spread over ``buckets`` hash buckets of the ``bucket_by`` columns (a subset
     of ``keys``, so a key lives in one bucket).  A merge reads and rewrites only the
-    buckets its deliveries touch - with the default, the buckets of the delivered
-    reports - and writes them as a new version beside the old ones; other buckets stay
-    current in the version that last wrote them.  Nothing is deleted, so a reader of the
-    previous state is never disturbed and a failed merge leaves the previous state
-    current.  ``buckets`` must stay the same for the life of a table.
+    buckets its deliveries touch, in a folder of its own, and the commit record then points
+    to it; nothing is deleted.  A merge that is lost half-way leaves the previous state
+    current.  If another merge commits meanwhile, this one starts again from the new state.
+    A table made with another number of buckets is refused.
     """
     if not set(bucket_by) <= set(keys):
         raise ValueError("bucket_by must be a subset of keys")
-    bucketed = deliveries.withColumn(BUCKET_PARTITION, key_bucket(bucket_by, buckets))
-    versions = _read_versions(spark, target, deliveries.schema)
-    newest = {} if versions is None else _newest_per_bucket(versions)
-    if newest and max(newest) >= buckets:
-        raise ValueError(f"{target} was written with more than {buckets} buckets")
-    touched = {r[0] for r in bucketed.select(BUCKET_PARTITION).distinct().collect()}  # at most `buckets`
-    current = {b: v for b, v in newest.items() if b in touched}
-    merged_input = bucketed
-    if current:
-        old = _pick(versions, current).withColumn(BUCKET_PARTITION, key_bucket(bucket_by, buckets))
-        merged_input = old.unionByName(bucketed)
-    merged = latest_per_key(merged_input, keys, version)
-    # A merge that failed mid-write leaves an uncommitted folder behind; it holds no data
-    # files and is not a version, but its name is taken, so the next number is used.
-    new_version = max(newest.values(), default=-1) + 1
-    while True:
-        try:
-            merged.write.partitionBy(BUCKET_PARTITION).mode("errorifexists").parquet(
-                f"{target.rstrip('/')}/{VERSION_PARTITION}={new_version}"
-            )
-            return new_version
-        except Exception as exc:
-            if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
-                raise
-            new_version += 1
+    number, state = commits.latest(spark, target)
+    if number and state["buckets"] != buckets:
+        raise ValueError(f"{target} has {state['buckets']} buckets, not {buckets}")
+    current = state.get("current", {})
+    touched = {str(r[0]) for r in deliveries.select(key_bucket(bucket_by, buckets)).distinct().collect()}  # at most `buckets`
+    old = _read_buckets(spark, target, deliveries.schema, {b: m for b, m in current.items() if b in touched})
+    merged = latest_per_key(old.unionByName(deliveries), keys, version)
+    merge = uuid.uuid4().hex
+    # Rebalanced by bucket: small buckets share a task, and a large one is split by its size.
+    merged.withColumn(BUCKET_PARTITION, key_bucket(bucket_by, buckets)).hint("rebalance", BUCKET_PARTITION).write.partitionBy(
+        BUCKET_PARTITION
+    ).parquet(f"{target.rstrip('/')}/{MERGE_PARTITION}={merge}")
+    try:
+        commits.commit(spark, target, number + 1, {"buckets": buckets, "current": current | dict.fromkeys(touched, merge)})
+    except commits.CommitConflict:
+        return merge_latest(spark, target, deliveries, keys, version, bucket_by, buckets)
+    return number + 1

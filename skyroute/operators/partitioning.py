@@ -18,8 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyroute.functions.java_hash import java_string_hash, partition_id_of_hash
-from skyroute.operators.lookups import MAX_BROADCAST_ROWS, bounded_broadcast
+from skyroute.functions.java_hash import java_partition_id, java_string_hash, partition_id_of_hash
 
 PARTITION_ID = "partition_id"
 
@@ -32,30 +31,9 @@ def key_by(df: DataFrame, key: str, key_alias: str = "key", value_alias: str = "
     )
 
 
-def with_java_hash(df: DataFrame, key: str, alias: str = "java_hash", max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Append the Java hash of ``key``, hashing each distinct key once where that is bounded.
-
-    The distinct keys and their hashes form a lookup table (a partial aggregate, so only
-    distinct values are shuffled).  When it has at most ``max_keys`` rows it is broadcast
-    and joined to the rows null-safely, so the rows are not shuffled and the hash - a
-    higher-order function - runs once per key; otherwise the hash is computed per row.
-    """
-    keys = df.select(key).distinct()
-    lookup, small = bounded_broadcast(
-        keys.select(F.col(key).alias("_lookup_key"), java_string_hash(F.col(key)).alias("_java_hash")),
-        max_keys,
-    )
-    if not small:
-        return df.withColumn(alias, java_string_hash(F.col(key)))
-    joined = df.join(lookup, df[key].eqNullSafe(lookup["_lookup_key"]), "left")
-    return joined.select(*df.columns, F.col("_java_hash").alias(alias))
-
-
 def with_java_partition_id(df: DataFrame, key: str, num_partitions: int, alias: str = PARTITION_ID) -> DataFrame:
     """Prepend the Java-hash partition id of ``key`` (null keys go to 0)."""
-    hashed = with_java_hash(df, key, "_java_hash_of_key")
-    pid = partition_id_of_hash(F.col("_java_hash_of_key"), num_partitions).alias(alias)
-    return hashed.select(pid, *df.columns)
+    return df.select(java_partition_id(F.col(key), num_partitions).alias(alias), *df.columns)
 
 
 def place_by_id(df: DataFrame, num_partitions: int, id_col: str = PARTITION_ID) -> DataFrame:
@@ -97,10 +75,8 @@ def most_frequent(df: DataFrame, key: str) -> Column:
 def place_by_rule_hot_key(df: DataFrame, key: str, num_partitions: int) -> DataFrame:
     """Give the most frequent key a partition of its own and spread the others by Java hash."""
     hot = most_frequent(df, key)
-    hashed = with_java_hash(df, key, "_spread")
-    ids = hashed.select(
-        hot_key_rule(F.col(key), hot, num_partitions, F.col("_spread")).alias(PARTITION_ID), *df.columns
-    )
+    rule = hot_key_rule(F.col(key), hot, num_partitions, java_string_hash(F.col(key)))
+    ids = df.select(rule.alias(PARTITION_ID), *df.columns)
     return place_by_id(ids, num_partitions)
 
 

@@ -64,7 +64,7 @@ def read_yearly_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read yearly summaries written by ``write_yearly_csv`` (header skipped)."""
     return (
         spark.read.schema(T.StructType([*tables.SUMMARY_SCHEMA.fields, T.StructField("year", T.IntegerType())]))
-        .options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
+        .options(header="true", escape='"', multiLine="true", ignoreLeadingWhiteSpace="false",
                  ignoreTrailingWhiteSpace="false")
         .csv(path)
     )
@@ -87,14 +87,16 @@ def export_yearly_summary_csv(spark: SparkSession, input_dir: str) -> DataFrame:
 DEFAULT_MERGE_CUT = dt.datetime(2020, 1, 1)
 
 
-def upsert_report_lines(spark: SparkSession, input_dir: str, cut: dt.datetime = DEFAULT_MERGE_CUT) -> DataFrame:
-    """Merge the deliveries into a persistent current-state table, in two merges.
+def upsert_report_lines(
+    spark: SparkSession, input_dir: str, cut: dt.datetime = DEFAULT_MERGE_CUT, target: str | None = None
+) -> DataFrame:
+    """Merge the deliveries into the current-state table at ``target`` (default: a new one), in two merges.
 
     The later deliveries are merged first and the earlier ones second, so the second
     merge must keep the later versions it finds; the returned table is the target after
     both merges.
     """
-    target = f"{run_dir(spark, 'upsert_report_lines')}/current"
+    target = target or f"{run_dir(spark, 'upsert_report_lines')}/current"
     rc = tables.route_counts(spark, input_dir)
     is_later = F.coalesce(
         F.col("reported_at") >= F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"),

@@ -12,13 +12,15 @@ Every such line lands in exactly one of the two, and because both are one write
 committed together: an interrupted ingest leaves neither half behind.  The lines are read
 and parsed once.
 
-Reruns are idempotent per file: before appending, the lines of files already present in
-the table are removed with an anti-join on the file key (one row per loaded file,
-broadcast behind a counted bound and shuffled beyond it).  Nothing is ever deleted.
+A load writes its records and the list of its files to folders of its own and then commits
+both at once (``skyroute.operators.commits``), so a load that is lost half-way leaves the
+table as it was.  Reruns are idempotent per file: the lines of files that a committed load
+lists are left out.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyroute import tables
-from skyroute.operators.lookups import bounded_broadcast
+from skyroute.operators import commits
 from skyroute.sources import csv_lines, json_lines, text_parts
 from skyroute.workspace import run_dir
 
@@ -125,18 +127,6 @@ def classify_text_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*_stored(EXPORTED_KEY, F.col("text_valid"), text_parts.record_columns(), year))
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The table at ``path`` read with ``schema``, or None when nothing is there yet."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.inputFiles()
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def ingest_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -145,15 +135,24 @@ def ingest_lines(
     stored_schema: T.StructType,
     file_key: Sequence[str],
 ) -> None:
-    """Append the classified lines of files not yet in ``target`` in one write."""
-    rows = classify(lines)
-    existing = read_if_exists(spark, target, stored_schema)
-    if existing is not None:
-        loaded, _ = bounded_broadcast(existing.select(*file_key).distinct())
-        rows = rows.join(loaded, list(file_key), "left_anti")
-    rows.select(*[f.name for f in stored_schema.fields]).write.mode("append").partitionBy(
+    """Add the classified lines of files not yet in ``target`` in one commit.
+
+    Raises ``CommitConflict``, with the table unchanged, if another load commits meanwhile.
+    """
+    number, state = commits.latest(spark, target)
+    loads, root = state.get("loads", []), target.rstrip("/")
+    rows, files = classify(lines), lines.select(*file_key).distinct()
+    if loads:
+        loaded = spark.read.schema(files.schema).parquet(*[f"{root}/files/{load}" for load in loads])
+        rows, files = (df.join(loaded, list(file_key), "left_anti") for df in (rows, files))
+        if files.isEmpty():
+            return
+    load = uuid.uuid4().hex
+    rows.select(*[f.name for f in stored_schema.fields]).hint("rebalance", "kind", "year").write.partitionBy(
         "kind", "year"
-    ).parquet(target)
+    ).parquet(f"{root}/records/load={load}")
+    files.write.parquet(f"{root}/files/{load}")
+    commits.commit(spark, target, number + 1, {"loads": [*loads, load]})
 
 
 def ingest_csv_lines(spark: SparkSession, lines: DataFrame, target: str) -> None:
@@ -172,9 +171,14 @@ def ingest_text_lines(spark: SparkSession, lines: DataFrame, target: str) -> Non
 
 
 def _read_kind(spark: SparkSession, target: str, stored: T.StructType, kind: str, out: T.StructType) -> DataFrame:
-    # Reading the table root (not the kind folder) honours a streaming sink's commit log;
-    # the kind filter prunes the other partition.
-    table = spark.read.schema(stored).parquet(target)
+    # The kind filter prunes the other partition.
+    number, state = commits.latest(spark, target)
+    if number:
+        root = f"{target.rstrip('/')}/records"
+        with_load = T.StructType([*stored.fields[:-2], T.StructField("load", T.StringType()), *stored.fields[-2:]])
+        table = spark.read.schema(with_load).option("basePath", root).parquet(*[f"{root}/load={load}" for load in state["loads"]])
+    else:  # written by a stream, whose sink keeps its own record in the table's folder
+        table = spark.read.schema(stored).parquet(target)
     return table.where(F.col("kind") == kind).select(*[f.name for f in out.fields])
 
 
@@ -192,22 +196,22 @@ def read_quarantine(spark: SparkSession, target: str, exported: bool = False) ->
     return _read_kind(spark, target, LANDED_STORED_SCHEMA, QUARANTINE, LANDED_QUARANTINE_SCHEMA)
 
 
-def _run(spark: SparkSession, input_dir: str, table: str, job: str, ingest, exported: bool = False) -> DataFrame:
-    target = f"{run_dir(spark, job)}/ingested"
+def _run(spark: SparkSession, input_dir: str, table: str, target: str | None, ingest, exported: bool = False) -> DataFrame:
+    target = target or f"{run_dir(spark, table)}/ingested"
     ingest(spark, tables.read_table(spark, input_dir, table), target)
     return read_ingested(spark, target, exported)
 
 
-def ingest_csv_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load the landed CSV summaries into a fresh ingest table; return its typed records."""
-    return _run(spark, input_dir, "summary_csv_lines", "ingest_csv", ingest_csv_lines)
+def ingest_csv_summaries(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+    """Load the landed CSV summaries into the table at ``target`` (default: a new one); return its typed records."""
+    return _run(spark, input_dir, "summary_csv_lines", target, ingest_csv_lines)
 
 
-def ingest_json_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load the landed JSON Lines summaries into a fresh ingest table; return its typed records."""
-    return _run(spark, input_dir, "summary_json_lines", "ingest_json", ingest_json_lines)
+def ingest_json_summaries(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+    """Load the landed JSON Lines summaries into the table at ``target`` (default: a new one); return its typed records."""
+    return _run(spark, input_dir, "summary_json_lines", target, ingest_json_lines)
 
 
-def ingest_text_part_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load the exported text directories into a fresh ingest table; return its typed records."""
-    return _run(spark, input_dir, "summary_text_lines", "ingest_text", ingest_text_lines, exported=True)
+def ingest_text_part_files(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+    """Load the exported text directories into the table at ``target`` (default: a new one); return its typed records."""
+    return _run(spark, input_dir, "summary_text_lines", target, ingest_text_lines, exported=True)

@@ -6,12 +6,15 @@ of one origin sit in one partition (and, written out, in one folder).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyroute import tables
 from skyroute.functions.java_hash import java_partition_id, java_string_hash
-from skyroute.operators import partitioning
+from skyroute.operators import commits, partitioning
 from skyroute.operators.partitioning import PARTITION_ID
 from skyroute.sources import csv_lines
 from skyroute.workspace import run_dir
@@ -86,35 +89,34 @@ def csv_origin_partition_take(spark: SparkSession, input_dir: str, n: int = 10)
     return placed.orderBy(PARTITION_ID).limit(n)
 
 
-# Sub-partitions written per partition id, so a hot origin's folder is written by several
-# tasks instead of one.
-FILES_PER_FOLDER = 4
-
-
-def write_placed_by_origin(df: DataFrame, path: str, num_partitions: int = NUM_PARTITIONS,
-                           files_per_folder: int = FILES_PER_FOLDER) -> DataFrame:
-    """Write ``df`` to a new folder with one ``partition_id=<id>`` sub-folder per id.
+def write_placed_by_origin(df: DataFrame, path: str, num_partitions: int = NUM_PARTITIONS) -> DataFrame:
+    """Write ``df`` with one ``partition_id=<id>`` sub-folder per id, as the new content of ``path``.
 
-    Rows are placed by Java-hash id; each id is spread over ``files_per_folder`` tasks by
-    a hash of the whole row, so every row of an origin lands in its id's folder but a hot
-    id does not end up in a single task.  Returns the rows and count total written per
-    id, read back from the written folder.
+    The rows go to a folder of their own under ``path``, and a commit then makes it the
+    current one; ``read_placed_by_origin`` reads that one only.  Rows are rebalanced by id, so
+    a large id is written by several tasks and small ones share a task, whatever the size of
+    the table.  Returns the rows and count total written per id, read back from the folder.
     """
     ids = partitioning.with_java_partition_id(df, ORIGIN, num_partitions)
-    sub = partitioning.salted_ids(F.col(PARTITION_ID), [F.col(c) for c in df.columns], files_per_folder)
-    placed = ids.repartitionById(num_partitions * files_per_folder, sub)
-    placed.write.mode("errorifexists").partitionBy(PARTITION_ID).parquet(path)
-    written = df.sparkSession.read.schema(ids.schema).parquet(path)
-    return written.groupBy(PARTITION_ID).agg(
+    number, _ = commits.latest(df.sparkSession, path)
+    layout = f"layout={uuid.uuid4().hex}"
+    ids.hint("rebalance", PARTITION_ID).write.partitionBy(PARTITION_ID).parquet(f"{path.rstrip('/')}/{layout}")
+    commits.commit(df.sparkSession, path, number + 1, {"layout": layout})
+    return read_placed_by_origin(df.sparkSession, path, ids.schema).groupBy(PARTITION_ID).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("count").alias("total_count")
     )
 
 
-def write_origin_partitioned_folders(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_placed_by_origin(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows last written to ``path``, with their ``partition_id``."""
+    _, state = commits.latest(spark, path)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{state['layout']}")
+
+
+def write_origin_partitioned_folders(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
     """Write the report lines laid out by origin partition id; report what was written.
 
-    Each run writes a fresh folder under the shared job folder, so a rerun never appends
-    to an earlier layout.
+    A rerun with the same ``target`` (default: a new folder) replaces what readers see there.
     """
     rc = tables.route_counts(spark, input_dir)
-    return write_placed_by_origin(rc, f"{run_dir(spark, 'origin_partitioned')}/routes")
+    return write_placed_by_origin(rc, target or f"{run_dir(spark, 'origin_partitioned')}/routes")

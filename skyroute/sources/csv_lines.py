@@ -26,17 +26,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyroute.operators.lookups import bounded_broadcast
-
 HEADER_FIELDS = ("DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "count")
 
 # One CSV field: a quoted field with doubled inner quotes, an unquoted field that does not
-# start with a quote, or nothing.
-_FIELD = '"(?:[^"]|"")*"|[^,"][^,]*|'
+# start with a quote, or nothing.  The repetitions are possessive: they never give characters
+# back, so the longest field or line needs no deeper call stack than the shortest.
+_FIELD = '"(?:[^"]++|"")*+"|[^,"][^,]*+|'
 # Applied to the line with a comma prepended, so every field is preceded by a comma and
 # no match is empty.
 _TOKEN = ",(" + _FIELD + ")"
-_INTACT = "^(?:,(?:" + _FIELD + "))+\\z"
+_INTACT = "^(?:,(?:" + _FIELD + "))++\\z"
 _INTEGER = "^[+-]?[0-9]+\\z"
 
 CLASS_BLANK = "blank"
@@ -84,16 +83,16 @@ def with_csv_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
     (array<string>), ``csv_count`` (bigint parsed from field 3, null unless a count) and
     ``csv_class`` (one of blank, header, valid, malformed).
     """
-    text = strip_line(F.col(line_col))
-    parsed = lines.withColumn("_csv_text", text).withColumn(
-        "csv_fields", split_fields(F.col("_csv_text"))
+    record = F.transform(
+        F.array(strip_line(F.col(line_col))),
+        lambda text: F.struct(
+            (text == "").alias("csv_blank"), quoting_intact(text).alias("csv_intact"), split_fields(text).alias("csv_fields")
+        ),
     )
+    # Filters on the parsed record stay above a generator, so no line is split twice.
+    parsed = lines.select("*", F.inline(record))
     f3 = F.try_element_at(F.col("csv_fields"), F.lit(3))
-    parsed = (
-        parsed.withColumn("csv_blank", F.col("_csv_text") == "")
-        .withColumn("csv_intact", quoting_intact(F.col("_csv_text")))
-        .withColumn("csv_count", parse_count(f3))
-    )
+    parsed = parsed.withColumn("csv_count", parse_count(f3))
     is_header = F.col("csv_intact") & (
         F.col("csv_fields") == F.array(*[F.lit(h) for h in HEADER_FIELDS])
     )
@@ -102,14 +101,13 @@ def with_csv_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
         & (F.size("csv_fields") == 3)
         & (f3.isNull() | F.col("csv_count").isNotNull())
     )
-    parsed = parsed.withColumn(
+    return parsed.withColumn(
         "csv_class",
         F.when(F.col("csv_blank"), F.lit(CLASS_BLANK))
         .when(is_header, F.lit(CLASS_HEADER))
         .when(is_valid, F.lit(CLASS_VALID))
         .otherwise(F.lit(CLASS_MALFORMED)),
     )
-    return parsed.drop("_csv_text")
 
 
 def record_columns(policy: str) -> list[Column]:
@@ -166,7 +164,7 @@ def csv_records_after_header(lines: DataFrame) -> DataFrame:
     The header line is dropped whatever it holds, so a file without a header loses its
     first data line; columns bind by position.  The first non-blank line is line 1 except
     in files that start with blank lines; only those files are listed (from a per-file
-    aggregate) and joined back, broadcast behind a counted bound.
+    aggregate) and joined back.
     """
     non_blank = lines.where(strip_line(F.col("line")) != "")
     late_start = (
@@ -174,7 +172,6 @@ def csv_records_after_header(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("_first_line"))
         .where(F.col("_first_line") != 1)
     )
-    late_start, _ = bounded_broadcast(late_start)
     parsed = with_csv_record(lines).where(~F.col("csv_blank"))
     return (
         parsed.join(late_start, "file_name", "left")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from skyroute import tables
-from skyroute.operators import current_state
+from skyroute.operators import commits, current_state
 from skyroute.plans import exports
 from tests.support import bag
 
@@ -64,9 +64,9 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     current_state.merge_latest(spark, target, df.where("report_id = 1"), buckets=8)
     current_state.merge_latest(spark, target, df.where("report_id = 2"), buckets=8)
     current_state.merge_latest(spark, target, df.where("report_id = 1 AND reported_at < '2021-01-01'"), buckets=8)
-    for version in range(3):
-        folders = [p.name for p in (tmp_path / "t" / f"merge_version={version}").iterdir() if p.is_dir()]
-        assert len(folders) == 1 and folders[0].startswith("key_bucket=")
+    merges = list((tmp_path / "t").glob("merge=*"))
+    assert len(merges) == 3
+    assert all(len(list(m.glob("key_bucket=*"))) == 1 for m in merges)
     got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).collect()
     assert bag(got) == bag(current_state.latest_per_key(df).collect())
 
@@ -78,14 +78,45 @@ def test_merge_guards(spark, tmp_path):
     current_state.merge_latest(spark, target, df.where("report_id IS NULL"), buckets=64)  # nothing delivered
     got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).collect()
     assert bag(got) == bag(current_state.latest_per_key(df).collect())
-    bucket_ids = [int(p.name.split("=")[1]) for p in (tmp_path / "t" / "merge_version=0").iterdir() if p.is_dir()]
-    if max(bucket_ids) >= 1:
+    for other in (1, 128):  # keys would change their buckets
         with pytest.raises(ValueError):
-            current_state.merge_latest(spark, target, df, buckets=1)
+            current_state.merge_latest(spark, target, df, buckets=other)
     with pytest.raises(ValueError):
         current_state.merge_latest(spark, target, df, bucket_by=("year",))
 
 
+def test_merge_lost_half_way_changes_nothing(spark, tmp_path, monkeypatch):
+    df = _df(spark, ROWS)
+    target = str(tmp_path / "t")
+    current_state.merge_latest(spark, target, df.where("report_id = 1"))
+
+    def lost(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(commits, "commit", lost)
+        current_state.merge_latest(spark, target, df)
+    before = current_state.latest_per_key(df.where("report_id = 1")).collect()
+    assert bag(current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).collect()) == bag(before)
+    current_state.merge_latest(spark, target, df)
+    assert bag(current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).collect()) == bag(current_state.latest_per_key(df).collect())
+
+
+def test_two_merges_at_once_keep_both(spark, tmp_path, monkeypatch):
+    df = _df(spark, ROWS)
+    target, commit = str(tmp_path / "t"), commits.commit
+
+    def late(spark_, target_, number, state):
+        monkeypatch.setattr(commits, "commit", commit)
+        current_state.merge_latest(spark, target, df.where("report_id = 2"))  # gets in first
+        commit(spark_, target_, number, state)
+
+    monkeypatch.setattr(commits, "commit", late)
+    assert current_state.merge_latest(spark, target, df.where("report_id = 1")) == 2
+    got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).collect()
+    assert bag(got) == bag(current_state.latest_per_key(df).collect())
+
+
 def test_upsert_job_equals_latest_state(spark, sf_dir):
     got = exports.upsert_report_lines(spark, sf_dir)
     expected = current_state.latest_per_key(tables.route_counts(spark, sf_dir))
