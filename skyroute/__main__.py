@@ -1,11 +1,14 @@
 """Command line: run one job as a standalone Spark application.
 
-    python -m skyroute run JOB INPUT_DIR [--output PATH] [--show N]
+    python -m skyroute run JOB INPUT_DIR [--target PATH] [--output PATH] [--show N]
+    python -m skyroute totals [--csv PATH] [--json PATH] [--text PATH]
     python -m skyroute ingest-stream {csv,json} LANDING_DIR TARGET_DIR
     python -m skyroute totals-stream LANDING_DIR TARGET_DIR
     python -m skyroute list
 
-``INPUT_DIR`` is the folder holding the tables (``route_counts.parquet``, ...).  With
+``INPUT_DIR`` is the folder holding the tables (``route_counts.parquet``, ...).  Jobs that
+ingest, merge or lay out rows keep their table in ``--target`` and go on from what it holds.
+``totals`` reads delivered files by path or pattern.  With
 ``--output`` the result is written there as Parquet (the folder must not exist yet);
 otherwise the first ``--show`` rows are printed.  Master, memory and the shared
 ``spark.checkpoint.dir`` come from ``spark-submit`` or the Spark defaults file.
@@ -31,8 +34,12 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a batch job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("input_dir")
+    run.add_argument("--target")
     run.add_argument("--output")
     run.add_argument("--show", type=int, default=20)
+    files = sub.add_parser("totals", help="total delivered files per format and year")
+    for kind in ("csv", "json", "text"):
+        files.add_argument(f"--{kind}")
     ing = sub.add_parser("ingest-stream", help="ingest newly landed summary files")
     ing.add_argument("format", choices=["csv", "json"])
     ing.add_argument("landing_dir")
@@ -48,12 +55,18 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "run":
         spark = _session(args.job)
-        result = JOBS[args.job](spark, args.input_dir)
+        kept = {"target": args.target} if args.target else {}
+        result = JOBS[args.job](spark, args.input_dir, **kept)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
         return 0
+    if args.command == "totals":
+        from skyroute.plans.delivered import delivered_yearly_totals
+
+        delivered_yearly_totals(_session("totals"), args.csv, args.json, args.text).orderBy("source", "year").show(1000)
+        return 0
     if args.command == "ingest-stream":
         from skyroute.streaming import ingest
 

@@ -34,6 +34,11 @@ JOBS: dict[str, Job] = {
     "lookup_expand": reports.lookup_expand,
     "canonical_destination_totals": reports.canonical_destination_totals,
     "route_year_over_year": reports.route_year_over_year,
+    "origin_count_histograms": reports.origin_count_histograms,
+    "report_line_history": reports.report_line_history,
+    "country_hub_ranks": reports.country_hub_ranks,
+    "reconcile_csv_json_summaries": landings.reconcile_csv_json_summaries,
+    "yearly_delivery_merges": exports.yearly_delivery_merges,
     # row-level jobs
     "scan_parquet_counts": row_ops.scan_parquet_counts,
     "project_columns": row_ops.project_columns,

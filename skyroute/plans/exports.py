@@ -112,3 +112,28 @@ def upsert_report_lines(
 def scan_orc_routes(spark: SparkSession, path: str) -> DataFrame:
     """Report lines stored as ORC, read with the declared schema (nothing inferred)."""
     return files.read_orc(spark, path, tables.ROUTE_COUNTS_SCHEMA)
+
+
+def yearly_delivery_merges(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+    """Merge each year's deliveries into the table at ``target`` and log what every run did.
+
+    Returns ``delivery_year, inserted, replaced, target_rows, SumCounting``.  The years are run
+    in order; a later call with the same ``target`` (default: a new one) goes on from there.
+    """
+    target = target or f"{run_dir(spark, 'yearly_delivery_merges')}/current"
+    rc = tables.route_counts(spark, input_dir)
+    key, log = current_state.LINE_KEY, []
+    before = current_state.read_current(spark, target, rc.schema)
+    held = before.count() if before is not None else 0
+    for (year,) in sorted(map(tuple, rc.select(F.year("reported_at")).distinct().collect())):
+        delivered = rc.where(F.year("reported_at") == year)
+        replaced = 0
+        if before is not None:
+            latest = delivered.groupBy(*key).agg(F.max("reported_at").alias("delivered_at"))
+            replaced = before.join(latest, list(key)).where("delivered_at > reported_at").count()
+        current_state.merge_latest(spark, target, delivered)
+        before = current_state.read_current(spark, target, rc.schema)
+        rows, flights = before.agg(F.count(F.lit(1)), F.sum("count")).first()
+        log.append((year, rows - held, replaced, rows, flights))
+        held = rows
+    return spark.createDataFrame(log, "delivery_year int, inserted bigint, replaced bigint, target_rows bigint, SumCounting bigint")

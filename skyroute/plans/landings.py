@@ -361,3 +361,20 @@ valid AS (
 SELECT source, DEST_COUNTRY_NAME, CAST(sum("count") AS BIGINT) AS SumCounting, count(*) AS rows
 FROM valid GROUP BY source, DEST_COUNTRY_NAME
 """
+
+
+def reconcile_csv_json_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Routes whose valid records or flights differ between the CSV and the JSON summaries.
+
+    Both landings are reduced in one grouped pass, without a join; null names are values of
+    their own.
+    """
+    route = ("year", DEST, ORIGIN)
+    csv = csv_lines.valid_csv_records(_csv(spark, input_dir)).select(*route, "count", F.lit(True).alias("csv"))
+    json = json_lines.valid_json_records(_json(spark, input_dir)).select(
+        "year", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in (DEST, ORIGIN)], "count", F.lit(False).alias("csv"))
+    compared = csv.union(json).groupBy(*route).agg(
+        F.count_if("csv").alias("csv_rows"), F.count_if(~F.col("csv")).alias("json_rows"),
+        F.sum(F.when(F.col("csv"), F.col("count"))).alias("csv_count"), F.sum(F.when(~F.col("csv"), F.col("count"))).alias("json_count"))
+    same = (F.col("csv_rows") == F.col("json_rows")) & F.col("csv_count").eqNullSafe(F.col("json_count"))
+    return compared.where(~same)

@@ -393,3 +393,78 @@ SELECT DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, year, "count",
 FROM yearly
 WINDOW w AS (PARTITION BY DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME ORDER BY year)
 """
+
+
+def origin_count_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often each origin reported each count: the bounded form of a list of all its counts."""
+    rc = tables.route_counts(spark, input_dir)
+    return rc.groupBy(ORIGIN, "count").agg(F.count(F.lit(1)).alias("rows"))
+
+
+ORIGIN_COUNT_HISTOGRAMS_SQL = """
+SELECT ORIGIN_COUNTRY_NAME, "count", count(*) AS rows FROM route_counts GROUP BY ALL
+"""
+
+
+def report_line_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every version of each report line with the period in which it was valid.
+
+    A delivery that repeats the one before it begins no version, so repeated rows need no
+    separate removal.  ``valid_to`` is null for the version that still holds.
+    """
+    line = Window.partitionBy("report_id", "line_no").orderBy("reported_at")
+    values = F.struct("year", DEST, ORIGIN, "count")
+    changed = ~values.eqNullSafe(F.lag(values).over(line))
+    begun = tables.route_counts(spark, input_dir).withColumn("begins", changed).where("begins")
+    return begun.select(
+        "report_id", "line_no", "year", DEST, ORIGIN, "count",
+        F.col("reported_at").alias("valid_from"), F.lead("reported_at").over(line).alias("valid_to"))
+
+
+REPORT_LINE_HISTORY_SQL = """
+WITH compared AS (
+  SELECT DISTINCT * FROM route_counts
+), marked AS (
+  SELECT *, lag(reported_at) OVER w IS NULL OR year IS DISTINCT FROM lag(year) OVER w
+    OR DEST_COUNTRY_NAME IS DISTINCT FROM lag(DEST_COUNTRY_NAME) OVER w
+    OR ORIGIN_COUNTRY_NAME IS DISTINCT FROM lag(ORIGIN_COUNTRY_NAME) OVER w
+    OR "count" IS DISTINCT FROM lag("count") OVER w AS begins
+  FROM compared WINDOW w AS (PARTITION BY report_id, line_no ORDER BY reported_at)
+)
+SELECT report_id, line_no, year, DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, "count", reported_at AS valid_from,
+  lead(reported_at) OVER (PARTITION BY report_id, line_no ORDER BY reported_at) AS valid_to
+FROM marked WHERE begins
+"""
+
+
+def hub_ranks(links: DataFrame, damping: float = 0.85, error: float = 5e-5, rounds: int = 5) -> DataFrame:
+    """Ranks the names of ``links`` (``origin``, ``dest``, ``weight``): ``country_name, hub_rank``.
+
+    In each round every name gets a fixed score and hands its own on along its links, by their
+    share of the weight that leaves it.  What names without a link out keep would be spread
+    evenly, like the fixed score, so scaling the scores to a sum of one accounts for it.
+    ``rounds`` are planned together between checkpoints.  They end when the distance still to
+    go, which the last change bounds, is below ``error`` of the smallest possible score.
+    """
+    leaving = links.groupBy("origin").agg(F.sum("weight").alias("total"))
+    shares = links.join(leaving, "origin").select("origin", "dest", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
+    names = shares.select(F.explode(F.array("origin", "dest")).alias("name")).distinct().checkpoint()
+    scores, slack = names.withColumn("score", F.lit(1.0)), damping**rounds / (1 - damping**rounds)
+    while True:
+        new = scores
+        for _ in range(rounds):
+            given = shares.join(new, F.col("origin") == F.col("name")).groupBy("dest").agg(F.sum(F.col("score") * F.col("share")).alias("given"))
+            new = names.join(given, F.col("name") == F.col("dest"), "left").select("name", (1 + damping * F.coalesce("given", F.lit(0.0))).alias("score"))
+        new = new.checkpoint()
+        change = new.join(scores.withColumnRenamed("score", "before"), "name").agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+        scores = new
+        if (change or 0.0) * slack <= error:
+            whole = scores.agg(F.sum("score").alias("whole"))
+            return scores.crossJoin(whole).select(F.col("name").alias("country_name"), (F.col("score") / F.col("whole")).alias("hub_rank"))
+
+
+def country_hub_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Countries by how much traffic reaches them from countries that themselves rank high."""
+    current = current_state.latest_per_key(tables.route_counts(spark, input_dir))
+    links = current.where(F.col(ORIGIN) != F.col(DEST)).groupBy(F.col(ORIGIN).alias("origin"), F.col(DEST).alias("dest")).agg(F.sum("count").alias("weight"))
+    return hub_ranks(links.where("weight > 0"))

@@ -5,9 +5,13 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from skyroute.operators import commits
 from skyroute.operators.partitioning import PARTITION_ID
 from skyroute.plans import ingest, landings, placement
+from skyroute.sources import csv_lines as csv_source
+from skyroute.sources import json_lines as json_source
 from tests import brute_force as bf
 from tests.conftest import data_root
 from tests.support import bag
@@ -128,6 +132,52 @@ def test_csv_ingest_and_quarantine(spark, sf_dir, csv_lines, tmp_path):
     assert bag(got_bad) == bag(bad)
 
 
+def test_lost_load_changes_nothing(spark, sf_dir, tmp_path, monkeypatch):
+    lines = spark.read.parquet(f"{sf_dir}/summary_json_lines.parquet")
+    first = lines.where("file_name LIKE '%2014-summary%'")
+    target = str(tmp_path / "ingested")
+    ingest.ingest_json_lines(spark, first, target)
+    before = ingest.read_ingested(spark, target).count()
+
+    def lost(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(commits, "commit", lost)
+        ingest.ingest_json_lines(spark, lines, target)
+    assert ingest.read_ingested(spark, target).count() == before
+    for _ in range(2):
+        ingest.ingest_json_lines(spark, lines, target)
+        assert ingest.read_ingested(spark, target).count() == json_source.valid_json_records(lines).count()
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_csv_summaries, ingest.ingest_text_part_files])
+def test_rerun_with_one_target_adds_nothing(spark, small_dir, tmp_path, job):
+    first = bag(job(spark, small_dir, str(tmp_path / "t")).collect())
+    assert first == bag(job(spark, small_dir, str(tmp_path / "t")).collect()) == bag(job(spark, small_dir).collect())
+
+
+def test_long_csv_lines(spark):
+    name = "a,b" * 100_000
+    rows = [(1, f'"{name}",B,3'), (2, "x," * 100_000 + "1"), (3, f'"{name},B,3'), (4, '"' + '""' * 50_000 + '",B,4')]
+    df = spark.createDataFrame([("f", n, line) for n, line in rows], "file_name string, line_no int, line string")
+    got = {r.line_no: r for r in csv_source.with_csv_record(df).select("line_no", "csv_class", "csv_count", F.length(F.get("csv_fields", F.lit(0))).alias("n")).collect()}
+    assert [got[k].csv_class for k in (1, 2, 3, 4)] == ["valid", "malformed", "malformed", "valid"]
+    assert got[1].n == len(name) and got[4].n == 50_000
+
+
+def test_text_after_a_json_object_is_malformed(spark):
+    bad = ['{"count":5}]', '{"count":5}] junk', '{"count":5} {"count":6}', '{"count":5},', '{"count":5}}', '[{"count":5}]', '{"count":5},"x":{}']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(['{"count":5}', *bad])], "file_name string, line_no int, line string")
+    assert [r.line_no for r in json_source.valid_json_records(df).collect()] == [0]
+
+
+def test_lines_are_parsed_once(spark, sf_dir):
+    plans = [f(spark.read.parquet(f"{sf_dir}/{t}.parquet"))._jdf.queryExecution().optimizedPlan().toString() for f, t in (
+        (ingest.classify_csv_lines, "summary_csv_lines"), (ingest.classify_json_lines, "summary_json_lines"))]
+    assert plans[0].count("regexp_extract_all") == 1 and plans[1].count("parse_json") + plans[1].count("parseJson") == 1
+
+
 def test_json_scan_and_ingest(spark, sf_dir, json_lines, tmp_path):
     scanned, valid = [], []
     for f, n, line in json_lines:
