@@ -8,9 +8,7 @@ put them use this expression instead.
 
 The expression splits the string into characters (code points), folds them modulo 2**32
 in a ``bigint`` - a supplementary character contributes its high and low surrogate as two
-steps - and maps the result to the signed range.  It stays inside the JVM, but the fold
-is a higher-order function evaluated per row, so placement jobs hash each distinct key
-once and join the result back (``skyroute.operators.partitioning``).
+steps - and maps the result to the signed range.  It stays inside the JVM.
 """
 
 from __future__ import annotations
@@ -39,7 +37,7 @@ def _fold(h: Column, c: Column) -> Column:
 def java_string_hash(col: Column | str) -> Column:
     """Signed 32-bit Java ``String.hashCode`` of a string column; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    chars = F.regexp_extract_all(c, F.lit("(?s)(.)"), 1)
+    chars = F.split(c, "")
     folded = F.aggregate(chars, F.lit(0).cast("bigint"), _fold)
     signed = F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded)
     return F.when(c.isNotNull(), signed.cast("int"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyroute.sources import text_parts
 from skyroute.tables import SUMMARY_SCHEMA
 
 
@@ -48,15 +49,14 @@ def read_json_lines_files(
     return spark.read.schema(schema).json(paths)
 
 
-def read_text_part_dir(
-    spark: SparkSession, path: str, schema: T.StructType = SUMMARY_SCHEMA, sep: str = ","
-) -> DataFrame:
-    """Header-less, unquoted part files of an export folder.
+def read_text_part_dir(spark: SparkSession, path: str) -> DataFrame:
+    """Header-less, unquoted part files of an export folder, by the rules of landed text lines.
 
-    Files starting with ``_`` or ``.`` (commit markers) are skipped by Spark's file
-    listing.  Quote characters are ordinary text.
+    Files starting with ``_`` or ``.`` (commit markers) are skipped by Spark's file listing.  A
+    line that does not give exactly three fields is null in every column: no split is guessed.
     """
-    return spark.read.schema(schema).option("sep", sep).option("quote", "").csv(path)
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return text_parts.with_text_record(lines).select(*text_parts.record_columns())
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -55,8 +55,7 @@ def test_text_part_dir_skips_markers(spark, tmp_path):
     (d / "part-00000-x-c000").write_text("Avalon,Brill,3\nCove, East,Avalon,5\n", encoding="utf-8")
     (d / "_committed_1").write_text('{"added":["part-00000-x-c000"]}\n', encoding="utf-8")
     rows = files.read_text_part_dir(spark, str(d)).collect()
-    assert len(rows) == 2
-    assert ("Avalon", "Brill", 3) in [tuple(r) for r in rows]
+    assert sorted(map(tuple, rows), key=str) == [("Avalon", "Brill", 3), (None, None, None)]
 
 
 def test_json_blank_lines_include_unicode_space(spark):

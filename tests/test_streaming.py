@@ -89,3 +89,19 @@ def test_daily_windows_follow_recorded_dates(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [(dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2), "A", 7, 2)]
+
+
+def test_rows_later_than_the_watermark_are_dropped(spark, tmp_path):
+    # Made-up deliveries: the third day's row closes the first day; a row of that day comes after.
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def land(name, line, day):
+        row = (1, line, 2020, "A", "B", 3, dt.datetime(2020, 1, day, 12))
+        spark.createDataFrame([row], tables.ROUTE_COUNTS_SCHEMA).coalesce(1).write.parquet(f"{landing}/{name}")
+        days = sagg.daily_windows(sagg.read_route_stream(spark, f"{landing}/*"), "reported_at", ["DEST_COUNTRY_NAME"], "count", "2 days")
+        sagg.run_closed_windows(days, out, f"{tmp_path}/checkpoint", "late_test")
+
+    for step in (("a", 1, 1), ("b", 2, 6), ("c", 3, 1), ("d", 4, 20)):
+        land(*step)
+    got = sorted(tuple(r)[0::4] for r in spark.read.parquet(out).collect())
+    assert got == [(dt.datetime(2020, 1, 1), 1), (dt.datetime(2020, 1, 6), 1)]
