@@ -83,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
         totals = aggregates.running_totals(
             aggregates.read_route_stream(spark, args.landing_dir), ["DEST_COUNTRY_NAME"], "count"
         )
-        aggregates.run_update_log(totals, f"{t}/totals_log", f"{t}/_checkpoint", "destination_totals")
+        aggregates.run_update_log(totals, ["DEST_COUNTRY_NAME"], f"{t}/totals_log", f"{t}/_checkpoint", "destination_totals")
         return 0
     return 2
 

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_32 = 4294967296
-_TWO_31 = 2147483648
+_LOW_32_BITS = 4294967295
+_SIGN_BIT = 2147483648
 # First high and low surrogate code units, and the first supplementary code point.
 _HIGH_SURROGATE = 55296
 _LOW_SURROGATE = 56320
@@ -26,21 +26,20 @@ _SUPPLEMENTARY = 65536
 
 def _fold(h: Column, c: Column) -> Column:
     cp = F.ascii(c).cast("bigint")
-    bmp = (h * 31 + cp) % F.lit(_TWO_32)
+    bmp = (h * 31 + cp).bitwiseAND(F.lit(_LOW_32_BITS))
     offset = cp - _SUPPLEMENTARY
     high = F.lit(_HIGH_SURROGATE) + F.floor(offset / 1024)
     low = F.lit(_LOW_SURROGATE) + offset % 1024
-    pair = (h * 961 + high * 31 + low) % F.lit(_TWO_32)
+    pair = (h * 961 + high * 31 + low).bitwiseAND(F.lit(_LOW_32_BITS))
     return F.when(cp < _SUPPLEMENTARY, bmp).otherwise(pair).cast("bigint")
 
 
 def java_string_hash(col: Column | str) -> Column:
     """Signed 32-bit Java ``String.hashCode`` of a string column; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    chars = F.split(c, "")
-    folded = F.aggregate(chars, F.lit(0).cast("bigint"), _fold)
-    signed = F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded)
-    return F.when(c.isNotNull(), signed.cast("int"))
+    folded = F.aggregate(F.split(c, ""), F.lit(0).cast("bigint"), _fold)
+    # flipping the sign bit gives the signed value and names the costly fold only once
+    return (folded.bitwiseXOR(F.lit(_SIGN_BIT)) - F.lit(_SIGN_BIT)).cast("int")
 
 
 def partition_id_of_hash(h: Column, num_partitions: int) -> Column:

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types
 
 from skyroute import tables
+from skyroute.operators import commits
 from skyroute.plans import ingest as batch_ingest
 from skyroute.sources import csv_lines
 from skyroute.streaming import aggregates as sagg
@@ -57,19 +60,33 @@ def test_running_totals_restart_equals_batch(spark, sf_dir, tmp_path):
 
     def run():
         totals = sagg.running_totals(sagg.read_route_stream(spark, f"{landing}/*", 2), ["DEST_COUNTRY_NAME"], "count")
-        sagg.run_update_log(totals, f"{out}/log", f"{out}/checkpoint", "totals_test")
+        sagg.run_update_log(totals, ["DEST_COUNTRY_NAME"], f"{out}/log", f"{out}/checkpoint", "totals_test")
 
     run()
     rc.where(F.col("reported_at") >= cut).repartition(3).write.parquet(f"{landing}/w2")
     run()
     schema = "DEST_COUNTRY_NAME string, SumCounting bigint, rows bigint"
-    from pyspark.sql.types import _parse_datatype_string
-
-    got = sagg.latest_per_key(spark, f"{out}/log", _parse_datatype_string(schema), ["DEST_COUNTRY_NAME"])
+    got = sagg.latest_per_key(spark, f"{out}/log", types._parse_datatype_string(schema), ["DEST_COUNTRY_NAME"])
     expected = rc.groupBy("DEST_COUNTRY_NAME").agg(F.sum("count"), F.count(F.lit(1)))
     assert bag(got.collect()) == bag(expected.collect())
 
 
+def test_update_log_merges_its_parts_and_ignores_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sagg, "LOG_PARTS", 2)
+    log = str(tmp_path / "log")
+    publish = sagg._publish(["k"], log, "here")
+    schema = types.StructType([types.StructField("k", types.StringType()), types.StructField("v", types.LongType())])
+    assert sagg.latest_per_key(spark, log, schema, ["k"]).collect() == []
+    for batch, rows in enumerate([[("a", 1), (None, 1)], [("a", 5)], [("b", 2)], [("a", 3)], [("c", None)]]):
+        publish(spark.createDataFrame(rows, schema), batch)
+        publish(spark.createDataFrame([("a", 99)], schema), batch)  # a replay of the batch
+        assert len(commits.latest(spark, log)[1]["parts"]) <= 2
+    got = sagg.latest_per_key(spark, log, schema, ["k"]).collect()
+    assert bag(got) == bag([(None, 1), ("a", 3), ("b", 2), ("c", None)])
+    with pytest.raises(ValueError, match="belongs to the stream"):
+        sagg._publish(["k"], log, "elsewhere")(spark.createDataFrame([("a", 1)], schema), 0)
+
+
 def test_daily_windows_follow_recorded_dates(spark, tmp_path):
     # Made-up deliveries: two on one day, one five days later that closes the first day.
     rows = [
