@@ -37,37 +37,38 @@ FOUND = StructType([
 
 
 class _Windows:
-    """The windows of some items, by hash and by their words."""
+    """The windows of some items as sorted hashes, each with the place of its words."""
 
     def __init__(self, items: list[tuple[str | None, str]], size: int):
-        self.owners: dict[bytes, set[str | None]] = defaultdict(set)
-        hashes: dict[int, set[int]] = defaultdict(set)
-        words = split_words(pa.array([text for _, text in items], pa.large_string()), WORD_BYTES)
-        word_hashes = words.hashes()
-        for k, (item, _) in enumerate(items):
-            lo, hi = int(words.first[k]), int(words.first[k + 1])
-            n = min(size, hi - lo)
-            if n:
-                hashes[n].update(_window_hashes(word_hashes[lo:hi], n).tolist())
-                for i in range(lo, hi - n + 1):
-                    self.owners[words.joined(i, n)].add(item)
-        self.hashes = {n: np.array(sorted(h), np.uint64) for n, h in hashes.items()}
-        self.may_hit = {}
-        for n, h in self.hashes.items():
-            self.may_hit[n] = np.zeros(1 << _FILTER_BITS, bool)
-            self.may_hit[n][h >> np.uint64(64 - _FILTER_BITS)] = True
+        self.items = [item for item, _ in items]
+        self.words = split_words(pa.array([text for _, text in items], pa.large_string()), WORD_BYTES)
+        word_hashes, item = self.words.hashes(), self.words.text
+        sizes = np.minimum(np.diff(self.words.first), size)
+        self.known = {}
+        for n in np.unique(sizes[sizes > 0]).tolist():
+            h = _window_hashes(word_hashes, n)
+            at = np.flatnonzero((item[:len(h)] == item[n - 1:]) & (sizes[item[:len(h)]] == n))
+            at = at[np.lexsort((item[at], h[at]))]
+            first = np.ones(len(at), bool)  # of windows that an item repeats
+            first[1:] = (h[at[1:]] != h[at[:-1]]) | (item[at[1:]] != item[at[:-1]])
+            at = at[first]
+            may_hit = np.zeros(1 << _FILTER_BITS, bool)
+            may_hit[h[at] >> np.uint64(64 - _FILTER_BITS)] = True
+            self.known[n] = h[at], at, may_hit
 
     def hits(self, words: Words) -> list[tuple[int, int, set[str | None]]]:
         """(first word, number of words, items) of every window that an item has too."""
         found = []
         word_hashes = words.hashes()
-        for n, known in self.hashes.items():
+        for n, (known, places, may_hit) in self.known.items():
             h = _window_hashes(word_hashes, n)
-            at = np.flatnonzero(self.may_hit[n][h >> np.uint64(64 - _FILTER_BITS)])
+            at = np.flatnonzero(may_hit[h >> np.uint64(64 - _FILTER_BITS)])
             at = at[words.text[at] == words.text[at + n - 1]]
-            near = np.minimum(np.searchsorted(known, h[at]), len(known) - 1)
-            for i in at[known[near] == h[at]].tolist():
-                if owners := self.owners.get(words.joined(i, n)):
+            lo, hi = (np.searchsorted(known, h[at], side) for side in ("left", "right"))
+            same = hi > lo
+            for i, a, b in zip(at[same].tolist(), lo[same].tolist(), hi[same].tolist(), strict=True):
+                read = words.joined(i, n)
+                if owners := {self.items[self.words.text[p]] for p in places[a:b] if self.words.joined(p, n) == read}:
                     found.append((i, n, owners))
         return found
 
