@@ -49,14 +49,6 @@ def group_mean(
     raise ValueError(f"unknown null policy {nulls!r}")
 
 
-def global_mean_null_as_zero(df: DataFrame, value: str, alias: str) -> DataFrame:
-    """Global mean counting nulls as zero; an empty input gives NaN, as total/count would."""
-    x = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    n = F.count(F.lit(1)).cast("double")
-    s = F.coalesce(F.sum(x), F.lit(0.0))
-    return df.agg(F.when(n == 0, F.lit(float("nan"))).otherwise(s / n).alias(alias))
-
-
 def sum_and_mean(
     df: DataFrame, keys: Sequence[str], value: str, total_alias: str, mean_alias: str
 ) -> DataFrame:

@@ -150,14 +150,6 @@ def valid_csv_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def malformed_csv_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are neither blank, header nor valid: ``file_name, line_no, line``."""
-    parsed = with_csv_record(lines)
-    return parsed.where(F.col("csv_class") == CLASS_MALFORMED).select(
-        "file_name", "line_no", "line"
-    )
-
-
 def csv_records_after_header(lines: DataFrame) -> DataFrame:
     """Records of every file with its first non-blank line consumed as the header.
 

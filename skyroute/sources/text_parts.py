@@ -71,9 +71,3 @@ def valid_text_records(lines: DataFrame) -> DataFrame:
         year_from_dir_name(F.col("dir_name")).alias("year"),
         *record_columns(),
     )
-
-
-def malformed_text_lines(lines: DataFrame) -> DataFrame:
-    """Data lines that are not valid: ``dir_name, file_name, line_no, line``."""
-    parsed = with_text_record(data_files_only(lines))
-    return parsed.where(~F.col("text_valid")).select("dir_name", "file_name", "line_no", "line")

@@ -1,6 +1,5 @@
 """Mergeable mean states, null policies and other aggregates on rows the tests build."""
 
-import math
 import random
 
 import pytest
@@ -55,8 +54,6 @@ def test_null_policies(spark):
     zero = {r.k: r.m for r in aggregates.group_mean(df, ["k"], "v", "m", nulls="zero").collect()}
     assert skip == {"x": 3.0, "y": None}
     assert zero == {"x": 2.0, "y": 0.0}
-    empty = df.where("false")
-    assert math.isnan(aggregates.global_mean_null_as_zero(empty, "v", "m").first().m)
 
 
 def test_sum_overflow_raises(spark):

@@ -38,7 +38,7 @@ def test_strict_parse_nulls_whole_record(spark, csv_file):
 def test_malformed_lines(spark, line):
     df = spark.createDataFrame([("f", 1, line)], "file_name string, line_no int, line string")
     assert csv_lines.valid_csv_records(df).count() == 0
-    assert csv_lines.malformed_csv_lines(df).count() == 1
+    assert csv_lines.with_csv_record(df).first().csv_class == csv_lines.CLASS_MALFORMED
 
 
 def test_json_lines_bind_by_name(spark, tmp_path):
