@@ -91,5 +91,7 @@ def mix_sources(
         .where(F.col(steps) > 0)
         .select(*map(quoted, columns), F.explode(F.sequence(F.lit(1), F.col(steps))).alias(copy))
     )
-    place = F.xxhash64(F.lit(seed + 1), F.col(quoted(key)), F.col(copy))
+    # the other columns keep rows that repeat a key, such as a null one, from meeting in one task
+    hashable = [c for c, kind in docs.dtypes if c != key and "map<" not in kind and "variant" not in kind]
+    place = F.xxhash64(F.lit(seed + 1), F.col(copy), *map(F.col, map(quoted, [key, *hashable])))
     return copies.repartition(place).sortWithinPartitions(place)

@@ -33,6 +33,14 @@ PAIRED = 32
 _BITS = 64 // SEGMENTS
 
 
+def _bit_counts(hashes: np.ndarray, step: int = 1 << 16) -> np.ndarray:
+    """How many of the hashes have each bit, lowest first, by ``step`` hashes at a time."""
+    counts = np.zeros(64, np.int64)
+    for lo in range(0, len(hashes), step):
+        counts += np.unpackbits(hashes[lo:lo + step].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, np.int64)
+    return counts
+
+
 def _fingerprints(texts: pa.LargeStringArray, shingle: int) -> list[pa.Array]:
     words = split_words(texts, WORD_BYTES)
     inside = np.zeros(len(words.lowered) + 1, bool)
@@ -58,8 +66,7 @@ def _fingerprints(texts: pa.LargeStringArray, shingle: int) -> list[pa.Array]:
     weights = np.uint64(1) << np.arange(64, dtype=np.uint64)
     out = np.zeros(len(texts), np.uint64)
     for k in np.flatnonzero(shingles):
-        bits = np.unpackbits(hashes[first[k]:first[k + 1]].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        out[k] = weights[2 * bits.sum(0, np.int64) > shingles[k]].sum(dtype=np.uint64)
+        out[k] = weights[2 * _bit_counts(hashes[first[k]:first[k + 1]]) > shingles[k]].sum(dtype=np.uint64)
     return [pa.array(out.view(np.int64))]
 
 

@@ -46,7 +46,16 @@ def test_odd_rows(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def in_random_order(values):
+    rising = sum(a < b for a, b in zip(values, values[1:], strict=False))
+    return 0.4 < rising / len(values) < 0.6
+
+
 def test_order_is_random(spark):
-    ids = [r.doc_id for r in mix_sources(corpus(spark, {"a": 2000})).collect()]
-    rising = sum(a < b for a, b in zip(ids, ids[1:], strict=False))
-    assert 0.4 < rising / len(ids) < 0.6
+    assert in_random_order([r.doc_id for r in mix_sources(corpus(spark, {"a": 2000})).collect()])
+
+
+def test_rows_without_a_key_are_shuffled_too(spark):
+    docs = corpus(spark, {"a": 2000}).withColumns({"doc_id": F.lit(None).cast("long"), "facts": F.create_map("text", "text")})
+    rows = mix_sources(docs, total=8.0).where("copy = 1").collect()
+    assert len(rows) == 2000 and in_random_order([int(r.text.split()[1]) for r in rows])

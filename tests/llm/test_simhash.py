@@ -32,7 +32,7 @@ def groups(pairs, nodes):
 def test_documents_equal_search_by_hand(spark):
     rng = random.Random(3)
     base = [" ".join(rng.choice(["the", "Über", "fox", "ran", "é", "to", "town"]) + str(rng.randrange(9)) for _ in range(n)) for n in (1, 2, 3, 40, 300)]
-    texts = [*base, *base, None, "", " \t\n", *[b.replace("fox", "cat", 1) for b in base for _ in range(2)], "A B c", "x " * 60_000]
+    texts = [*base, *base, None, "", " \t\n", *[b.replace("fox", "cat", 1) for b in base for _ in range(2)], "A B c", "x " * 70_000]
     docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id long, text string").withColumn("simhash", F.lit(1))
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = {i * 3: by_hand(t) for i, t in enumerate(texts)}
