@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from skyroute.llm.span_crf import SpanCrf, luhn
+from skyroute.llm.span_crf import MAX_CHARS, SpanCrf, luhn, reach
 from skyroute.llm.texts import buffer, hashed_sample, map_texts, quoted
 
 KINDS = ("email", "ip", "card", "phone")
@@ -42,8 +42,7 @@ _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNS = np.isin(np.arange(256), list(b"0123456789@"))
-_CHUNK = re.compile(r"\S+")
-_SIGN = re.compile(r"[0-9@]")
+_SIGN = re.compile(r"[0-9]+|@")
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -92,21 +91,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def _stretches(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Runs of words with digits or at-signs, each a single white space apart, outside ``taken``."""
-    found, gone = [], iter([*sorted(taken), (len(text) + 1, 0, "")])
-    a, b, _ = next(gone)
-    for m in _CHUNK.finditer(text):
-        start = m.start()
-        while start < m.end():
-            while b <= start and a <= len(text):
-                a, b, _ = next(gone)
-            end = min(m.end(), max(a, start))
-            if end > start and _SIGN.search(text, start, end):
-                if found and found[-1][1] == start - 1 and text[start - 1].isspace():
-                    found[-1] = (found[-1][0], end)
-                else:
-                    found.append((start, end))
-            start = end if end > start else b
+    """The text around digits and at-signs, outside ``taken``, as far as an entity can extend."""
+    found, low = [], 0
+    for a, b, _ in [*sorted(taken), (len(text), len(text), "")]:
+        first = len(found)
+        for m in _SIGN.finditer(text, low, max(low, a)):
+            start, end = reach(text, *m.span(), low, a)
+            if len(found) > first and start <= found[-1][1]:
+                found[-1] = (found[-1][0], end)
+            else:
+                found.append((start, end))
+        low = max(low, b)
     return found
 
 
@@ -128,7 +123,15 @@ def _spoiled(rng: random.Random, span: str, kind: str) -> str:
         return span[:-1] + str((int(span[-1]) + rng.randrange(1, 9)) % 10)
     if kind == "ip":
         return "999" + span[span.index("."):] if "." in span else "999,1"
-    return span[:len(span) // 3] + "7" if kind == "phone" else span.replace("@", " ")
+    return span[:len(span) // 3] + "7" if kind == "phone" else span[:span.index(".", span.index("@"))]
+
+
+def _example(before: str, datum: str, after: str, kind: str | None) -> tuple[str, list[tuple[int, int, str]]]:
+    """The stretch of text that holds ``datum``, and where in it the datum stands if it is of a kind."""
+    text, at = before + datum + after, len(before)
+    around = [(a, b) for a, b in _stretches(text, []) if a < at + len(datum) and b > at]
+    lo, hi = around[0][0], around[-1][1]
+    return text[lo:hi], [(at - lo, at - lo + len(datum), kind)] if kind else []
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> SpanCrf:
@@ -140,11 +143,13 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> SpanCrf:
     for doc in rows:
         spans = pattern_spans(doc)
         examples += [(doc[a:b][:400], []) for a, b in _stretches(doc, spans)[:3]]
-        for a, b, kind in spans[:3]:
+        for k, (a, b, kind) in enumerate(spans[:3]):
+            before = doc[max([a - MAX_CHARS, 0, *(end for _, end, _ in spans[:k])]):a]
+            after = doc[b:min([b + MAX_CHARS, *(start for start, _, _ in spans[k + 1:k + 2])])]
             for datum in (_respelled(rng, doc[a:b], kind), doc[a:b]):
                 lead = rng.choice(["", "", str(rng.randrange(3000)) + " "])
-                examples.append((lead + datum, [(len(lead), len(lead) + len(datum), kind)]))
-            examples.append((_spoiled(rng, _respelled(rng, doc[a:b], kind), kind), []))
+                examples.append(_example(before + lead, datum, after, kind))
+            examples.append(_example(before, _spoiled(rng, _respelled(rng, doc[a:b], kind), kind), after, None))
     rng.shuffle(examples)
     model = SpanCrf(KINDS)
     if any(gold for _, gold in examples):

@@ -13,10 +13,16 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 
+import numpy as np
+
 MAX_TOKENS = 20
+MAX_CHARS = 200
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|[^\w\s]|_|\w")
+_OTHERS = re.compile(f"(?:{_TOKEN.pattern}){{0,{MAX_TOKENS - 1}}}")
 _DIGITS = re.compile(r"[0-9]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
+_MORE = re.compile(r"[.%+-]?\w")
+_ADDRESS = re.compile(r"[\w.%+-]+\s*@\s*[\w-]+(?:\.[\w-]+)+")
 
 
 def luhn(digits: str) -> bool:
@@ -25,6 +31,13 @@ def luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def reach(text: str, start: int, end: int, low: int, high: int) -> tuple[int, int]:
+    """How far entities between ``low`` and ``high`` extend that hold the token from ``start`` to ``end``."""
+    before = _OTHERS.match(text[max(low, end - MAX_CHARS):start][::-1])
+    after = _OTHERS.match(text, end, max(end, min(high, start + MAX_CHARS)))
+    return start - before.end(), after.end()
+
+
 @lru_cache(maxsize=50_000)
 def span_features(span: str) -> tuple[str, ...]:
     """What a candidate looks like as a whole; none for one that cannot be an entity."""
@@ -39,6 +52,8 @@ def span_features(span: str) -> tuple[str, ...]:
     ]
     if 14 <= len(digits) <= 19:
         features.append(f"check digit {luhn(digits)}")
+    if "@" in span:
+        features.append(f"address {bool(_ADDRESS.fullmatch(span))}")
     if len(numbers) == 4:
         features.append(f"octets {max(map(int, (n[:9] for n in numbers))) < 256}")
     return tuple(features)
@@ -62,13 +77,18 @@ class SpanCrf:
     @staticmethod
     def candidates(text: str) -> tuple[list[int], dict[int, list[tuple[int, tuple[str, ...]]]]]:
         """Token ends, and for each the (start token, features) of entities that end there."""
-        cuts = [0, *(m.end() for m in _TOKEN.finditer(text))]
+        cuts, signs = [0], [0]  # an at-sign counts as four digits: either makes an entity possible
+        for m in _TOKEN.finditer(text):
+            cuts.append(m.end())
+            signs.append(signs[-1] + (4 if m[0] == "@" else len(m[0]) if "0" <= m[0][0] <= "9" else 0))
+        inside = [at > 0 and (text[at - 1].isalnum() or text[at - 1] in "._%+-") for at in cuts]
         found = defaultdict(list)
         for j in range(1, len(cuts)):
             if text[cuts[j] - 1].isalnum():
+                goes_on = bool(_MORE.match(text, cuts[j]))
                 for i in range(max(0, j - MAX_TOKENS), j):
-                    if features := span_features(text[cuts[i]:cuts[j]]) if cuts[j] - cuts[i] <= 200 else ():
-                        found[j].append((i, features))
+                    if signs[j] - signs[i] >= 4 and cuts[j] - cuts[i] <= MAX_CHARS and (features := span_features(text[cuts[i]:cuts[j]])):
+                        found[j].append((i, (*features, f"cut off {inside[i]} {goes_on}")))
         return cuts, found
 
     def best(self, text: str) -> list[tuple[int, int, str]]:
@@ -94,17 +114,26 @@ class SpanCrf:
 
     def fit(self, examples: list[tuple[str, list[tuple[int, int, str]]]], rounds: int = 12, rate: float = 0.3, decay: float = 1e-3) -> None:
         """Raises the likelihood of the examples' entities, by stochastic gradient steps."""
-        prepared = [(*self.candidates(text), set(gold)) for text, gold in examples]
+        ids: dict[str, int] = {"bias": 0}
+        prepared = []
+        for text, gold in examples:
+            cuts, found = self.candidates(text)
+            entities = [(i, j, f) for j, starts in found.items() for i, f in starts]
+            if entities:
+                rows = [[0, *(ids.setdefault(name, len(ids)) for name in f)] for _, _, f in entities]
+                sizes = np.array([len(row) for row in rows])
+                true = np.array([[(cuts[i], cuts[j], kind) in gold for i, j, _ in entities] for kind in self.kinds], float)
+                prepared.append((len(cuts), [(i, j) for i, j, _ in entities], np.concatenate(rows), sizes, true))
+        weights = np.array([[self.weights.get((kind, name), 0.0) for name in ids] for kind in self.kinds])
         for turn in range(rounds):
             step = rate / (1 + turn / 3)
-            for cuts, found, gold in prepared:
-                entities = [(i, j, kind, f) for j, starts in found.items() for i, f in starts for kind in self.kinds]
-                scores = [self._score(kind, f) for _, _, kind, f in entities]
+            for n, entities, names, sizes, true in prepared:
+                used = weights[:, names]
+                scores = np.add.reduceat(used, np.cumsum(sizes) - sizes, axis=1)
                 ending, starting = defaultdict(list), defaultdict(list)
-                for (i, j, _, _), s in zip(entities, scores, strict=True):
+                for (i, j), s in zip(entities, np.logaddexp.reduce(scores, axis=0).tolist(), strict=True):
                     ending[j].append((i, s))
                     starting[i].append((j, s))
-                n = len(cuts)
                 ahead, behind = [0.0] * n, [0.0] * n
                 for j in range(1, n):
                     ahead[j] = ahead[j - 1]
@@ -114,9 +143,10 @@ class SpanCrf:
                     behind[i] = behind[i + 1]
                     for j, s in starting.get(i, ()):
                         behind[i] = _sum(behind[i], behind[j] + s)
-                for (i, j, kind, features), s in zip(entities, scores, strict=True):
-                    wrong = ((cuts[i], cuts[j], kind) in gold) - math.exp(min(0.0, ahead[i] + s + behind[j] - ahead[-1]))
-                    if abs(wrong) > 1e-3:
-                        for f in ("bias", *features):
-                            key = (kind, f)
-                            self.weights[key] += step * (wrong - decay * self.weights[key])
+                rest = np.array([ahead[i] + behind[j] for i, j in entities]) - ahead[-1]
+                wrong = np.repeat(true - np.exp(np.minimum(0.0, scores + rest)), sizes, axis=1)
+                change = np.where(np.abs(wrong) > 1e-3, step * (wrong - decay * used), 0.0)
+                for row, by in zip(weights, change, strict=True):
+                    np.add.at(row, names, by)
+        for kind, row in zip(self.kinds, weights.tolist(), strict=True):
+            self.weights.update({(kind, name): row[k] for name, k in ids.items() if row[k]})

@@ -33,6 +33,13 @@ TEXTS = [
     "", None, "\U0001f600 mail me: q@w.er \U0001f600 +1.234.567.8901", "9" * 40_000, "a" * 40_000 + "@", "+1" + " " * 20_000, "1." * 20_000, "@" * 20_000,
 ]
 
+SPELLINGS = {
+    "email": ["ann @ mail.com", "ann@ mail.com", "ann @mail.com"],
+    "card": ["4111.1111.1111.1111", "4111/1111/1111/1111", "4111  1111  1111  1111", "4111 - 1111 - 1111 - 1111"],
+    "ip": ["10[.]0[.]0[.]1", "10 . 0 . 0 . 1", "10,0,0,1", "10-0-0-1"],
+    "phone": ["1 (523) 555-1055", "001 (523) 555-1055", "1-(523)-555-1055", "+1/(523)/555-1055"],
+}
+
 
 def test_patterns_equal_plain_expressions():
     for text in TEXTS:
@@ -54,7 +61,11 @@ def test_field_adds_other_spellings_and_leaves_numbers_alone(spark):
     model = pii.train(docs)
     assert [s[2] for s in pii.find_spans("card 4111.1111.1111.1111 thanks", model)] == ["card"]
     assert [s[2] for s in pii.find_spans("call 1 (523) 555-1055 soon", model)] == ["phone"]
-    for clean in ("card 4111.1111.1111.1112", "in 1999 and 2004 there were 12,500 of 3.75", "section 4.2 part 17", "f33e61083db5dbdf4bd2369d2f80176e57f7fda2"):
+    for kind, spellings in SPELLINGS.items():
+        for spelling in spellings:
+            found = pii.find_spans(f"so use {spelling} for now, please", model)
+            assert found == [(7, 7 + len(spelling), kind, True)], spelling
+    for clean in ("lunch @ noon. Then we go", "card 4111 - 1111 - 1111 - 1112", "card 4111.1111.1111.1112", "in 1999 and 2004 there were 12,500 of 3.75", "section 4.2 part 17", "f33e61083db5dbdf4bd2369d2f80176e57f7fda2"):
         assert pii.find_spans(clean, model) == [], clean
     out = pii.find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").withColumn("PERSONAL", F.lit(0)), model)
     assert out.columns == ["doc_id", "text", "personal"]
