@@ -16,9 +16,14 @@ from skyroute.workspace import materialize, run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Leaves out documents in no language: those without text or without a letter."""
+    """Leaves out documents in no language: those without text or without a letter.
+
+    Without any labelled document there is no model to ask, and all texts with a letter stay.
+    """
     named = unused_name(docs, "language")
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_letter())
     return language_id.identify(docs, model, into=named).where(F.col(named)["lang"] != language_id.UNKNOWN).drop(named)
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -84,6 +84,11 @@ def _pooled(texts: pa.LargeStringArray, model: LanguageModel) -> np.ndarray:
     return (sums[last] - sums[last - counts]) / np.maximum(np.diff(buffer(texts)[1]), 1)[:, None]
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text holds a letter of any script; false for a null text."""
+    return F.coalesce(F.col(quoted(text)).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language", carry: list[str] | None = None) -> DataFrame:
     """``docs`` with a struct of the likeliest ``lang`` and its ``score`` from 0 to 1.
 
@@ -99,6 +104,5 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: st
 
     kept = [c for c in (docs.columns if carry is None else carry) if c.lower() != into.lower()]
     named = map_texts(docs, text, into, _RESULT, kernel, list(dict.fromkeys([*kept, text])))
-    lettered = F.coalesce(F.col(quoted(text)).rlike(r"\p{L}"), F.lit(False))
-    result = F.when(lettered, F.col(quoted(into))).otherwise(F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
+    result = F.when(has_letter(text), F.col(quoted(into))).otherwise(F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
     return named.withColumn(into, result).select(*[F.col(quoted(c)) for c in [*kept, into]])
