@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skyroute.llm.components import connected_components
-from skyroute.llm.texts import ASCII_SPACE, byte_class, map_texts, quoted, split_words
+from skyroute.llm.texts import ASCII_SPACE, byte_class, map_texts, quoted, split_words, unused_name
 
 WORD_BYTES = byte_class(ASCII_SPACE)
 SHINGLE = 3
@@ -135,6 +135,13 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return pairs.union(hubs.select("least", F.explode("all"))).where("a <> b").distinct()
 
 
+def _grouped(printed: DataFrame, by: str, max_bits: int) -> DataFrame:
+    """Each of the distinct ``bits`` with its ``least`` value of ``by`` and the ``root`` of its component."""
+    prints = printed.groupBy("bits").agg(F.min(by).alias("least"))
+    roots = connected_components(linked_fingerprints(prints.select("bits"), max_bits))
+    return prints.join(roots, prints["bits"] == roots["node"], "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS,
 ) -> DataFrame:
@@ -146,22 +153,27 @@ def near_duplicates(
     rows.  The result has these three columns only, so other input columns cannot clash.
     """
     printed = fingerprint(docs, text, shingle, "simhash", [key]).select(F.col(quoted(key)).alias("doc_id"), F.col("simhash.bits").alias("bits")).checkpoint()
-    prints = printed.groupBy("bits").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(linked_fingerprints(prints.select("bits"), max_bits))
-    grouped = prints.join(roots, prints["bits"] == roots["node"], "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
+    grouped = _grouped(printed, "doc_id", max_bits)
     named = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     labels = grouped.join(named, "root").select("bits", "component_id")
     return printed.join(labels, "bits").select(
         F.col("doc_id").alias(key), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, key: str = "doc_id", **options: object) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one of the smallest key.
+def without_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one of the smallest key.
 
-    Of rows that repeat the kept key, one stays.  Rows without a key take no part and stay.
+    Texts alone decide what is a duplicate: different texts stay, also under one key or none.
+    Rows without a key come last in their group, and of rows with the same key, the hash of
+    the text decides.
     """
-    keyed = docs.where(F.col(quoted(key)).isNotNull())
-    groups = near_duplicates(keyed, key, **options)
-    kept = groups.where(F.col(quoted(key)) == F.col("component_id")).select(F.col(quoted(key)))
-    first = keyed.join(kept, key, "left_semi").dropDuplicates([key])
-    return first.unionByName(docs.where(F.col(quoted(key)).isNull()))
+    digest = unused_name(docs, "digest")
+    content = F.md5(F.coalesce(F.col(quoted(text)), F.lit("")).cast("binary"))
+    marked = docs.withColumn(digest, F.concat(content, F.hex(F.xxhash64(F.col(quoted(key))))))
+    row = F.struct(F.col(quoted(key)).isNull().alias("unnamed"), F.col(quoted(key)).alias("key"), F.col(digest).alias("digest"))
+    printed = fingerprint(marked, text, shingle, unused_name(marked, "simhash"), [key, digest])
+    printed = printed.select(row.alias("row"), F.col(printed.columns[-1])["bits"].alias("bits")).checkpoint()
+    first = _grouped(printed, "row", max_bits).groupBy("root").agg(F.min("least").alias("row"))
+    return marked.join(first.select(F.col("row.digest").alias(digest)), digest, "left_semi").dropDuplicates([digest]).select(*[F.col(quoted(c)) for c in docs.columns])

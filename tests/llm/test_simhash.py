@@ -42,6 +42,17 @@ def test_documents_equal_search_by_hand(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(roots.values()))
 
 
+def test_texts_decide_what_is_a_duplicate(spark):
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(50)) for _ in range(12)]
+    rows = [(5, t) for t in texts[:6]] + [(None, t) for t in texts[4:10]] * 2 + [(3, texts[0]), (9, texts[8]), (5, texts[1]), (7, texts[10]), (7, texts[11])]
+    docs = spark.createDataFrame([(t, k, 0) for k, t in rows], "text string, doc_id long, digest int")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    ids = [3, 5, 5, 5, 5, 5, None, None, 9, None, 7, 7]
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted(zip(texts, ids, strict=True))
+
+
 def signed(x):
     return x - (1 << 64) if x >> 63 else x
 
