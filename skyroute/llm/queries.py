@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.llm import decontaminate, language_id, lm_score, mixing, pii, repeats, simhash, topk, url_filter
+from skyroute.llm import clustering, decontaminate, language_id, lm_score, mixing, pii, repeats, simhash, topk, url_filter
 
 
 def mixed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -114,3 +114,15 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """What is left of each document without any passage of 200 bytes that occurs twice in the corpus."""
     cut = repeats.remove_repeats(spark.read.parquet(f"{input_dir}/documents.parquet"), keep_first=False)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cluster of each embedding of 64 components, taken in steps of 1/1024, with its inertia."""
+    vectors = spark.read.parquet(f"{input_dir}/embeddings.parquet").select("vec_id", topk.quantized(F.col("embedding")).alias("weights"))
+    clustered, centroids = clustering.cluster_vectors(vectors)
+    about = clustered.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = about.agg(F.sum("cluster_inertia").alias("inertia"))
+    texts = spark.createDataFrame([(c, ",".join(map(str, x))) for c, x in enumerate(centroids)], "cluster int, components string")
+    about = about.join(F.broadcast(texts), "cluster").crossJoin(F.broadcast(total))
+    return clustered.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256"))
