@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.llm import clustering, decontaminate, language_id, lm_score, mixing, pii, repeats, simhash, topk, url_filter
+from skyroute.llm import clustering, decontaminate, language_id, lm_score, mixing, pii, quality_rules, repeats, simhash, topk, url_filter
 
 
 def mixed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -126,3 +126,14 @@ def clustered_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     about = about.join(F.broadcast(texts), "cluster").crossJoin(F.broadcast(total))
     return clustered.join(F.broadcast(about), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def quality_of_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How likely each document is of good quality, from rules that never saw a fifth of the labels."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    known = quality_rules.text_statistics(docs, carry=["doc_id"]).checkpoint()
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{input_dir}/labels.parquet").select("doc_id", "quality")
+    model = quality_rules.train(known.where(~held_out).join(labels, "doc_id"))
+    score = model.score(F.col("statistics"))
+    return known.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
