@@ -27,7 +27,9 @@ from skyroute.llm.texts import buffer, quoted, text_slices
 #: Words placed in one shard, about; a shard with four times as many is split.
 SHARD_WORDS = 60_000
 #: Text bytes whose words are counted at once.
-_AT_ONCE = 8 << 20
+_AT_ONCE = 2 << 20
+#: Words searched for at once.
+_ASKS = 2048
 #: Up to this many suffixes, the letters before an interval are read off one by one.
 _NARROW = 48
 _LEAD = 0xC3  #: first UTF-8 byte of U+00C0 to U+00FF
@@ -97,14 +99,14 @@ class SuffixIntervals:
         return np.r_[np.repeat(wide, len(self.symbols)), read >> 8], np.r_[np.tile(self.symbols, len(wide)), read & 255]
 
 
-def _search(text: np.ndarray, begin: np.ndarray, end: np.ndarray, asks: np.ndarray, first: np.ndarray, last: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+def _search(index: SuffixIntervals, text: np.ndarray, begin: np.ndarray, end: np.ndarray, asks: np.ndarray, first: np.ndarray, last: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of an ask and a word of ``text`` that differs from the ask's word by one edit.
 
     Word ``k`` stands at ``text[begin[k]:end[k]]`` between zeros.  ``asks`` are words; the edit
     must stand at one of the positions ``first`` to ``last`` of ``text``.  ``step`` is the
-    direction of reading: -1 from the end of a word, 1 from its beginning.
+    direction of reading: -1 from the end of a word, 1 from its beginning; ``index`` is that of
+    the text, or of the reversed text for reading from the beginning.
     """
-    index = SuffixIntervals(text[::-step], 2 * int((end - begin).max()) + 4)
     ask = np.arange(len(asks))
     at = (begin if step > 0 else end - 1)[asks]
     lo, hi = index.extended(np.zeros(len(asks), np.uint8), np.zeros(len(asks), np.int64), np.full(len(asks), index.size))
@@ -157,7 +159,14 @@ def _near_words(placed: pa.Table) -> pa.Table:
         asks = pc.index_in(rows["word"], names).to_numpy().astype(np.int64)
         left, right = rows["left"].to_numpy(), rows["right"].to_numpy()
         last = begin[asks] + size[asks] - right - (right > 0)
-        ask, near = _search(text, begin, begin + size, asks, begin[asks] + left, last, step)
+        first = begin[asks] + left
+        index = SuffixIntervals(text[::-step], 2 * int(size.max()) + 4)
+        found = []
+        for lo in range(0, len(asks), _ASKS):
+            part = slice(lo, lo + _ASKS)
+            ask, near = _search(index, text, begin, begin + size, asks[part], first[part], last[part], step)
+            found.append((ask + lo, near))
+        ask, near = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.lexsort((near, -n[near], ask))  # words are sorted, so ties go to the smaller
         best = np.full(len(asks), -1)
         best[ask[order][::-1]] = near[order][::-1]
