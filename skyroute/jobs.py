@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyroute.plans import exports, ingest, landings, placement, reports, row_ops
+from skyroute.plans import country_names, exports, ingest, landings, placement, reports, row_ops, summaries
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,6 +37,12 @@ JOBS: dict[str, Job] = {
     "origin_count_histograms": reports.origin_count_histograms,
     "report_line_history": reports.report_line_history,
     "country_hub_ranks": reports.country_hub_ranks,
+    "region_country_year_subtotals": summaries.region_country_year_subtotals,
+    "year_totals_by_month_end": summaries.year_totals_by_month_end,
+    "routes_by_year_span": summaries.routes_by_year_span,
+    "oversized_route_counts": summaries.oversized_route_counts,
+    "suggest_country_names": country_names.suggest_country_names,
+    "recover_text_export_lines": country_names.recover_text_export_lines,
     "reconcile_csv_json_summaries": landings.reconcile_csv_json_summaries,
     "yearly_delivery_merges": exports.yearly_delivery_merges,
     # row-level jobs
