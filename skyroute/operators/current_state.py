@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,6 +122,15 @@ def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
+@dataclass(frozen=True)
+class Merge:
+    """What one merge did: its commit number, new keys, and keys whose row gave way to a later one."""
+
+    number: int
+    inserted: int
+    replaced: int
+
+
 def merge_latest(
     spark: SparkSession,
     target: str,
@@ -129,8 +139,8 @@ def merge_latest(
     version: str = VERSION_COLUMN,
     bucket_by: Sequence[str] = ("report_id",),
     buckets: int = DEFAULT_BUCKETS,
-) -> int:
-    """Merge ``deliveries`` into the current-state table at ``target``; return the commit number.
+) -> Merge:
+    """Merge ``deliveries`` into the current-state table at ``target``.
 
     New keys are inserted and a key's row is replaced only by a row with a greater
     ``version``, so an earlier delivery never overwrites a later one whatever the merge
@@ -139,9 +149,10 @@ def merge_latest(
     Rows are spread over ``buckets`` hash buckets of the ``bucket_by`` columns (a subset
     of ``keys``, so a key lives in one bucket).  A merge reads and rewrites only the
     buckets its deliveries touch, in a folder of its own, and the commit record then points
-    to it; nothing is deleted.  A merge that is lost half-way leaves the previous state
-    current.  If another merge commits meanwhile, this one starts again from the new state.
-    A table made with another number of buckets is refused.
+    to it; nothing is deleted.  What it inserts and replaces is counted as it is written.  A
+    merge that is lost half-way leaves the previous state current.  If another merge commits
+    meanwhile, this one starts again from the new state.  A table made with another number of
+    buckets is refused.
     """
     if not set(bucket_by) <= set(keys):
         raise ValueError("bucket_by must be a subset of keys")
@@ -151,14 +162,16 @@ def merge_latest(
     current = state.get("current", {})
     touched = {str(r[0]) for r in deliveries.select(key_bucket(bucket_by, buckets)).distinct().collect()}  # at most `buckets`
     old = _read_buckets(spark, target, deliveries.schema, {b: m for b, m in current.items() if b in touched})
-    merged = latest_per_key(old.unionByName(deliveries), keys, version)
-    merge = uuid.uuid4().hex
+    # Of rows equal in everything else, the one held already is kept, so it does not count as replaced.
+    rows = old.withColumn("_held", F.lit(True)).unionByName(deliveries.withColumn("_held", F.lit(False)))
+    merged = latest_per_key(rows.withColumn("_known", F.max("_held").over(Window.partitionBy(*keys))), keys, version)
+    merge, counted = uuid.uuid4().hex, Observation()
     # Rebalanced by bucket: small buckets share a task, and a large one is split by its size.
-    merged.withColumn(BUCKET_PARTITION, key_bucket(bucket_by, buckets)).hint("rebalance", BUCKET_PARTITION).write.partitionBy(
-        BUCKET_PARTITION
-    ).parquet(f"{target.rstrip('/')}/{MERGE_PARTITION}={merge}")
+    placed = merged.withColumn(BUCKET_PARTITION, key_bucket(bucket_by, buckets)).hint("rebalance", BUCKET_PARTITION)
+    placed.observe(counted, F.count_if(~F.col("_known")).alias("inserted"), F.count_if(F.col("_known") & ~F.col("_held")).alias("replaced")).drop(
+        "_held", "_known").write.partitionBy(BUCKET_PARTITION).parquet(f"{target.rstrip('/')}/{MERGE_PARTITION}={merge}")
     try:
         commits.commit(spark, target, number + 1, {"buckets": buckets, "current": current | dict.fromkeys(touched, merge)})
     except commits.CommitConflict:
         return merge_latest(spark, target, deliveries, keys, version, bucket_by, buckets)
-    return number + 1
+    return Merge(number + 1, counted.get["inserted"], counted.get["replaced"])

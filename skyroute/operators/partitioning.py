@@ -1,10 +1,10 @@
 """Keyed rows and explicit partition placement.
 
-Rows are keyed by a column and placed in partitions chosen by an id expression.  The id
-of a row is computed with native expressions (``skyroute.functions.java_hash`` for the
-JVM-compatible string hash) and the row is moved with ``DataFrame.repartitionById``,
-which sends it to exactly the partition its id names; ``repartition(n, col)`` would hash
-the id again and put it elsewhere.
+Rows are keyed by a column and placed in partitions chosen by an id expression.  The
+JVM-compatible string hash (``skyroute.functions.java_hash``) reads a key character by
+character, so each distinct key is hashed once and rows look theirs up.  A row is moved with
+``DataFrame.repartitionById``, which sends it to exactly the partition its id names;
+``repartition(n, col)`` would hash the id again and put it elsewhere.
 
 Once rows are placed, a grouped aggregate whose keys include the id column needs no
 further exchange: Spark knows the data is already clustered by the id.  Placement itself
@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyroute.functions.java_hash import java_partition_id, java_string_hash, partition_id_of_hash
+from skyroute.functions.java_hash import java_string_hash, partition_id_of_hash
+from skyroute.workspace import materialize, run_dir
 
 PARTITION_ID = "partition_id"
 
@@ -31,9 +32,23 @@ def key_by(df: DataFrame, key: str, key_alias: str = "key", value_alias: str = "
     )
 
 
+_HASH = "_java_hash"
+
+
+def with_java_hash(df: DataFrame, key: str) -> DataFrame:
+    """Add ``_java_hash``, the Java hash of ``key`` (null for a null key).
+
+    The hashes of the distinct keys are written to the shared job folder first.  Their size is
+    then known, so Spark sends a small table to every task and joins a large one by key.
+    """
+    hashed = df.select(F.col(key).alias("_key")).where("_key IS NOT NULL").distinct().withColumn(_HASH, java_string_hash("_key"))
+    hashed = materialize(hashed, f"{run_dir(df.sparkSession, 'key_hashes')}/keys")
+    return df.join(hashed, df[key] == hashed["_key"], "left").select(*df.columns, _HASH)
+
+
 def with_java_partition_id(df: DataFrame, key: str, num_partitions: int, alias: str = PARTITION_ID) -> DataFrame:
     """Prepend the Java-hash partition id of ``key`` (null keys go to 0)."""
-    return df.select(java_partition_id(F.col(key), num_partitions).alias(alias), *df.columns)
+    return with_java_hash(df, key).select(partition_id_of_hash(F.col(_HASH), num_partitions).alias(alias), *df.columns)
 
 
 def place_by_id(df: DataFrame, num_partitions: int, id_col: str = PARTITION_ID) -> DataFrame:
@@ -75,8 +90,8 @@ def most_frequent(df: DataFrame, key: str) -> Column:
 def place_by_rule_hot_key(df: DataFrame, key: str, num_partitions: int) -> DataFrame:
     """Give the most frequent key a partition of its own and spread the others by Java hash."""
     hot = most_frequent(df, key)
-    rule = hot_key_rule(F.col(key), hot, num_partitions, java_string_hash(F.col(key)))
-    ids = df.select(rule.alias(PARTITION_ID), *df.columns)
+    rule = hot_key_rule(F.col(key), hot, num_partitions, F.col(_HASH))
+    ids = with_java_hash(df, key).select(rule.alias(PARTITION_ID), *df.columns)
     return place_by_id(ids, num_partitions)
 
 
@@ -102,12 +117,3 @@ def partition_sizes(df: DataFrame, key: str, num_partitions: int) -> DataFrame:
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.col("origins"), F.lit(0)).cast("bigint").alias("origins"),
     )
-
-
-def salted_ids(id_col: Column, salt_source: Sequence[Column], buckets: int) -> Column:
-    """Spread the rows of one partition id over ``buckets`` sub-partitions.
-
-    ``id * buckets + pmod(xxhash64(salt_source), buckets)``: rows of one id stay in a
-    contiguous block of partitions, so a hot id is written by several tasks.
-    """
-    return (id_col * F.lit(buckets) + F.pmod(F.xxhash64(*salt_source), F.lit(buckets))).cast("int")

@@ -7,6 +7,7 @@ and never deletes: reruns produce new folders or new versions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,26 +115,22 @@ def scan_orc_routes(spark: SparkSession, path: str) -> DataFrame:
     return files.read_orc(spark, path, tables.ROUTE_COUNTS_SCHEMA)
 
 
+def _merge_years(spark: SparkSession, input_dir: str, target: str) -> Iterator[tuple[int, current_state.Merge]]:
+    """Merges each calendar year's deliveries into ``target``, in order, and tells what each merge did."""
+    rc = tables.route_counts(spark, input_dir)
+    for (year,) in sorted(map(tuple, rc.select(F.year("reported_at")).distinct().collect())):
+        start, end = (F.lit(f"{y}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
+        yield year, current_state.merge_latest(spark, target, rc.where((F.col("reported_at") >= start) & (F.col("reported_at") < end)))
+
+
 def yearly_delivery_merges(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
     """Merge each year's deliveries into the table at ``target`` and log what every run did.
 
     Returns ``delivery_year, inserted, replaced, target_rows, SumCounting``.  The years are run
     in order; a later call with the same ``target`` (default: a new one) goes on from there.
     """
-    target = target or f"{run_dir(spark, 'yearly_delivery_merges')}/current"
-    rc = tables.route_counts(spark, input_dir)
-    key, log = current_state.LINE_KEY, []
-    before = current_state.read_current(spark, target, rc.schema)
-    held = before.count() if before is not None else 0
-    for (year,) in sorted(map(tuple, rc.select(F.year("reported_at")).distinct().collect())):
-        delivered = rc.where(F.year("reported_at") == year)
-        replaced = 0
-        if before is not None:
-            latest = delivered.groupBy(*key).agg(F.max("reported_at").alias("delivered_at"))
-            replaced = before.join(latest, list(key)).where("delivered_at > reported_at").count()
-        current_state.merge_latest(spark, target, delivered)
-        before = current_state.read_current(spark, target, rc.schema)
-        rows, flights = before.agg(F.count(F.lit(1)), F.sum("count")).first()
-        log.append((year, rows - held, replaced, rows, flights))
-        held = rows
+    target, log = target or f"{run_dir(spark, 'yearly_delivery_merges')}/current", []
+    for year, merge in _merge_years(spark, input_dir, target):
+        rows, flights = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).agg(F.count(F.lit(1)), F.sum("count")).first()
+        log.append((year, merge.inserted, merge.replaced, rows, flights))
     return spark.createDataFrame(log, "delivery_year int, inserted bigint, replaced bigint, target_rows bigint, SumCounting bigint")

@@ -443,24 +443,29 @@ def hub_ranks(links: DataFrame, damping: float = 0.85, error: float = 5e-5, roun
     In each round every name gets a fixed score and hands its own on along its links, by their
     share of the weight that leaves it.  What names without a link out keep would be spread
     evenly, like the fixed score, so scaling the scores to a sum of one accounts for it.
-    ``rounds`` are planned together between checkpoints.  They end when the distance still to
-    go, which the last change bounds, is below ``error`` of the smallest possible score.
+    ``rounds`` are planned together between checkpoints.  There, all scores are scaled so that
+    their sum is already the one that further rounds would lead to; without this, that sum alone
+    would need most of the rounds.  They end when the distance still to go, which the last
+    change bounds, is below ``error`` of the smallest possible score.
     """
     leaving = links.groupBy("origin").agg(F.sum("weight").alias("total"))
     shares = links.join(leaving, "origin").select("origin", "dest", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
     names = shares.select(F.explode(F.array("origin", "dest")).alias("name")).distinct().checkpoint()
-    scores, slack = names.withColumn("score", F.lit(1.0)), damping**rounds / (1 - damping**rounds)
+    scores, left = names.withColumn("score", F.lit(0.0)), damping**rounds
+    fixed = None
     while True:
         new = scores
         for _ in range(rounds):
             given = shares.join(new, F.col("origin") == F.col("name")).groupBy("dest").agg(F.sum(F.col("score") * F.col("share")).alias("given"))
             new = names.join(given, F.col("name") == F.col("dest"), "left").select("name", (1 + damping * F.coalesce("given", F.lit(0.0))).alias("score"))
         new = new.checkpoint()
-        change = new.join(scores.withColumnRenamed("score", "before"), "name").agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
-        scores = new
-        if (change or 0.0) * slack <= error:
-            whole = scores.agg(F.sum("score").alias("whole"))
-            return scores.crossJoin(whole).select(F.col("name").alias("country_name"), (F.col("score") / F.col("whole")).alias("hub_rank"))
+        both = new.join(scores.withColumnRenamed("score", "before"), "name")
+        change, before, after = both.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum("before"), F.sum("score")).first()
+        if (change or 0.0) * left / (1 - left) <= error:
+            return new.select(F.col("name").alias("country_name"), (F.col("score") / (after or 1.0)).alias("hub_rank"))
+        # From scores of zero, the first rounds give what the fixed scores add in any later ones.
+        fixed = fixed or after
+        scores = new.withColumn("score", F.col("score") * (fixed / (before - after + fixed) if before else 1 / (1 - left)))
 
 
 def country_hub_ranks(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def test_two_merges_at_once_keep_both(spark, tmp_path, monkeypatch):
         commit(spark_, target_, number, state)
 
     monkeypatch.setattr(commits, "commit", late)
-    assert current_state.merge_latest(spark, target, df.where("report_id = 1")) == 2
+    assert current_state.merge_latest(spark, target, df.where("report_id = 1")) == current_state.Merge(2, 2, 0)
     got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).collect()
     assert bag(got) == bag(current_state.latest_per_key(df).collect())
 
