@@ -8,6 +8,10 @@ the job against it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -437,35 +441,46 @@ FROM marked WHERE begins
 """
 
 
+# How many earlier results `hub_ranks` combines.
+_REMEMBERED = 4
+
+
 def hub_ranks(links: DataFrame, damping: float = 0.85, error: float = 5e-5, rounds: int = 5) -> DataFrame:
     """Ranks the names of ``links`` (``origin``, ``dest``, ``weight``): ``country_name, hub_rank``.
 
     In each round every name gets a fixed score and hands its own on along its links, by their
     share of the weight that leaves it.  What names without a link out keep would be spread
     evenly, like the fixed score, so scaling the scores to a sum of one accounts for it.
-    ``rounds`` are planned together between checkpoints.  There, all scores are scaled so that
-    their sum is already the one that further rounds would lead to; without this, that sum alone
-    would need most of the rounds.  They end when the distance still to go, which the last
-    change bounds, is below ``error`` of the smallest possible score.
+    ``rounds`` are planned together between checkpoints.  From one checkpoint to the next,
+    scores swing where traffic goes to one large market and back.  The next rounds therefore start
+    from the mix of the last few results whose changes cancel out best (Anderson acceleration).
+    They end when the distance still to go, which the last change bounds, is below ``error`` of
+    the smallest possible score.
     """
     leaving = links.groupBy("origin").agg(F.sum("weight").alias("total"))
     shares = links.join(leaving, "origin").select("origin", "dest", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
     names = shares.select(F.explode(F.array("origin", "dest")).alias("name")).distinct().checkpoint()
-    scores, left = names.withColumn("score", F.lit(0.0)), damping**rounds
-    fixed = None
+    none = F.array().cast("array<double>")
+    scores = names.select("name", F.lit(1 / (1 - damping)).alias("score"), none.alias("results"), none.alias("changes"))
+    left, kept = damping**rounds, 0
     while True:
-        new = scores
+        new = scores.select("name", "score")
         for _ in range(rounds):
             given = shares.join(new, F.col("origin") == F.col("name")).groupBy("dest").agg(F.sum(F.col("score") * F.col("share")).alias("given"))
             new = names.join(given, F.col("name") == F.col("dest"), "left").select("name", (1 + damping * F.coalesce("given", F.lit(0.0))).alias("score"))
-        new = new.checkpoint()
-        both = new.join(scores.withColumnRenamed("score", "before"), "name")
-        change, before, after = both.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum("before"), F.sum("score")).first()
+        before, kept = scores.withColumnRenamed("score", "before"), min(kept + 1, _REMEMBERED)
+        done = new.join(before, "name").select(
+            "name", F.slice(F.concat(F.array("score"), "results"), 1, kept).alias("results"),
+            F.slice(F.concat(F.array(F.col("score") - F.col("before")), "changes"), 1, kept).alias("changes")).checkpoint()
+        products = [F.sum(F.get("changes", F.lit(i)) * F.get("changes", F.lit(j))) for i in range(kept) for j in range(kept)]
+        change, whole, *products = done.agg(F.sum(F.abs(F.get("changes", F.lit(0)))), F.sum(F.get("results", F.lit(0))), *products).first()
         if (change or 0.0) * left / (1 - left) <= error:
-            return new.select(F.col("name").alias("country_name"), (F.col("score") / (after or 1.0)).alias("hub_rank"))
-        # From scores of zero, the first rounds give what the fixed scores add in any later ones.
-        fixed = fixed or after
-        scores = new.withColumn("score", F.col("score") * (fixed / (before - after + fixed) if before else 1 / (1 - left)))
+            return done.select(F.col("name").alias("country_name"), (F.get("results", F.lit(0)) / (whole or 1.0)).alias("hub_rank"))
+        products = np.reshape(products, (kept, kept))
+        size = np.sqrt(np.diag(products))
+        mix = np.linalg.pinv(products / np.outer(size, size), 1e-12, hermitian=True) @ (1 / size) / size
+        mixed = [F.get("results", F.lit(i)) * float(m) for i, m in enumerate(mix / mix.sum())]
+        scores = done.withColumn("score", reduce(add, mixed))
 
 
 def country_hub_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
