@@ -21,7 +21,7 @@ from skyroute.llm.texts import quoted
 class Layout:
     """A record's fields, shown by an example, and how they become turns.
 
-    ``turns`` pairs a role with the json paths whose texts it says, joined by blank lines.
+    ``turns`` pairs a role with the fields whose texts it says, joined by blank lines.
     ``messages`` instead names a list with its fields for role and text.
     """
 
@@ -31,17 +31,21 @@ class Layout:
 
 
 LAYOUTS = (
-    Layout('{"messages": [{"role": "", "content": ""}]}', messages=("$.messages", "role", "content")),
-    Layout('{"conversations": [{"from": "", "value": ""}]}', messages=("$.conversations", "from", "value")),
-    Layout('{"prompt": "", "completion": ""}', turns=(("user", ("$.prompt",)), ("assistant", ("$.completion",)))),
-    Layout('{"system": "", "prompt": "", "response": ""}', turns=(("system", ("$.system",)), ("user", ("$.prompt",)), ("assistant", ("$.response",)))),
-    Layout('{"instruction": "", "output": ""}', turns=(("user", ("$.instruction",)), ("assistant", ("$.output",)))),
-    Layout('{"instruction": "", "input": "", "output": ""}', turns=(("user", ("$.instruction", "$.input")), ("assistant", ("$.output",)))),
+    Layout('{"messages": [{"role": "", "content": ""}]}', messages=("messages", "role", "content")),
+    Layout('{"conversations": [{"from": "", "value": ""}]}', messages=("conversations", "from", "value")),
+    Layout('{"prompt": "", "completion": ""}', turns=(("user", ("prompt",)), ("assistant", ("completion",)))),
+    Layout('{"system": "", "prompt": "", "response": ""}', turns=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",)))),
+    Layout('{"instruction": "", "output": ""}', turns=(("user", ("instruction",)), ("assistant", ("output",)))),
+    Layout('{"instruction": "", "input": "", "output": ""}', turns=(("user", ("instruction", "input")), ("assistant", ("output",)))),
 )
 #: Names that some datasets give to the roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant"}
 TURNS = "array<struct<role:string,text:string>>"
 
+#: The name of a field of a json record, or else the quotes of a text.
+_NAME_OR_QUOTES = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:)|(")[^"\\]*+(?:\\.[^"\\]*+)*+(")'
+_BROKEN = "not json"
+
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 #: What follows < or [ in control strings: <|...|>, <s>, </s>, [INST] and [/INST].
 _ANGLE, _SQUARE = r"\\*(?:\||/?s>)", r"\\*/?INST\]"
@@ -50,31 +54,47 @@ _ESCAPED = rf"(?<=<)\\(?={_ANGLE})|(?<=\[)\\(?={_SQUARE})"
 
 
 def layout_fingerprint(record: Column) -> Column:
-    """A hash of the names and nesting of the fields of a json text, whatever their values."""
-    return F.xxhash64(F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), r"(?<=: |ARRAY<)(?!OBJECT|ARRAY)[A-Z]+(?:\([^)]*\))?", ""))
+    """A hash of the names and nesting of the fields of a json text, whatever their values.
+
+    Texts are emptied before the record is parsed for its fields, so their length does not matter.
+    """
+    fields = F.schema_of_variant(F.try_parse_json(F.regexp_replace(record, _NAME_OR_QUOTES, "$1$2$3")))
+    return F.xxhash64(F.regexp_replace(fields, r"(?<=: |ARRAY<)(?!OBJECT|ARRAY)[A-Z]+(?:\([^)]*\))?", ""))
 
 
 def _turns(record: Column, layout: Layout) -> Column:
+    """The turns of a record of this layout; null if it is not valid json after all."""
+    name, role, text = layout.messages or ("", "", "")
     if layout.messages:
-        path, role, text = layout.messages
-        said = F.try_variant_get(record, path, f"array<struct<`{role}`:string,`{text}`:string>>")
-        names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-        turns = F.transform(said, lambda m: F.struct(F.coalesce(names[m[role]], m[role], F.lit("")).alias("role"), F.coalesce(m[text], F.lit("")).alias("text")))
+        schema = f"`{name}` array<struct<`{role}`:string,`{text}`:string>>"
     else:
-        turns = F.array(*[
-            F.struct(F.lit(role).alias("role"), F.array_join(F.filter(F.array(*[F.try_variant_get(record, p, "string") for p in paths]), lambda t: t != ""), "\n\n").alias("text"))
-            for role, paths in layout.turns
-        ])
-    return turns.cast(TURNS)
+        schema = ", ".join(f"`{name}` string" for _, names in layout.turns for name in names)
+    parsed = F.from_json(record, f"{schema}, `{_BROKEN}` string", {"maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": _BROKEN})
+
+    def said(fields: Column) -> Column:
+        if layout.messages:
+            names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
+            turns = F.transform(fields[name], lambda m: F.struct(F.coalesce(names[m[role]], m[role], F.lit("")).alias("role"), F.coalesce(m[text], F.lit("")).alias("text")))
+        else:
+            turns = F.array(*[
+                F.struct(F.lit(by).alias("role"), F.array_join(F.filter(F.array(*[fields[n] for n in names]), lambda t: t != ""), "\n\n").alias("text"))
+                for by, names in layout.turns
+            ])
+        return F.when(fields[_BROKEN].isNull(), turns.cast(TURNS))
+
+    # Named once as the element of a list, so that the record is parsed once however often it is used.
+    return F.get(F.transform(F.array(parsed), said), F.lit(0))
 
 
 def canonical_turns(record: Column) -> Column:
     """The turns (role, text) of a json record, by its layout; null if the layout is unknown."""
-    parsed = F.try_parse_json(record)
-    turns = F.lit(None).cast(TURNS)
-    for layout in LAYOUTS:
-        turns = F.when(layout_fingerprint(record) == layout_fingerprint(F.lit(layout.example)), _turns(parsed, layout)).otherwise(turns)
-    return turns
+    def chosen(fingerprint: Column) -> Column:
+        turns = F.lit(None).cast(TURNS)
+        for layout in LAYOUTS:
+            turns = F.when(fingerprint == layout_fingerprint(F.lit(layout.example)), _turns(record, layout)).otherwise(turns)
+        return turns
+
+    return F.get(F.transform(F.array(layout_fingerprint(record)), chosen), F.lit(0))
 
 
 def escaped(text: Column) -> Column:

@@ -2,9 +2,10 @@
 
 Every item is cut into windows of consecutive words.  The windows' hashes go to all
 executors; each document's own windows are looked up there, and a hit counts only once its
-words equal the item's words.  Benchmarks are read in slices of a set size, and each slice is
-a broadcast of its own, so what one Python worker holds stays bounded however large the
-benchmark is, while the documents are still read once.
+words equal the item's words.  Benchmarks are read in slices of a set size, each a broadcast
+with Python workers of its own.  A few slices are looked up in one pass over the documents; then
+the result is written and their broadcasts are released before the next ones are sent, so what
+an executor holds stays bounded however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ WORD_BYTES = byte_class(frozenset(range(0x80)) - frozenset(b"0123456789ABCDEFGHI
 WINDOW = 10
 #: Bytes of benchmark text in one broadcast.
 SLICE_BYTES = 16 << 20
+#: Broadcasts held at the same time.
+SLICES_AT_ONCE = 4
 _STEP = np.uint64(0xA0761D6478BD642F)
 _FILTER_BITS = 22
 
@@ -105,10 +108,15 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = -(-size // slice_bytes) or 1
     of_slice = F.pmod(F.xxhash64("text"), F.lit(slices))
-    context = docs.sparkSession.sparkContext
+    context, held = docs.sparkSession.sparkContext, []
     for k in range(slices):
+        if len(held) == SLICES_AT_ONCE:
+            docs = docs.checkpoint()
+            while held:
+                held.pop().destroy()
         part = [tuple(row) for row in items.where(of_slice == k).toLocalIterator()]
         shared = context.broadcast(_Windows(part, window))
+        held.append(shared)
         last = k == slices - 1
         docs = map_texts(
             docs, text, into, FOUND, lambda texts, *earlier, w=shared: _found(texts, w.value, *earlier),

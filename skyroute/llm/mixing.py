@@ -42,7 +42,8 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None, source: str, to
 
     Without ``weights`` (columns ``source``, ``weight``) every source gets the same weight.
     Weights are shares of the sources that have documents and are scaled to sum to one; a
-    source that is not listed gets none.  ``total`` is the size of the mixture over the corpus.
+    source that is not listed gets none, and if no listed source has documents or weight, all
+    rates are zero.  ``total`` is the size of the mixture over the corpus.
     """
     counted = docs.groupBy(F.col(quoted(source)).alias("source")).agg(F.count(F.lit(1)).alias("docs"))
     if weights is None:
@@ -53,7 +54,7 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None, source: str, to
     sums = weighted.agg(F.sum("docs").alias("all_docs"), F.sum("weight").alias("all_weight"))
     return weighted.crossJoin(sums).select(
         "source", "docs",
-        (F.lit(total) * F.col("weight") / F.col("all_weight") * F.col("all_docs") / F.col("docs")).alias("rate"),
+        (F.lit(total) * F.coalesce(F.try_divide("weight", "all_weight"), F.lit(0.0)) * F.col("all_docs") / F.col("docs")).alias("rate"),
     )
 
 
@@ -70,7 +71,8 @@ def mix_sources(
 
     Adds the column ``copy``, counted from 1 within each document; an input column of that
     name gives way.  Documents drawn zero times are absent, which is how a source above its
-    share is thinned.  A null source is a source of its own; rows that repeat a key get the
+    share is thinned.  Sources are names of data sets, of which there are few: their rates go to
+    every task, so a source that holds most of the corpus stays spread out.  A null source is a source of its own; weights that fit no source give an empty mixture; rows that repeat a key get the
     same count each; an empty corpus gives an empty mixture.
     """
     columns = [c for c in docs.columns if c.lower() != copy.lower()]
@@ -86,7 +88,7 @@ def mix_sources(
 
     count = F.aggregate(F.sequence(F.lit(1), F.col(steps)), F.lit(0), lambda n, step: n + drawn(step))
     copies = (
-        docs.join(rates, F.col(quoted(source)).eqNullSafe(F.col(name)))
+        docs.join(F.broadcast(rates), F.col(quoted(source)).eqNullSafe(F.col(name)))
         .withColumn(steps, count)
         .where(F.col(steps) > 0)
         .select(*map(quoted, columns), F.explode(F.sequence(F.lit(1), F.col(steps))).alias(copy))

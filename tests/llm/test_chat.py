@@ -49,3 +49,19 @@ def test_no_chats(spark):
     assert format_chats(spark.createDataFrame([], "record string")).count() == 0
     row = format_chats(spark.createDataFrame([('{"x": 1}',)], "record string")).first()
     assert row.formatted is None and row.loss is None
+
+
+def test_very_long_texts(spark):
+    long = spark.range(1).select(F.concat(F.repeat(F.lit("<s>é "), 4_300_000), F.lit("end")).alias("text"))  # 21.5 million characters
+    said = F.array(F.struct(F.lit("user").alias("role"), F.lit("q").alias("content")), F.struct(F.lit("assistant").alias("role"), F.col("text").alias("content")))
+    made = format_chats(long.select("text", F.to_json(F.struct(said.alias("messages"))).alias("record")))
+    row = made.select((learned_text(F.col("formatted"), F.col("loss")) == F.col("text")).alias("same"), F.size(read_turns(F.col("formatted"))).alias("n")).first()
+    assert row.same and row.n == 2
+
+
+def test_texts_that_look_like_json_and_broken_records(spark):
+    hard = ['{"a": "b"}', '"x": "y"', "\\", '\\"', "a\\\\", '": "', "\n\" :"] * 3000
+    df = spark.createDataFrame([(record([("user", "".join(hard)), ("assistant", '" : {')]),), ('{"prompt": "\\x", "completion": "b"}',)], "record string")
+    rows = df.select(canonical_turns(F.col("record")).alias("t")).collect()
+    assert [tuple(t) for t in rows[0].t] == [("user", "".join(hard)), ("assistant", '" : {')]
+    assert rows[1].t is None

@@ -1,7 +1,11 @@
 import re
 
+import pytest
+from pyspark import SparkContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import functions as F
 
+from skyroute.llm import decontaminate
 from skyroute.llm.decontaminate import find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -57,8 +61,15 @@ def test_equals_search_by_hand(spark):
     check(spark)
 
 
-def test_benchmark_in_several_slices(spark):
+@pytest.mark.parametrize("at_once", [2, 3, 100])
+def test_benchmark_in_several_slices(spark, at_once, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SLICES_AT_ONCE", at_once)
+    sent, released = [], []
+    broadcast, destroy = SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *a: sent.append(1) or broadcast(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: released.append(1) or destroy(*a))
     check(spark, slice_bytes=40)
+    assert len(sent) > 4 and len(sent) - len(released) <= at_once
 
 
 def test_empty_tables_and_clashing_columns(spark):

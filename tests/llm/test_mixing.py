@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from skyroute.llm.mixing import mix_sources, repetition_rates
+from skyroute.llm.mixing import mix_sources, repetition_rates, uniform
 
 
 def corpus(spark, sizes, extra=""):
@@ -59,3 +59,30 @@ def test_rows_without_a_key_are_shuffled_too(spark):
     docs = corpus(spark, {"a": 2000}).withColumns({"doc_id": F.lit(None).cast("long"), "facts": F.create_map("text", "text")})
     rows = mix_sources(docs, total=8.0).where("copy = 1").collect()
     assert len(rows) == 2000 and in_random_order([int(r.text.split()[1]) for r in rows])
+
+
+def test_weights_that_fit_no_source_give_an_empty_mixture(spark):
+    docs = corpus(spark, {"a": 20, "b": 5})
+    for weights in ([("c", 1.0)], [("a", 0.0)]):
+        assert mix_sources(docs, spark.createDataFrame(weights, "source string, weight double")).count() == 0
+
+
+def test_copies_equal_inverting_the_distribution_by_hand(spark):
+    docs = corpus(spark, {"a": 300, "b": 20}).withColumn("u", uniform(17, F.col("doc_id"), F.lit(1)))
+    rate = {r.source: r.rate for r in repetition_rates(docs, None, "source", 1.0).collect()}
+    counts = Counter(r.doc_id for r in mix_sources(docs).collect())
+    for row in docs.where("source = 'a'").collect():  # means of more than 8 are drawn in steps
+        n, p = 0, math.exp(-rate["a"])
+        below = p
+        while below <= row.u:
+            n += 1
+            p *= rate["a"] / n
+            below += p
+        assert counts[row.doc_id] == n
+
+
+def test_texts_are_shuffled_once(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    plan = mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "copy" in line or "SortMergeJoin" in line]
+    assert len(moved) == 1
