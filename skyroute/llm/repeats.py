@@ -5,8 +5,8 @@ window of ``length`` bytes is named by the least hash of the shorter strings ins
 equal windows share.  Neighbouring windows mostly have the same name; such a run is one slice
 of text, and slices of one name go to one shard.  Names that occur once are dropped before any
 text moves, and of equal slices only the first sends its text.  In each shard, the slices are
-laid end to end and sorted by suffix, equal factors in the order of the corpus: the previous position with the same
-factor shows an earlier copy, the next one a later copy.
+laid end to end and sorted by suffix.  From the nearest smaller positions before and after it in that
+order follows how long a passage from each position on occurred earlier, and likewise later.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroute.llm.packing import packed, packed_rising, unpacked, unpacked_rising
-from skyroute.llm.suffix_order import matches
+from skyroute.llm.suffix_order import longest_factors
 from skyroute.llm.texts import CHUNK_BYTES, buffer, mixed, prefix_hashes, quoted, text_slices
 
 LENGTH = 200
@@ -245,8 +245,10 @@ def _found(length: int, keep_first: bool) -> Callable[[pa.Table, pa.Table], pa.T
         by_place, windows, slice_at = by_place[corpus], windows[corpus], slice_at[corpus]
         window_at = np.cumsum(windows) - windows
         within = _each(np.zeros_like(windows), windows)
-        earlier, later = matches(text, _each(slice_at, windows), length)
-        gone = earlier if keep_first else earlier | later | np.repeat(total[by_place] > 1, windows)
+        earlier, later = longest_factors(text, _each(slice_at, windows), length, length)
+        gone = earlier == length
+        if not keep_first:
+            gone |= (later == length) | np.repeat(total[by_place] > 1, windows)
         begins, ends = gone & (within == 0), gone & np.r_[within[1:] == 0, True][:len(gone)]
         begins[1:] |= gone[1:] & ~gone[:-1]
         ends[:-1] |= gone[:-1] & ~gone[1:]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyroute.llm import repeats
-from skyroute.llm.suffix_order import matches, suffix_ranks
+from skyroute.llm.suffix_order import longest_factors, suffix_ranks
 
 
 def by_hand(texts, length, keep_first):
@@ -83,8 +83,22 @@ def test_suffix_ranks():
         whole = [text[i:i + length].tobytes() for i in range(len(text))]
         ranks = suffix_ranks(text, length)
         assert [sorted(whole).index(w) + 1 for w in whole] == ranks.tolist()
-        starts = np.arange(0, max(1, len(text) - length), 3)
-        earlier, later = matches(text, starts, length)
-        mine = [whole[s] for s in starts]
-        assert earlier.tolist() == [w in mine[:i] for i, w in enumerate(mine)]
-        assert later.tolist() == [w in mine[i + 1:] for i, w in enumerate(mine)]
+
+
+@pytest.mark.parametrize("letters", [1, 2, 4])
+def test_longest_factors_equal_comparing_all_positions(letters):
+    rng = np.random.default_rng(letters)
+    text = np.tile(rng.integers(97, 97 + letters, 70), 3).astype(np.uint8)
+    text[rng.integers(0, 210, 4)] = 120
+    for length, step in ((8, 1), (13, 3), (60, 1)):
+        starts = np.arange(0, len(text) - length, step)
+
+        def shared(i, j, length=length):
+            return next((k for k in range(length) if text[i + k] != text[j + k]), length)
+
+        earlier = [max((shared(i, j) for j in starts[:n]), default=0) for n, i in enumerate(starts)]
+        later = [max((shared(i, j) for j in starts[n + 1:]), default=0) for n, i in enumerate(starts)]
+        for least in (1, 8, length):
+            got = [x.tolist() for x in longest_factors(text, starts, length, least)]
+            assert got == [[n * (n >= least) for n in want] for want in (earlier, later)]
+    assert [len(x) for x in longest_factors(text, starts[:0], 8)] == [0, 0]
