@@ -2,13 +2,15 @@
 
     python -m skyroute run JOB INPUT_DIR [--target PATH] [--output PATH] [--show N]
     python -m skyroute totals [--csv PATH] [--json PATH] [--text PATH]
+    python -m skyroute publish INPUT_DIR TARGET_DIR [--csv PATH] [--json PATH]
     python -m skyroute ingest-stream {csv,json} LANDING_DIR TARGET_DIR
     python -m skyroute totals-stream LANDING_DIR TARGET_DIR
     python -m skyroute list
 
 ``INPUT_DIR`` is the folder holding the tables (``route_counts.parquet``, ...).  Jobs that
 ingest, merge or lay out rows keep their table in ``--target`` and go on from what it holds.
-``totals`` reads delivered files by path or pattern.  With
+``totals`` and ``publish`` read delivered files by path or pattern; the latter spells countries
+as the list in ``INPUT_DIR`` does.  With
 ``--output`` the result is written there as Parquet (the folder must not exist yet);
 otherwise the first ``--show`` rows are printed.  Master, memory and the shared
 ``spark.checkpoint.dir`` come from ``spark-submit`` or the Spark defaults file.
@@ -40,6 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     files = sub.add_parser("totals", help="total delivered files per format and year")
     for kind in ("csv", "json", "text"):
         files.add_argument(f"--{kind}")
+    clean = sub.add_parser("publish", help="write clean yearly summaries of delivered files")
+    clean.add_argument("input_dir")
+    clean.add_argument("target_dir")
+    for kind in ("csv", "json"):
+        clean.add_argument(f"--{kind}")
     ing = sub.add_parser("ingest-stream", help="ingest newly landed summary files")
     ing.add_argument("format", choices=["csv", "json"])
     ing.add_argument("landing_dir")
@@ -67,6 +74,13 @@ def main(argv: list[str] | None = None) -> int:
 
         delivered_yearly_totals(_session("totals"), args.csv, args.json, args.text).orderBy("source", "year").show(1000)
         return 0
+    if args.command == "publish":
+        from skyroute import tables
+        from skyroute.plans.publish import publish_clean_summaries
+
+        spark = _session("publish")
+        publish_clean_summaries(spark, tables.countries(spark, args.input_dir), args.target_dir, args.csv, args.json)
+        return 0
     if args.command == "ingest-stream":
         from skyroute.streaming import ingest
 
