@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     "recover_text_export_lines": country_names.recover_text_export_lines,
     "reconcile_csv_json_summaries": landings.reconcile_csv_json_summaries,
     "yearly_delivery_merges": exports.yearly_delivery_merges,
+    "destination_total_updates": exports.destination_total_updates,
     # row-level jobs
     "scan_parquet_counts": row_ops.scan_parquet_counts,
     "project_columns": row_ops.project_columns,

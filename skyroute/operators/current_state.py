@@ -117,6 +117,20 @@ def read_current(spark: SparkSession, target: str, schema: T.StructType) -> Data
     return _read_buckets(spark, target, schema, state["current"]) if number else None
 
 
+def changes_since(spark: SparkSession, target: str, schema: T.StructType, seen: dict[str, str]) -> tuple[DataFrame, dict[str, str]]:
+    """What became of a current-state table since the state ``seen``, and its state now.
+
+    A state names the merge that last wrote each bucket; a new reader has seen ``{}``.  Returns the present rows
+    of all buckets written since with ``sign`` 1, and those they held before with -1, so sums of
+    signed values tell how totals changed, whatever merges lie in between.
+    """
+    current = commits.latest(spark, target)[1].get("current", {})
+    new = {b: m for b, m in current.items() if seen.get(b) != m}
+    old = {b: m for b, m in seen.items() if b in new}
+    now, before = (_read_buckets(spark, target, schema, folders).withColumn("sign", F.lit(sign)) for folders, sign in ((new, 1), (old, -1)))
+    return now.union(before), current
+
+
 def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
     """The hash bucket of a row, from ``columns`` (a stable 64-bit hash modulo ``buckets``)."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")

@@ -7,14 +7,16 @@ and never deletes: reruns produce new folders or new versions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyroute import tables
-from skyroute.operators import current_state
+from skyroute.operators import commits, current_state
 from skyroute.sources import files
 from skyroute.workspace import materialize, run_dir
 
@@ -134,3 +136,61 @@ def yearly_delivery_merges(spark: SparkSession, input_dir: str, target: str | No
         rows, flights = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).agg(F.count(F.lit(1)), F.sum("count")).first()
         log.append((year, merge.inserted, merge.replaced, rows, flights))
     return spark.createDataFrame(log, "delivery_year int, inserted bigint, replaced bigint, target_rows bigint, SumCounting bigint")
+
+
+_TOTALS = "DEST_COUNTRY_NAME string, flights bigint, counted bigint, old_total bigint, new_total bigint"
+
+
+def update_destination_totals(spark: SparkSession, lines: str, totals: str) -> DataFrame:
+    """Bring the destination totals at ``totals`` up to date with the current-state table at ``lines``.
+
+    Only buckets that merges wrote since the last update are read.  The commit that makes the new
+    totals current also says which state of the lines they reflect, so an update that is lost
+    half-way is simply made up for by the next.  Returns the totals that changed:
+    ``DEST_COUNTRY_NAME, old_total, new_total``, null where no line has a count.
+    """
+    number, state = commits.latest(spark, totals)
+    changes, reflected = current_state.changes_since(spark, lines, tables.ROUTE_COUNTS_SCHEMA, state.get("reflected", {}))
+    changes = changes.groupBy(DEST).agg(
+        F.sum(F.col("count") * F.col("sign")).alias("flights"), F.sum(F.when(F.col("count").isNotNull(), F.col("sign"))).alias("counted"))
+    rows = changes.select(DEST, "flights", "counted", F.lit(None).cast("bigint").alias("old_total"))
+    if number:
+        held = spark.read.schema(_TOTALS).parquet(f"{totals}/{state['part']}")
+        rows = rows.union(held.select(DEST, "flights", "counted", F.col("new_total").alias("old_total")))
+    summed = rows.groupBy(DEST).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("flights", "counted")], F.max("old_total").alias("old_total"))
+    part = f"part={uuid.uuid4().hex}"
+    updated = materialize(summed.withColumn("new_total", F.when(F.col("counted") > 0, F.col("flights"))), f"{totals}/{part}")
+    commits.commit(spark, totals, number + 1, {"part": part, "reflected": reflected})
+    return updated.where(~F.col("old_total").eqNullSafe(F.col("new_total"))).select(DEST, "old_total", "new_total")
+
+
+def destination_total_updates(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+    """Merge each year's deliveries and publish the destination totals that every run changed.
+
+    ``target`` (default: a new folder) keeps the merged lines in ``lines`` and the totals in
+    ``totals``; a later call goes on from there.
+    """
+    target, published = target or run_dir(spark, "destination_total_updates"), []
+    for year, _ in _merge_years(spark, input_dir, f"{target}/lines"):
+        changed = update_destination_totals(spark, f"{target}/lines", f"{target}/totals")
+        published.append(changed.select(F.lit(year).alias("delivery_year"), "*"))
+    none = spark.createDataFrame([], "delivery_year int, DEST_COUNTRY_NAME string, old_total bigint, new_total bigint")
+    return reduce(DataFrame.union, published or [none])
+
+
+DESTINATION_TOTAL_UPDATES_SQL = """
+WITH runs AS (
+    SELECT DISTINCT year(reported_at) AS run FROM route_counts
+), state AS (
+    SELECT run, arg_max(struct_pack(d := DEST_COUNTRY_NAME, c := "count"), reported_at) AS s
+    FROM runs JOIN route_counts ON year(reported_at) <= run GROUP BY run, report_id, line_no
+), totals AS (
+    SELECT run, s.d AS dest, sum(s.c) AS total FROM state GROUP BY ALL
+), grid AS (
+    SELECT runs.run, d.dest, total, lag(total) OVER (PARTITION BY d.dest ORDER BY runs.run) AS old_total
+    FROM runs CROSS JOIN (SELECT DISTINCT dest FROM totals) AS d
+    LEFT JOIN totals AS t ON t.run = runs.run AND t.dest IS NOT DISTINCT FROM d.dest
+)
+SELECT run AS delivery_year, dest AS DEST_COUNTRY_NAME, CAST(old_total AS BIGINT) AS old_total, CAST(total AS BIGINT) AS new_total
+FROM grid WHERE total IS DISTINCT FROM old_total
+"""
