@@ -91,7 +91,8 @@ DEFAULT_MERGE_CUT = dt.datetime(2020, 1, 1)
 
 
 def upsert_report_lines(
-    spark: SparkSession, input_dir: str, cut: dt.datetime = DEFAULT_MERGE_CUT, target: str | None = None
+    spark: SparkSession, input_dir: str, cut: dt.datetime = DEFAULT_MERGE_CUT, target: str | None = None,
+    buckets: int = current_state.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge the deliveries into the current-state table at ``target`` (default: a new one), in two merges.
 
@@ -107,8 +108,8 @@ def upsert_report_lines(
     )
     later = rc.where(is_later)
     earlier = rc.where(~is_later)
-    current_state.merge_latest(spark, target, later)
-    current_state.merge_latest(spark, target, earlier)
+    current_state.merge_latest(spark, target, later, buckets=buckets)
+    current_state.merge_latest(spark, target, earlier, buckets=buckets)
     return current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA)
 
 
@@ -117,22 +118,26 @@ def scan_orc_routes(spark: SparkSession, path: str) -> DataFrame:
     return files.read_orc(spark, path, tables.ROUTE_COUNTS_SCHEMA)
 
 
-def _merge_years(spark: SparkSession, input_dir: str, target: str) -> Iterator[tuple[int, current_state.Merge]]:
+def _merge_years(spark: SparkSession, input_dir: str, target: str, buckets: int) -> Iterator[tuple[int, current_state.Merge]]:
     """Merges each calendar year's deliveries into ``target``, in order, and tells what each merge did."""
     rc = tables.route_counts(spark, input_dir)
     for (year,) in sorted(map(tuple, rc.select(F.year("reported_at")).distinct().collect())):
         start, end = (F.lit(f"{y}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
-        yield year, current_state.merge_latest(spark, target, rc.where((F.col("reported_at") >= start) & (F.col("reported_at") < end)))
+        delivered = rc.where((F.col("reported_at") >= start) & (F.col("reported_at") < end))
+        yield year, current_state.merge_latest(spark, target, delivered, buckets=buckets)
 
 
-def yearly_delivery_merges(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+def yearly_delivery_merges(
+    spark: SparkSession, input_dir: str, target: str | None = None, buckets: int = current_state.DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge each year's deliveries into the table at ``target`` and log what every run did.
 
     Returns ``delivery_year, inserted, replaced, target_rows, SumCounting``.  The years are run
     in order; a later call with the same ``target`` (default: a new one) goes on from there.
+    ``buckets`` should grow with the table: a merge rewrites every bucket that it touches.
     """
     target, log = target or f"{run_dir(spark, 'yearly_delivery_merges')}/current", []
-    for year, merge in _merge_years(spark, input_dir, target):
+    for year, merge in _merge_years(spark, input_dir, target, buckets):
         rows, flights = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).agg(F.count(F.lit(1)), F.sum("count")).first()
         log.append((year, merge.inserted, merge.replaced, rows, flights))
     return spark.createDataFrame(log, "delivery_year int, inserted bigint, replaced bigint, target_rows bigint, SumCounting bigint")
@@ -164,14 +169,16 @@ def update_destination_totals(spark: SparkSession, lines: str, totals: str) -> D
     return updated.where(~F.col("old_total").eqNullSafe(F.col("new_total"))).select(DEST, "old_total", "new_total")
 
 
-def destination_total_updates(spark: SparkSession, input_dir: str, target: str | None = None) -> DataFrame:
+def destination_total_updates(
+    spark: SparkSession, input_dir: str, target: str | None = None, buckets: int = current_state.DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge each year's deliveries and publish the destination totals that every run changed.
 
     ``target`` (default: a new folder) keeps the merged lines in ``lines`` and the totals in
     ``totals``; a later call goes on from there.
     """
     target, published = target or run_dir(spark, "destination_total_updates"), []
-    for year, _ in _merge_years(spark, input_dir, f"{target}/lines"):
+    for year, _ in _merge_years(spark, input_dir, f"{target}/lines", buckets):
         changed = update_destination_totals(spark, f"{target}/lines", f"{target}/totals")
         published.append(changed.select(F.lit(year).alias("delivery_year"), "*"))
     none = spark.createDataFrame([], "delivery_year int, DEST_COUNTRY_NAME string, old_total bigint, new_total bigint")
