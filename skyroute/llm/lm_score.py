@@ -3,7 +3,9 @@
 The model is counted over all training documents and grows with them, so no machine holds it
 whole.  Documents are packed into blocks of a set size.  Each block asks for the corpus counts
 of just the words and word pairs it contains, by shards of their hashes, and builds from the
-answers the part of the automaton that its own texts can reach.
+answers the part of the automaton that its own texts can reach.  A block sends to a bounded
+number of ranges of hashes; where the corpus needs more shards than that, the requests of many
+blocks for one range are first merged, and each merged request is split further.
 
 A state is the last word read.  It has an arc for every word that followed it in training,
 with the smoothed probability of the pair, and a failure arc to the start state, which knows
@@ -29,6 +31,8 @@ WORD_BYTES = byte_class(ASCII_SPACE)
 BLOCK_BYTES = 8 << 20
 #: Words and pairs asked of one shard, about.
 SHARD_GRAMS = 3_000_000
+#: Ranges of hashes that one block sends to, at most.  A request then still holds over a kilobyte.
+FAN_OUT = 8192
 #: How many observations the single-word probabilities are worth after a known word.
 PRIOR = 4.0
 #: Hashes that stand for the end of a text and for what comes before its first word.
@@ -80,49 +84,122 @@ def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return vocabulary, ids, vocabulary[ids], unpacked(row["sizes"], np.uint32).astype(np.int64)
 
 
-def _requests(shards: int):
-    """Per block, the distinct words and pairs with their counts in training texts, by shard."""
-    edges = np.array([(s << 64) // shards for s in range(shards)], np.uint64)
+_ASKED = {"shard": pa.int32(), "pairs": pa.int32(), "block": pa.int64(), "hashes": pa.binary(), "counts": pa.binary()}
+_ASKED_SQL = "shard int, pairs int, block long, hashes binary, counts binary"
+_ANSWERED_SQL = "shard int, pairs int, block long, totals binary, known long, seen long"
 
+
+def _split(distinct: np.ndarray, counts: np.ndarray, pairs: int, block: int, first: int, n: int, ranges: int) -> list[tuple]:
+    """Requests for rising hashes by range: ``n`` ranges from ``first`` on, out of ``ranges``."""
+    edges = np.array([(s << 64) // ranges for s in range(first, first + n)], np.uint64)
+    cuts = [*np.searchsorted(distinct, edges).tolist(), len(distinct)]
+    return [(s, pairs, block, packed_rising(distinct[a:b]), packed(counts[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False), first) if b > a]
+
+
+def _asked_columns(rows: list[tuple]) -> list[pa.Array]:
+    return [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * len(_ASKED), _ASKED.values(), strict=True)]
+
+
+def _requests(ranges: int):
+    """Per block, the distinct words and pairs with their counts in training texts, by range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 _, _, tokens, sizes = _tokens(row)
-                learn = np.repeat(np.array(row["learn"], bool), sizes)
-                out = {k: [] for k in ("shard", "pairs", "block", "hashes", "counts")}
+                out = []
                 for pairs, grams in enumerate(_grams(tokens, sizes)):
-                    learned = learn if not pairs else np.repeat(np.array(row["learn"], bool), sizes - 1)
+                    learned = np.repeat(np.array(row["learn"], bool), sizes - pairs)
                     distinct, at = np.unique(grams, return_inverse=True)
-                    counts = np.bincount(at, learned, len(distinct)).astype(np.uint32)
-                    cuts = [*np.searchsorted(distinct, edges).tolist(), len(distinct)]
-                    for shard, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                        if b > a:
-                            for k, v in zip(out, (shard, pairs, row["block"], packed_rising(distinct[a:b]), packed(counts[a:b])), strict=True):
-                                out[k].append(v)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(v, t) for v, t in zip(out.values(), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)], list(out))
+                    out += _split(distinct, np.bincount(at, learned, len(distinct)).astype(np.uint64), pairs, row["block"], 0, ranges, ranges)
+                yield pa.RecordBatch.from_arrays(_asked_columns(out), list(_ASKED))
 
     return run
 
 
-def _answers(asked: pa.Table) -> pa.Table:
-    """Corpus counts for each request of a shard, in the order asked; and what is new in it."""
+def _together(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes of some requests, where each asked one is among them, and the ends of the requests."""
     hashes = [unpacked_rising(x) for x in asked["hashes"].to_pylist()]
-    counts = np.concatenate([unpacked(x, np.uint32) for x in asked["counts"].to_pylist()])
     distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.bincount(at, counts).astype(np.uint64)
-    words = 0 if asked["pairs"][0].as_py() else distinct != _BEFORE
-    mine = totals[at]
-    ends = np.cumsum([len(h) for h in hashes])
-    n = asked.num_rows
+    return distinct, at, np.cumsum([len(h) for h in hashes])
+
+
+def _summed(asked: pa.Table, at: np.ndarray) -> np.ndarray:
+    return np.bincount(at, np.concatenate([unpacked(x, np.uint64) for x in asked["counts"].to_pylist()])).astype(np.uint64)
+
+
+def _merged(fan: int, ranges: int):
+    """The requests of a group of blocks for one range as one request, split into ``fan`` of ``ranges``."""
+    def run(asked: pa.Table) -> pa.Table:
+        distinct, at, _ = _together(asked)
+        shard, pairs, group = (asked[c][0].as_py() for c in ("shard", "pairs", "group"))
+        return pa.table(_asked_columns(_split(distinct, _summed(asked, at), pairs, group, shard * fan, fan, ranges)), list(_ASKED))
+
+    return run
+
+
+def _answered(asked: pa.Table, totals: np.ndarray, ends: np.ndarray, known: int, seen: int) -> pa.Table:
+    """Each request's part of ``totals``; ``known`` and ``seen`` stand in one row, so that they can be summed."""
+    rest = [0] * (asked.num_rows - 1)
     return pa.table({
         "shard": asked["shard"], "pairs": asked["pairs"], "block": asked["block"],
-        "totals": pa.array([packed(mine[b - len(h):b]) for h, b in zip(hashes, ends, strict=True)], pa.binary()),
-        "known": pa.array([int(((totals > 0) & words).sum()), *[0] * (n - 1)], pa.int64()),
-        "seen": pa.array([int((totals * words).sum()), *[0] * (n - 1)], pa.int64()),
+        "totals": pa.array([packed(totals[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary()),
+        "known": pa.array([known, *rest], pa.int64()), "seen": pa.array([seen, *rest], pa.int64()),
     })
 
 
+def _answers(asked: pa.Table) -> pa.Table:
+    """Corpus counts for each request of a shard, in the order asked; and how many words it knows and saw."""
+    distinct, at, ends = _together(asked)
+    totals = _summed(asked, at)
+    words = 0 if asked["pairs"][0].as_py() else distinct != _BEFORE
+    return _answered(asked, totals[at], ends, int(((totals > 0) & words).sum()), int((totals * words).sum()))
+
+
+def _handed_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    """The answers to a merged request, for each of the requests that it was merged from."""
+    _, at, ends = _together(asked)
+    totals = np.concatenate([unpacked(x, np.uint64) for x in answers.sort_by("shard")["totals"].to_pylist()])
+    return _answered(asked, totals[at], ends, pc.sum(answers["known"]).as_py(), pc.sum(answers["seen"]).as_py())
+
+
+def _spread(shards: int) -> tuple[int, int]:
+    """In how many steps requests reach their shards, and into how many ranges each step splits them."""
+    steps = 1
+    while FAN_OUT ** steps < shards:
+        steps += 1
+    fan = int(shards ** (1 / steps))
+    while fan ** steps < shards:
+        fan += 1
+    return steps, fan
+
+
+def requests(blocks: DataFrame, shards: int) -> list[DataFrame]:
+    """What blocks ask for, step by step; the last step's requests are by shard.
+
+    In each step a sender splits what it asks into at most ``FAN_OUT`` ranges, and there are about
+    as many senders as blocks, so the number of requests grows in proportion to the corpus.
+    """
+    steps, fan = _spread(shards)
+    asked = [blocks.mapInArrow(_requests(fan), _ASKED_SQL)]
+    senders = blocks.count() if steps > 1 else 0
+    for step in range(1, steps):
+        senders = -(-senders // fan) or 1
+        asked[-1] = asked[-1].withColumn("group", F.pmod(F.xxhash64("block"), F.lit(senders)))
+        asked.append(asked[-1].groupBy("shard", "pairs", "group").applyInArrow(_merged(fan, fan ** (step + 1)), _ASKED_SQL))
+    return asked
+
+
+def _corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
+    """For each block, the corpus counts of its distinct words and pairs, in ranges of their hashes."""
+    _, fan = _spread(shards)
+    *merged, last = requests(blocks, shards)
+    answers = last.groupBy("shard", "pairs").applyInArrow(_answers, _ANSWERED_SQL)
+    for asked in reversed(merged):
+        back = answers.withColumn("range", F.floor(F.col("shard") / fan).cast("int")).groupBy("range", "pairs", "block")
+        answers = asked.groupBy("shard", "pairs", "group").cogroup(back).applyInArrow(_handed_back, _ANSWERED_SQL)
+    return answers
+
+
 def _automaton_scores(ids: np.ndarray, sizes: np.ndarray, count: np.ndarray, single: np.ndarray, first: np.ndarray, pair_count: np.ndarray, size: int) -> list[float]:
     """log10 probability of each text.
 
@@ -191,8 +268,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     blocks = rows.mapInArrow(_pack, f"block long, keys array<{kind}>, learn array<boolean>, vocabulary binary, ids binary, sizes binary").checkpoint()
     grams = blocks.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
     shards = -(-grams // SHARD_GRAMS) or 1
-    asked = blocks.mapInArrow(_requests(shards), "shard int, pairs int, block long, hashes binary, counts binary")
-    answers = asked.groupBy("shard", "pairs").applyInArrow(_answers, "shard int, pairs int, block long, totals binary, known long, seen long").checkpoint()
+    answers = _corpus_counts(blocks, shards).checkpoint()
     whole = answers.agg(F.sum("known").alias("all_known"), F.sum("seen").alias("all_seen"))
     told = answers.select("shard", "pairs", "block", "totals").crossJoin(whole)
     result = f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -58,6 +58,30 @@ def test_many_blocks_and_shards(spark, monkeypatch):
     check(spark, corpus(), 9)
 
 
+def test_requests_that_travel_in_steps(spark, monkeypatch):
+    steps = []
+    spread = lm_score._spread
+    monkeypatch.setattr(lm_score, "SHARD_GRAMS", 300)
+    monkeypatch.setattr(lm_score, "FAN_OUT", 3)
+    monkeypatch.setattr(lm_score, "_spread", lambda shards: steps.append(spread(shards)[0]) or spread(shards))
+    assert spread(27) == (3, 3) and spread(10) == (3, 3) and spread(3) == (1, 3)
+    check(spark, corpus(), 9)
+    assert min(steps) > 1
+
+
+def test_requests_grow_in_proportion_to_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "FAN_OUT", 4)
+    rng = random.Random(2)
+    sent = {}
+    for size in (8, 32):  # a block for each partition, and twice as many shards
+        rows = [(i, " ".join(str(rng.randrange(10**6)) for _ in range(300)), True) for i in range(size)]
+        df = spark.createDataFrame(rows, "key long, text string, learn boolean").repartitionByRange(size, "key").select("key", "learn", "text")
+        blocks = df.mapInArrow(lm_score._pack, "block long, keys array<long>, learn array<boolean>, vocabulary binary, ids binary, sizes binary")
+        sent[size] = [asked.count() for asked in lm_score.requests(blocks, 2 * size)]
+        assert max(sent[size]) <= 2 * 4 * 1.5 * size
+    assert sum(sent[32]) < 8 * sum(sent[8])
+
+
 def test_nothing_to_learn_from(spark):
     check(spark, [(1, "a b", False), (2, None, None)])
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
