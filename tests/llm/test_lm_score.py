@@ -61,12 +61,12 @@ def test_many_blocks_and_shards(spark, monkeypatch):
 def test_requests_that_travel_in_steps(spark, monkeypatch):
     steps = []
     spread = lm_score._spread
-    monkeypatch.setattr(lm_score, "SHARD_GRAMS", 300)
+    monkeypatch.setattr(lm_score, "SHARD_GRAMS", 40)
     monkeypatch.setattr(lm_score, "FAN_OUT", 3)
     monkeypatch.setattr(lm_score, "_spread", lambda shards: steps.append(spread(shards)[0]) or spread(shards))
     assert spread(27) == (3, 3) and spread(10) == (3, 3) and spread(3) == (1, 3)
     check(spark, corpus(), 9)
-    assert min(steps) > 1
+    assert min(steps) > 1, steps
 
 
 def test_requests_grow_in_proportion_to_the_corpus(spark, monkeypatch):
