@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from skyroute.llm.byte_gru import ByteGru
-from skyroute.llm.texts import buffer, hashed_sample, map_texts, quoted
+from skyroute.llm.texts import buffer, hashed_excerpt, hashed_sample, map_texts, quoted
 
 UNKNOWN = "und"
 SEGMENT = 48
@@ -54,9 +54,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     ``SAMPLE_CHARS`` characters from a place that its key decides.
     """
     known = labelled.where(F.col(quoted(lang)).isNotNull())
-    spare = F.greatest(F.length(F.col(quoted(text))) - SAMPLE_CHARS, F.lit(0)) + 1
-    start = (F.pmod(F.xxhash64(F.col(quoted(key)), F.lit("start")), spare) + 1).cast("int")
-    excerpt = F.substring(F.col(quoted(text)), start, F.lit(SAMPLE_CHARS))
+    excerpt = hashed_excerpt(key, text, SAMPLE_CHARS)
     rows = hashed_sample(known, key, SAMPLE_DOCS, lang).select(F.col(quoted(lang)).alias("lang"), excerpt.alias("text")).where(r"text RLIKE '\\p{L}'").distinct().collect()
     rows = sorted(map(tuple, rows))
     languages = sorted({name for name, _ in rows})

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from skyroute.llm.span_crf import MAX_CHARS, SpanCrf, luhn, reach
-from skyroute.llm.texts import buffer, hashed_sample, map_texts, quoted
+from skyroute.llm.texts import buffer, hashed_excerpt, hashed_sample, map_texts, quoted
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents in the training sample, and the characters read from each.
+#: Documents in the training sample, the characters read from each, and the data and other numbers
+#: taken from those.
 SAMPLE_DOCS = 3000
 SAMPLE_CHARS = 20_000
+SAMPLE_EACH = 3
 #: Stretches of text that the field learns from, at most.
 SAMPLE_STRETCHES = 1500
 
@@ -134,16 +136,24 @@ def _example(before: str, datum: str, after: str, kind: str | None) -> tuple[str
     return text[lo:hi], [(at - lo, at - lo + len(datum), kind)] if kind else []
 
 
+def _drawn(rng: random.Random, found: list) -> list:
+    return rng.sample(found, min(SAMPLE_EACH, len(found)))
+
+
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> SpanCrf:
-    """A field that tells personal data from other numbers, learned from a bounded sample."""
+    """A field that tells personal data from other numbers, learned from a bounded sample.
+
+    Long texts give an excerpt from a place that their key decides, and examples are drawn from
+    anywhere in it, so data that stand late in a text are learned like any other.
+    """
     sample = hashed_sample(docs.where(F.col(quoted(text)).rlike("[0-9@]")), key, SAMPLE_DOCS)
-    rows = sorted({r[0] for r in sample.select(F.substring(F.col(quoted(text)), 1, SAMPLE_CHARS)).collect()})
+    rows = sorted({r[0] for r in sample.select(hashed_excerpt(key, text, SAMPLE_CHARS)).collect()})
     rng = random.Random(4)
     examples: list[tuple[str, list[tuple[int, int, str]]]] = []
     for doc in rows:
         spans = pattern_spans(doc)
-        examples += [(doc[a:b][:400], []) for a, b in _stretches(doc, spans)[:3]]
-        for k, (a, b, kind) in enumerate(spans[:3]):
+        examples += [(doc[a:b][:400], []) for a, b in _drawn(rng, _stretches(doc, spans))]
+        for k, (a, b, kind) in _drawn(rng, list(enumerate(spans))):
             before = doc[max([a - MAX_CHARS, 0, *(end for _, end, _ in spans[:k])]):a]
             after = doc[b:min([b + MAX_CHARS, *(start for start, _, _ in spans[k + 1:k + 2])])]
             for datum in (_respelled(rng, doc[a:b], kind), doc[a:b]):

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -172,6 +172,13 @@ def split_words(texts: pa.LargeStringArray, word_bytes: np.ndarray) -> Words:
     )
 
 
+def hashed_excerpt(key: str, text: str, size: int) -> Column:
+    """``size`` characters of a text (all, if fewer), from a place that its key decides."""
+    spare = F.greatest(F.length(F.col(quoted(text))) - size, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64(F.col(quoted(key)), F.lit("start")), spare) + 1).cast("int")
+    return F.substring(F.col(quoted(text)), start, F.lit(size))
+
+
 def hashed_sample(rows: DataFrame, key: str, size: int, by: str | None = None) -> DataFrame:
     """About ``size`` rows (for each value of ``by``, if given), chosen by a hash of ``key``.
 

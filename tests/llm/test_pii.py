@@ -51,6 +51,15 @@ def test_patterns_equal_plain_expressions():
     assert len(pii.pattern_spans(long)) == 51
 
 
+def test_training_reaches_the_end_of_long_texts(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(pii.SpanCrf, "fit", lambda self, examples: learned.extend(examples))
+    filler = "word " * 20_000
+    docs = spark.createDataFrame([(i, f"{filler}{'a@b.c ' * 10}late{i}@mail.example " + "1 word " * 3000) for i in range(60)], "doc_id long, text string")
+    pii.train(docs)
+    assert any(re.search("late[0-9]+ ?@", text) for text, _ in learned)
+
+
 def test_field_adds_other_spellings_and_leaves_numbers_alone(spark):
     rows, n = [], 0
     for i in range(400):
