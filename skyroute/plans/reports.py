@@ -127,8 +127,11 @@ FROM route_counts GROUP BY DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME
 
 
 def current_route_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report lines reduced to their latest delivery (one row per report line)."""
-    return current_state.latest_per_key(tables.route_counts(spark, input_dir))
+    """Report lines reduced to their latest delivery (one row per report line).
+
+    Rows are placed by report first, so picking the latest and later steps per report move none again.
+    """
+    return current_state.latest_per_key(tables.route_counts(spark, input_dir).repartition("report_id"))
 
 
 # The current state of route_counts as a DuckDB relation, shared by the SQL below.
@@ -141,8 +144,8 @@ _CURRENT_SQL = """
 def route_year_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flights and contributing reports per (year, destination, origin) in the current state."""
     cur = current_route_counts(spark, input_dir)
-    # Distinct reports are counted in two grouped steps (per report, then per route), both
-    # partially aggregated; one exchange fewer than a distinct-count aggregate.
+    # Distinct reports are counted in two grouped steps: per report, where the rows already are,
+    # and then per route, partially aggregated.
     per_report = cur.groupBy("year", DEST, ORIGIN, "report_id").agg(F.sum("count").alias("_s"))
     return per_report.groupBy("year", DEST, ORIGIN).agg(
         F.sum("_s").alias("count"), F.count(F.lit(1)).alias("reports")

@@ -75,3 +75,12 @@ def test_recorded_sums_and_means(spark):
     assert means["Anguilla"] == 26.333333333333332
     assert means["Russia"] == 186.16666666666666
     assert (means["Malaysia"], means["Singapore"], means["Afghanistan"], means["Chad"]) == (1.8, 20.4, 8.0, 1.0)
+
+
+def _moves(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange") - plan.count("BroadcastExchange")
+
+
+def test_route_year_totals_move_lines_once(spark, sf_dir):
+    assert _moves(reports.route_year_totals(spark, sf_dir)) == 2  # the lines, then the totals of routes
