@@ -144,9 +144,14 @@ def oversized_route_counts(spark: SparkSession, input_dir: str, times: int = OVE
 
     Medians come from how often each count occurs on a route, in order of size: a busy route is
     sorted as a stream and never held as a list.  Only the counts found too large meet the lines.
+    Both are written to the shared job folder: the lines, which are read twice, are worked out once,
+    and the counts have a known size, so a few of them are sent to the lines and not the reverse.
     """
-    lines = current_state.latest_per_key(tables.route_counts(spark, input_dir)).where(F.col(DEST).isNotNull() & F.col(ORIGIN).isNotNull())
-    counts = lines.where(F.col("count").isNotNull()).groupBy(DEST, ORIGIN, "count").agg(F.count(F.lit(1)).alias("n"))
+    base = run_dir(spark, "oversized_route_counts")
+    latest = current_state.latest_per_key(tables.route_counts(spark, input_dir).repartition("report_id"))
+    latest = latest.where(F.col(DEST).isNotNull() & F.col(ORIGIN).isNotNull() & F.col("count").isNotNull()).drop("reported_at")
+    lines = materialize(latest, f"{base}/lines")
+    counts = lines.groupBy(DEST, ORIGIN, "count").agg(F.count(F.lit(1)).alias("n"))
     route = Window.partitionBy(DEST, ORIGIN)
     rising = route.orderBy("count")
     placed = counts.withColumns({"last": F.sum("n").over(rising), "all": F.sum("n").over(route.orderBy("count").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
@@ -157,7 +162,8 @@ def oversized_route_counts(spark: SparkSession, input_dir: str, times: int = OVE
 
     middle = (value_at(F.floor((F.col("all") + 1) / 2)) + value_at(F.floor(F.col("all") / 2) + 1)) / 2
     large = placed.withColumn("usual_count", middle).where((F.col("usual_count") > 0) & (F.col("count") > times * F.col("usual_count")))
-    return lines.join(large.select(DEST, ORIGIN, "count", "usual_count"), [DEST, ORIGIN, "count"]).select(
+    large = materialize(large.select(DEST, ORIGIN, "count", "usual_count"), f"{base}/large")
+    return lines.join(large, [DEST, ORIGIN, "count"]).select(
         "report_id", "line_no", "year", DEST, ORIGIN, "count", "usual_count")
 
 

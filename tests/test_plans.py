@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyroute.operators import partitioning
-from skyroute.plans import landings, reports, row_ops
+from skyroute.plans import landings, reports, row_ops, summaries
 
 
 def plan_of(df) -> str:
@@ -84,3 +84,7 @@ def _moves(df):
 
 def test_route_year_totals_move_lines_once(spark, sf_dir):
     assert _moves(reports.route_year_totals(spark, sf_dir)) == 2  # the lines, then the totals of routes
+
+
+def test_oversized_counts_do_not_move_lines_again(spark, sf_dir):
+    assert _moves(summaries.oversized_route_counts(spark, sf_dir)) == 0
