@@ -14,6 +14,7 @@ is one full shuffle; only later ones are saved.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,24 @@ def place_by_java_hash(df: DataFrame, key: str, num_partitions: int) -> DataFram
     return place_by_id(with_java_partition_id(df, key, num_partitions), num_partitions)
 
 
+def place_in_files(ids: DataFrame, num_partitions: int, id_col: str = PARTITION_ID) -> DataFrame:
+    """Place whole rows by ``id_col``, each partition read from files of its own.
+
+    A placed partition is read by one task, however large it is.  Columnar files are several times
+    smaller than rows in a shuffle, and many tasks write a large partition.  Partition ``i`` of the
+    result holds the rows with id ``i``; an id without rows has an empty one.
+    """
+    if num_partitions < 1:
+        raise ValueError("num_partitions must be at least 1")
+    path = f"{run_dir(ids.sparkSession, 'placed')}/rows"
+    ids.hint("rebalance", id_col).write.partitionBy(id_col).parquet(path)
+    rows = ids.sparkSession.read.schema(ids.schema).parquet(path).select(*ids.columns)
+    parts = [rows.where(F.col(id_col) == i).coalesce(1) for i in range(num_partitions)]
+    # Spark merges a union of single partitions into one.  The last part, which has no files and so
+    # no partition, keeps them apart.
+    return reduce(DataFrame.union, [*parts, rows.where(F.col(id_col) == num_partitions)])
+
+
 def hot_key_rule(
     key: Column, hot: Column, num_partitions: int, spread: Column
 ) -> Column:
@@ -92,7 +111,7 @@ def place_by_rule_hot_key(df: DataFrame, key: str, num_partitions: int) -> DataF
     hot = most_frequent(df, key)
     rule = hot_key_rule(F.col(key), hot, num_partitions, F.col(_HASH))
     ids = with_java_hash(df, key).select(rule.alias(PARTITION_ID), *df.columns)
-    return place_by_id(ids, num_partitions)
+    return place_in_files(ids, num_partitions)
 
 
 def reduce_placed(placed: DataFrame, key: str, aggs: Sequence[Column], id_col: str = PARTITION_ID) -> DataFrame:

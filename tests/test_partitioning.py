@@ -148,3 +148,14 @@ def test_key_by_keeps_key_in_value(spark):
 def test_rejects_bad_partition_count(n):
     with pytest.raises(ValueError):
         java_partition_id("k", n)
+
+
+@pytest.mark.parametrize("place", [placement.partition_by_rule_hot_origin])
+def test_placed_rows_are_read_from_files(spark, tmp_path, place):
+    df = spark.createDataFrame([(i, 1, 2015, "A", o, 1) for i, o in enumerate(["Aa", "Aa", "BB", None])],
+                               "report_id long, line_no int, year int, DEST_COUNTRY_NAME string, ORIGIN_COUNTRY_NAME string, count long")
+    df.selectExpr("*", "TIMESTAMP_NTZ'2016-01-01 00:00:00' AS reported_at").write.parquet(f"{tmp_path}/route_counts.parquet")
+    placed = place(spark, str(tmp_path))
+    assert "Exchange" not in placed._jdf.queryExecution().executedPlan().toString()
+    assert placed.rdd.getNumPartitions() == 10  # most of them without rows
+    assert placed.where(F.spark_partition_id() == F.col("partition_id")).count() == 4
