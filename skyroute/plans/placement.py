@@ -46,7 +46,7 @@ def origin_partition_ids(spark: SparkSession, input_dir: str) -> DataFrame:
 def place_rows_by_origin(spark: SparkSession, input_dir: str, num_partitions: int = NUM_PARTITIONS) -> DataFrame:
     """Every line moved to partition ``pmod(java_hash(origin), n)``; ``n`` partitions."""
     rc = tables.route_counts(spark, input_dir)
-    return partitioning.place_by_java_hash(rc, ORIGIN, num_partitions)
+    return partitioning.place_in_files(partitioning.with_java_partition_id(rc, ORIGIN, num_partitions), num_partitions)
 
 
 def origin_partition_sizes(spark: SparkSession, input_dir: str, num_partitions: int = NUM_PARTITIONS) -> DataFrame:
@@ -68,7 +68,7 @@ def reduce_by_key_placed(spark: SparkSession, input_dir: str, num_partitions: in
     bounds the parallelism of both the placement and the reduction; large inputs should
     use many more partitions than the default ten.
     """
-    placed = place_rows_by_origin(spark, input_dir, num_partitions)
+    placed = partitioning.place_by_java_hash(tables.route_counts(spark, input_dir), ORIGIN, num_partitions)
     return partitioning.reduce_placed(
         placed,
         ORIGIN,

@@ -150,7 +150,7 @@ def test_rejects_bad_partition_count(n):
         java_partition_id("k", n)
 
 
-@pytest.mark.parametrize("place", [placement.partition_by_rule_hot_origin])
+@pytest.mark.parametrize("place", [placement.place_rows_by_origin, placement.partition_by_rule_hot_origin])
 def test_placed_rows_are_read_from_files(spark, tmp_path, place):
     df = spark.createDataFrame([(i, 1, 2015, "A", o, 1) for i, o in enumerate(["Aa", "Aa", "BB", None])],
                                "report_id long, line_no int, year int, DEST_COUNTRY_NAME string, ORIGIN_COUNTRY_NAME string, count long")
