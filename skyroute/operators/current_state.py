@@ -82,8 +82,12 @@ def restatement_diffs(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row; nulls compare equal, text compares exactly."""
-    return df.distinct()
+    """One row per distinct row; nulls compare equal, text compares exactly.
+
+    Rows are spread by their values first.  Few rows repeat, so collecting distinct ones while the
+    input is read would only hold most of a file's rows in memory.
+    """
+    return df.repartition(*df.columns).distinct()
 
 
 # ---------------------------------------------------------------------------------------

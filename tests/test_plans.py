@@ -88,3 +88,8 @@ def test_route_year_totals_move_lines_once(spark, sf_dir):
 
 def test_oversized_counts_do_not_move_lines_again(spark, sf_dir):
     assert _moves(summaries.oversized_route_counts(spark, sf_dir)) == 0
+
+
+def test_distinct_rows_are_not_collected_before_they_move(spark, sf_dir):
+    plan = reports.dedupe_report_lines(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange", 1)[1]
