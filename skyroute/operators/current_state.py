@@ -18,28 +18,34 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyroute.operators import commits
+from skyroute.workspace import materialize
 
 LINE_KEY = ("report_id", "line_no")
 VERSION_COLUMN = "reported_at"
 
 
+def _latest_first(df: DataFrame, keys: Sequence[str], version: str) -> WindowSpec:
+    """The rows of each key from the greatest ``version`` down, ties by the other columns."""
+    others = [c for c in df.columns if c not in keys and c != version]
+    return Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others])
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str] = LINE_KEY,
     version: str = VERSION_COLUMN,
 ) -> DataFrame:
     """For each key the row with the greatest ``version``; all columns kept, in order."""
-    others = [c for c in df.columns if c not in keys and c != version]
-    order = Window.partitionBy(*keys).orderBy(
-        F.col(version).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others]
-    )
-    return df.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    rank = F.row_number().over(_latest_first(df, keys, version))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def first_and_last(
@@ -96,43 +102,43 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 MERGE_PARTITION = "merge"
 BUCKET_PARTITION = "key_bucket"
+# 1 for a row that became current with a merge, -1 for the row that it replaced.
+SIGN = "sign"
 # Hash buckets of a new current-state table; a table keeps the number it was made with.
 DEFAULT_BUCKETS = 64
 
 
-def _read_buckets(spark: SparkSession, target: str, schema: T.StructType, folders: dict[str, str]) -> DataFrame:
-    """The rows of the given buckets, each from the merge that last wrote it."""
-    partitions = [T.StructField(MERGE_PARTITION, T.StringType()), T.StructField(BUCKET_PARTITION, T.IntegerType())]
+def _read_merges(spark: SparkSession, target: str, schema: T.StructType, merges: Sequence[str]) -> DataFrame:
+    """What the given merges changed: their rows with ``sign`` and ``key_bucket``."""
+    stored = T.StructType([*schema.fields, T.StructField(SIGN, T.IntegerType()), T.StructField(BUCKET_PARTITION, T.IntegerType())])
+    if not merges:
+        return spark.createDataFrame([], stored)
     root = target.rstrip("/")
-    paths = [f"{root}/{MERGE_PARTITION}={merge}/{BUCKET_PARTITION}={bucket}" for bucket, merge in sorted(folders.items())]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(T.StructType([*schema.fields, *partitions])).option("basePath", root).parquet(*paths)
-    return rows.drop(MERGE_PARTITION, BUCKET_PARTITION)
+    paths = [f"{root}/{MERGE_PARTITION}={merge}/{BUCKET_PARTITION}=*" for merge in merges]  # as one list, looked through at once
+    return spark.read.schema(stored).option("basePath", root).parquet(*paths).select(*stored.fieldNames())
 
 
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
     """The current state of a current-state table, or None when nothing was merged yet.
 
-    The last commit names, for each hash bucket, the merge whose folder holds its current
-    rows; only those folders are read.
+    The last commit names the merges that count.  Each holds only what it changed, so once a merge has
+    replaced rows, the latest row of each key is picked while reading.
     """
     number, state = commits.latest(spark, target)
-    return _read_buckets(spark, target, schema, state["current"]) if number else None
+    if not number:
+        return None
+    rows = _read_merges(spark, target, schema, state["merges"]).where(F.col(SIGN) == 1).select(*schema.fieldNames())
+    return latest_per_key(rows, state["keys"], state["version"]) if state["replaced"] else rows
 
 
-def changes_since(spark: SparkSession, target: str, schema: T.StructType, seen: dict[str, str]) -> tuple[DataFrame, dict[str, str]]:
-    """What became of a current-state table since the state ``seen``, and its state now.
+def changes_since(spark: SparkSession, target: str, schema: T.StructType, seen: int) -> tuple[DataFrame, int]:
+    """What became of a current-state table since its first ``seen`` changes, and their number now.
 
-    A state names the merge that last wrote each bucket; a new reader has seen ``{}``.  Returns the present rows
-    of all buckets written since with ``sign`` 1, and those they held before with -1, so sums of
-    signed values tell how totals changed, whatever merges lie in between.
+    Rows that became current have ``sign`` 1 and those they replaced -1, so sums of signed values
+    tell how totals changed, whatever merges lie in between.  A new reader has seen 0.
     """
-    current = commits.latest(spark, target)[1].get("current", {})
-    new = {b: m for b, m in current.items() if seen.get(b) != m}
-    old = {b: m for b, m in seen.items() if b in new}
-    now, before = (_read_buckets(spark, target, schema, folders).withColumn("sign", F.lit(sign)) for folders, sign in ((new, 1), (old, -1)))
-    return now.union(before), current
+    merges = commits.latest(spark, target)[1].get("merges", [])
+    return _read_merges(spark, target, schema, merges[seen:]).drop(BUCKET_PARTITION), len(merges)
 
 
 def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -165,31 +171,43 @@ def merge_latest(
     order, and merging the same deliveries again gives the same content.
 
     Rows are spread over ``buckets`` hash buckets of the ``bucket_by`` columns (a subset
-    of ``keys``, so a key lives in one bucket).  A merge reads and rewrites only the
-    buckets its deliveries touch, in a folder of its own, and the commit record then points
-    to it; nothing is deleted.  What it inserts and replaces is counted as it is written.  A
-    merge that is lost half-way leaves the previous state current.  If another merge commits
-    meanwhile, this one starts again from the new state.  A table made with another number of
-    buckets is refused.
+    of ``keys``, so a key lives in one bucket).  A merge writes only what it changes, in a folder
+    of its own: the rows that become current and those they replace.  Of the rows held already it
+    moves only those that share their ``bucket_by`` values with a delivery.  The commit record then
+    adds the folder to the table; nothing is deleted.  A merge that is lost half-way leaves the
+    previous state current.  If another merge commits meanwhile, this one starts again from the
+    new state.  A table made with another number of buckets is refused.
     """
     if not set(bucket_by) <= set(keys):
         raise ValueError("bucket_by must be a subset of keys")
     number, state = commits.latest(spark, target)
     if number and state["buckets"] != buckets:
         raise ValueError(f"{target} has {state['buckets']} buckets, not {buckets}")
-    current = state.get("current", {})
-    touched = {str(r[0]) for r in deliveries.select(key_bucket(bucket_by, buckets)).distinct().collect()}  # at most `buckets`
-    old = _read_buckets(spark, target, deliveries.schema, {b: m for b, m in current.items() if b in touched})
-    # Of rows equal in everything else, the one held already is kept, so it does not count as replaced.
-    rows = old.withColumn("_held", F.lit(True)).unionByName(deliveries.withColumn("_held", F.lit(False)))
-    merged = latest_per_key(rows.withColumn("_known", F.max("_held").over(Window.partitionBy(*keys))), keys, version)
-    merge, counted = uuid.uuid4().hex, Observation()
-    # Rebalanced by bucket: small buckets share a task, and a large one is split by its size.
-    placed = merged.withColumn(BUCKET_PARTITION, key_bucket(bucket_by, buckets)).hint("rebalance", BUCKET_PARTITION)
-    placed.observe(counted, F.count_if(~F.col("_known")).alias("inserted"), F.count_if(F.col("_known") & ~F.col("_held")).alias("replaced")).drop(
-        "_held", "_known").write.partitionBy(BUCKET_PARTITION).parquet(f"{target.rstrip('/')}/{MERGE_PARTITION}={merge}")
+    merges, merge, root = state.get("merges", []), uuid.uuid4().hex, target.rstrip("/")
+    bucket = key_bucket(bucket_by, buckets)
+    rows = deliveries.withColumn("_held", F.lit(False))
+    if merges:
+        # Written first, so that their size is known: few are sent to every task that reads held rows.
+        delivered = materialize(deliveries.select(*bucket_by).distinct(), f"{root}/_delivered/{merge}")
+        touched = [r[0] for r in delivered.select(bucket).distinct().collect()]  # at most `buckets`
+        held = _read_merges(spark, target, deliveries.schema, merges).where((F.col(SIGN) == 1) & F.col(BUCKET_PARTITION).isin(touched))
+        same = reduce(and_, [held[c].eqNullSafe(delivered[c]) for c in bucket_by])
+        held = latest_per_key(held.join(delivered, same, "left_semi").select(*deliveries.columns), keys, version)
+        rows = held.withColumn("_held", F.lit(True)).unionByName(rows)
+    # Rows move once, by bucket, which also brings the versions of a key together.  Of rows equal in
+    # everything else, the one held already comes first, so it does not count as replaced.
+    rows = rows.withColumn(BUCKET_PARTITION, bucket).repartition(BUCKET_PARTITION)
+    rank = F.row_number().over(_latest_first(rows, [BUCKET_PARTITION, *keys], version))
+    changed = rows.withColumn("_rank", rank).where((F.col("_rank") == 1) != F.col("_held"))
+    changed = changed.withColumn(SIGN, F.when(F.col("_held"), -1).otherwise(1)).drop("_rank", "_held")
+    counted = Observation()
+    changed.observe(counted, F.count_if(F.col(SIGN) == 1).alias("current"), F.count_if(F.col(SIGN) == -1).alias("replaced")).write.partitionBy(
+        BUCKET_PARTITION).parquet(f"{root}/{MERGE_PARTITION}={merge}")
+    current, replaced = counted.get["current"], counted.get["replaced"]
     try:
-        commits.commit(spark, target, number + 1, {"buckets": buckets, "current": current | dict.fromkeys(touched, merge)})
+        commits.commit(spark, target, number + 1, {
+            "buckets": buckets, "keys": list(keys), "version": version, "merges": merges + [merge] * (current > 0),
+            "replaced": state.get("replaced", 0) + replaced})
     except commits.CommitConflict:
         return merge_latest(spark, target, deliveries, keys, version, bucket_by, buckets)
-    return Merge(number + 1, counted.get["inserted"], counted.get["replaced"])
+    return Merge(number + 1, current - replaced, replaced)

@@ -134,12 +134,15 @@ def yearly_delivery_merges(
 
     Returns ``delivery_year, inserted, replaced, target_rows, SumCounting``.  The years are run
     in order; a later call with the same ``target`` (default: a new one) goes on from there.
-    ``buckets`` should grow with the table: a merge rewrites every bucket that it touches.
+    The table's rows and flights are carried on from run to run by what each merge changed.
     """
     target, log = target or f"{run_dir(spark, 'yearly_delivery_merges')}/current", []
+    seen = rows = counted = flights = 0
     for year, merge in _merge_years(spark, input_dir, target, buckets):
-        rows, flights = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).agg(F.count(F.lit(1)), F.sum("count")).first()
-        log.append((year, merge.inserted, merge.replaced, rows, flights))
+        changes, seen = current_state.changes_since(spark, target, tables.ROUTE_COUNTS_SCHEMA, seen)
+        signed = F.sum("sign"), F.sum(F.when(F.col("count").isNotNull(), F.col("sign"))), F.sum(F.col("count") * F.col("sign"))
+        rows, counted, flights = (total + (change or 0) for total, change in zip((rows, counted, flights), changes.agg(*signed).first(), strict=True))
+        log.append((year, merge.inserted, merge.replaced, rows, flights if counted else None))
     return spark.createDataFrame(log, "delivery_year int, inserted bigint, replaced bigint, target_rows bigint, SumCounting bigint")
 
 
@@ -149,13 +152,13 @@ _TOTALS = "DEST_COUNTRY_NAME string, flights bigint, counted bigint, old_total b
 def update_destination_totals(spark: SparkSession, lines: str, totals: str) -> DataFrame:
     """Bring the destination totals at ``totals`` up to date with the current-state table at ``lines``.
 
-    Only buckets that merges wrote since the last update are read.  The commit that makes the new
+    Only what merges changed since the last update is read.  The commit that makes the new
     totals current also says which state of the lines they reflect, so an update that is lost
     half-way is simply made up for by the next.  Returns the totals that changed:
     ``DEST_COUNTRY_NAME, old_total, new_total``, null where no line has a count.
     """
     number, state = commits.latest(spark, totals)
-    changes, reflected = current_state.changes_since(spark, lines, tables.ROUTE_COUNTS_SCHEMA, state.get("reflected", {}))
+    changes, reflected = current_state.changes_since(spark, lines, tables.ROUTE_COUNTS_SCHEMA, state.get("reflected", 0))
     changes = changes.groupBy(DEST).agg(
         F.sum(F.col("count") * F.col("sign")).alias("flights"), F.sum(F.when(F.col("count").isNotNull(), F.col("sign"))).alias("counted"))
     rows = changes.select(DEST, "flights", "counted", F.lit(None).cast("bigint").alias("old_total"))

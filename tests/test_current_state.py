@@ -66,7 +66,8 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     current_state.merge_latest(spark, target, df.where("report_id = 1 AND reported_at < '2021-01-01'"), buckets=8)
     merges = list((tmp_path / "t").glob("merge=*"))
     assert len(merges) == 3
-    assert all(len(list(m.glob("key_bucket=*"))) == 1 for m in merges)
+    # The last one delivers nothing newer than what is held, so it has nothing to write.
+    assert sorted(len(list(m.glob("key_bucket=*"))) for m in merges) == [0, 1, 1]
     got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA).collect()
     assert bag(got) == bag(current_state.latest_per_key(df).collect())
 

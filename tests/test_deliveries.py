@@ -41,6 +41,8 @@ def test_yearly_merges_go_on_from_one_table(spark, small_dir, tmp_path):
     latest = current_state.latest_per_key(rc).collect()
     assert bag(current_state.read_current(spark, target, rc.schema).collect()) == bag(latest)
     assert sum(r.replaced for r in log) > 0
+    written = spark.read.option("recursiveFileLookup", "true").parquet(*map(str, (tmp_path / "t").glob("merge=*"))).count()
+    assert written == rows + 2 * sum(r.replaced for r in log)  # a replaced row, and the one in its place
     assert all((r.inserted, r.replaced, r.target_rows) == (0, 0, rows) for r in exports.yearly_delivery_merges(spark, small_dir, target).collect())
 
 
