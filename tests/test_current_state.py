@@ -72,6 +72,18 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert bag(got) == bag(current_state.latest_per_key(df).collect())
 
 
+def test_merge_writes_only_what_it_changes(spark, tmp_path):
+    target = str(tmp_path / "t")
+    held = [(report, line, 2019, "A", "B", 5, T0) for report in range(40) for line in range(50)]
+    current_state.merge_latest(spark, target, _df(spark, held), buckets=2)
+    news = [(7, 3, 2019, "A", "C", 6, T1), (99, 1, 2019, "A", "B", 1, T1), (8, 3, 2019, "A", "B", 5, T0)]
+    assert current_state.merge_latest(spark, target, _df(spark, news), buckets=2) == current_state.Merge(2, 1, 1)
+    changes, seen = current_state.changes_since(spark, target, tables.ROUTE_COUNTS_SCHEMA, 1)
+    assert bag(changes.collect()) == bag([(*held[7 * 50 + 3], -1), (*news[0], 1), (*news[1], 1)]) and seen == 2
+    got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA)
+    assert bag(got.collect()) == bag([r for r in held if r[:2] != (7, 3)] + news[:2])
+
+
 def test_merge_guards(spark, tmp_path):
     df = _df(spark, ROWS)
     target = str(tmp_path / "t")
