@@ -18,8 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -106,6 +105,8 @@ BUCKET_PARTITION = "key_bucket"
 SIGN = "sign"
 # Hash buckets of a new current-state table; a table keeps the number it was made with.
 DEFAULT_BUCKETS = 64
+# Delivered rows that one task of a merge sorts and writes, about 150 MB in memory.
+ROWS_PER_TASK = 1_000_000
 
 
 def _read_merges(spark: SparkSession, target: str, schema: T.StructType, merges: Sequence[str]) -> DataFrame:
@@ -184,22 +185,31 @@ def merge_latest(
     if number and state["buckets"] != buckets:
         raise ValueError(f"{target} has {state['buckets']} buckets, not {buckets}")
     merges, merge, root = state.get("merges", []), uuid.uuid4().hex, target.rstrip("/")
-    bucket = key_bucket(bucket_by, buckets)
+    bucket, group = key_bucket(bucket_by, buckets), F.xxhash64(*bucket_by)
+    # Written first, so that sizes are known before any row moves.
+    delivered = materialize(deliveries.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows")), f"{root}/_delivered/{merge}")
+    sizes = delivered.groupBy(F.pmod("_group", F.lit(buckets)).cast("int")).agg(F.sum("_rows"), F.count(F.lit(1))).collect()  # at most `buckets`
     rows = deliveries.withColumn("_held", F.lit(False))
-    if merges:
-        # Written first, so that their size is known: few are sent to every task that reads held rows.
-        delivered = materialize(deliveries.select(*bucket_by).distinct(), f"{root}/_delivered/{merge}")
-        touched = [r[0] for r in delivered.select(bucket).distinct().collect()]  # at most `buckets`
-        held = _read_merges(spark, target, deliveries.schema, merges).where((F.col(SIGN) == 1) & F.col(BUCKET_PARTITION).isin(touched))
-        same = reduce(and_, [held[c].eqNullSafe(delivered[c]) for c in bucket_by])
-        held = latest_per_key(held.join(delivered, same, "left_semi").select(*deliveries.columns), keys, version)
+    if merges and sizes:
+        held = _read_merges(spark, target, deliveries.schema, merges).where((F.col(SIGN) == 1) & F.col(BUCKET_PARTITION).isin([b for b, _, _ in sizes]))
+        # Groups that only share a hash do no harm: a held row without a delivery for its key stays as it is.
+        held = held.join(delivered, group == F.col("_group"), "left_semi").select(*deliveries.columns)
         rows = held.withColumn("_held", F.lit(True)).unionByName(rows)
-    # Rows move once, by bucket, which also brings the versions of a key together.  Of rows equal in
-    # everything else, the one held already comes first, so it does not count as replaced.
-    rows = rows.withColumn(BUCKET_PARTITION, bucket).repartition(BUCKET_PARTITION)
-    rank = F.row_number().over(_latest_first(rows, [BUCKET_PARTITION, *keys], version))
-    changed = rows.withColumn("_rank", rank).where((F.col("_rank") == 1) != F.col("_held"))
-    changed = changed.withColumn(SIGN, F.when(F.col("_held"), -1).otherwise(1)).drop("_rank", "_held")
+    # Rows move once, which also brings the versions of a key together.  A large bucket is split by key
+    # among several tasks, so that none has more to sort than fits in its memory.
+    tasks = [1] * buckets
+    for b, delivered_rows, _ in sizes:
+        tasks[b] = -(-delivered_rows // ROWS_PER_TASK)
+    first = F.lit([0, *accumulate(tasks)])[bucket]
+    rows = rows.withColumn(BUCKET_PARTITION, bucket).withColumn("_task", (first + F.pmod(F.hash(*keys), F.lit(tasks)[bucket])).cast("int"))
+    rows = rows.repartitionById(sum(tasks), "_task")
+    # Of rows equal in everything else, the one held already comes first, so it does not count as replaced.
+    newest = _latest_first(rows, [BUCKET_PARTITION, "_task", *keys], version)
+    so_far = newest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.withColumn("_rank", F.row_number().over(newest)).withColumn("_held_rank", F.count_if("_held").over(so_far))
+    gave_way = (F.col("_held_rank") == 1) & (F.col("_rank") > 1)  # was current until now
+    changed = ranked.where(F.when(F.col("_held"), gave_way).otherwise(F.col("_rank") == 1))
+    changed = changed.withColumn(SIGN, F.when(F.col("_held"), -1).otherwise(1)).drop("_rank", "_held_rank", "_held", "_task")
     counted = Observation()
     changed.observe(counted, F.count_if(F.col(SIGN) == 1).alias("current"), F.count_if(F.col(SIGN) == -1).alias("replaced")).write.partitionBy(
         BUCKET_PARTITION).parquet(f"{root}/{MERGE_PARTITION}={merge}")

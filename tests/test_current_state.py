@@ -84,6 +84,18 @@ def test_merge_writes_only_what_it_changes(spark, tmp_path):
     assert bag(got.collect()) == bag([r for r in held if r[:2] != (7, 3)] + news[:2])
 
 
+def test_large_buckets_are_split_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(current_state, "ROWS_PER_TASK", 100)
+    target = str(tmp_path / "t")
+    first, second, third = ([(7, line, 2019, "A", "B", n, at) for line in range(0, 600, n)] for n, at in ((1, T0), (2, T1), (3, T2)))
+    merges = [current_state.merge_latest(spark, target, _df(spark, rows), buckets=1) for rows in (first, second, third, second)]
+    assert [(m.inserted, m.replaced) for m in merges] == [(600, 0), (0, 300), (0, 200), (0, 0)]
+    sizes = [len(list(m.glob("key_bucket=0/*.parquet"))) for m in (tmp_path / "t").glob("merge=*")]
+    assert max(sizes) == 6
+    got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA)
+    assert bag(got.collect()) == bag(current_state.latest_per_key(_df(spark, first + second + third)).collect())
+
+
 def test_merge_guards(spark, tmp_path):
     df = _df(spark, ROWS)
     target = str(tmp_path / "t")
