@@ -20,15 +20,24 @@ ORIGIN = "ORIGIN_COUNTRY_NAME"
 _CLEAN = T.StructType([*SUMMARY_SCHEMA.fields, T.StructField("rows", T.LongType()), T.StructField("source", T.StringType()), T.StructField("year", T.IntegerType())])
 
 
+def _gathered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The delivered lines in few parts of even size.
+
+    Deliveries are many small files.  Read as they lie, a task would get a few of them and write a file
+    as small, which every later step would open again.
+    """
+    return delivered_lines(spark, path).hint("rebalance", F.col("file_name"))
+
+
 def _data_lines(spark: SparkSession, csv: str | None, json: str | None) -> DataFrame:
     """Every data line of the files, with its fields if it is valid; headers and blank lines are none."""
     parsed = []
     if csv:
-        lines = csv_lines.with_csv_record(delivered_lines(spark, csv))
+        lines = csv_lines.with_csv_record(_gathered_lines(spark, csv))
         data = lines.where(F.col("csv_class").isin(csv_lines.CLASS_VALID, csv_lines.CLASS_MALFORMED))
         parsed.append(("csv", data.withColumn("valid", F.col("csv_class") == csv_lines.CLASS_VALID), csv_lines.record_columns("null_malformed")))
     if json:
-        lines = json_lines.with_json_record(delivered_lines(spark, json)).where("NOT json_blank")
+        lines = json_lines.with_json_record(_gathered_lines(spark, json)).where("NOT json_blank")
         parsed.append(("json", lines.withColumn("valid", F.col("json_valid")), json_lines.record_columns()))
     if not parsed:
         raise ValueError("give the path of at least one format")

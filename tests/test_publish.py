@@ -22,3 +22,18 @@ def test_files_are_cleaned_published_and_quarantined(spark, tmp_path):
     assert all("summary-a" in r.file_name for r in left)
     with pytest.raises(ValueError, match="format"):
         publish_clean_summaries(spark, countries, target)
+
+
+def test_many_small_files_are_gathered(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for n in range(30):
+        (tmp_path / "in" / f"2014-summary-{n}.csv").write_text(f"Peru,Peru,{n}\n", encoding="utf-8")
+    countries = spark.createDataFrame([("Peru",)], "country_name string")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")  # every file is read by a task of its own
+    try:
+        got = publish_clean_summaries(spark, countries, f"{tmp_path}/out", f"{tmp_path}/in").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert list(map(tuple, got)) == [("csv", 2014, "Peru", "Peru", sum(range(30)), 30)]
+    assert len(list((tmp_path / "out" / "lines").glob("*.parquet"))) < 5
