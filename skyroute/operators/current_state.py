@@ -107,6 +107,8 @@ SIGN = "sign"
 DEFAULT_BUCKETS = 64
 # Delivered rows that one task of a merge sorts and writes, about 150 MB in memory.
 ROWS_PER_TASK = 1_000_000
+# Up to so many delivered reports are sent to every task that reads held rows, about 100 MB; more are joined by a shuffle.
+SENT_TO_ALL = 2_000_000
 
 
 def _read_merges(spark: SparkSession, target: str, schema: T.StructType, merges: Sequence[str]) -> DataFrame:
@@ -147,6 +149,16 @@ def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
+def _delivered_again(held: DataFrame, group: Column, delivered: DataFrame, groups: int) -> DataFrame:
+    """The held rows whose ``group`` is among the ``_group`` of ``delivered``, which has ``groups`` rows.
+
+    Unless there are very many groups, they go to the held rows, which then stay where they are.  Rows that
+    only share a hash do no harm: a held row without a delivery for its key stays as it is.
+    """
+    wanted = delivered.select("_group")
+    return held.join(F.broadcast(wanted) if groups <= SENT_TO_ALL else wanted, group == F.col("_group"), "left_semi")
+
+
 @dataclass(frozen=True)
 class Merge:
     """What one merge did: its commit number, new keys, and keys whose row gave way to a later one."""
@@ -192,8 +204,7 @@ def merge_latest(
     rows = deliveries.withColumn("_held", F.lit(False))
     if merges and sizes:
         held = _read_merges(spark, target, deliveries.schema, merges).where((F.col(SIGN) == 1) & F.col(BUCKET_PARTITION).isin([b for b, _, _ in sizes]))
-        # Groups that only share a hash do no harm: a held row without a delivery for its key stays as it is.
-        held = held.join(delivered, group == F.col("_group"), "left_semi").select(*deliveries.columns)
+        held = _delivered_again(held, group, delivered, sum(n for _, _, n in sizes)).select(*deliveries.columns)
         rows = held.withColumn("_held", F.lit(True)).unionByName(rows)
     # Rows move once, which also brings the versions of a key together.  A large bucket is split by key
     # among several tasks, so that none has more to sort than fits in its memory.

@@ -96,6 +96,27 @@ def test_large_buckets_are_split_among_tasks(spark, tmp_path, monkeypatch):
     assert bag(got.collect()) == bag(current_state.latest_per_key(_df(spark, first + second + third)).collect())
 
 
+def test_held_rows_stay_in_place_for_few_reports(spark, tmp_path, capsys, monkeypatch):
+    target, read = str(tmp_path / "t"), current_state._delivered_again
+    plans = []
+
+    def explained(*args):
+        held = read(*args)
+        held.explain()
+        plans.append(capsys.readouterr().out)
+        return held
+
+    monkeypatch.setattr(current_state, "_delivered_again", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list of reports were above it
+    try:
+        for _ in range(2):
+            current_state.merge_latest(spark, target, _df(spark, ROWS), buckets=2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_merge_guards(spark, tmp_path):
     df = _df(spark, ROWS)
     target = str(tmp_path / "t")
