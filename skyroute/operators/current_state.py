Compare the deliveries of all years together before merging them

Symptom: destination_total_updates read all report lines twice for every delivery year, and the growing table of merged lines once more.
Evidence: on 10.4 million lines the profiler counted 416 million rows read, 126 file scans and 80 exchanges over 16 years.
Fix: prepare_merges compares all years in one pass, or a few when tables are large; merge_latest then commits them year by year as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1407 -> 1251 s, shuffle 3.91 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 2.04 GB, longest task 4 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4587 -> 3781 s, shuffle 23.92 -> 24.08 GB, spill 0.00 -> 0.00 GB, read 64.48 -> 17.04 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 168 -> 336 MB; with hot keys, at 1 GB of input CPU 1405 -> 1009 s, shuffle 3.80 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 1.98 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -16,9 +16,9 @@ exact copies.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -103,12 +103,16 @@ MERGE_PARTITION = "merge"
 BUCKET_PARTITION = "key_bucket"
 # 1 for a row that became current with a merge, -1 for the row that it replaced.
 SIGN = "sign"
+# Which of several merges that are worked out together a delivery belongs to.
+RUN = "merge_run"
 # Hash buckets of a new current-state table; a table keeps the number it was made with.
 DEFAULT_BUCKETS = 64
-# Delivered rows that one task of a merge sorts and writes, about 150 MB in memory.
+# Delivered rows that one task of a merge sorts and writes at most, about 150 MB in memory.
 ROWS_PER_TASK = 1_000_000
 # Up to so many delivered reports are sent to every task that reads held rows, about 100 MB; more are joined by a shuffle.
 SENT_TO_ALL = 2_000_000
+# Tasks to which a shuffle deals rows straight into files; with more it gathers and sorts them in memory first.
+DEALT_AT_ONCE = 200
 
 
 def _read_merges(spark: SparkSession, target: str, schema: T.StructType, merges: Sequence[str]) -> DataFrame:
@@ -150,13 +154,90 @@ def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column
 
 
 def _delivered_again(held: DataFrame, group: Column, delivered: DataFrame, groups: int) -> DataFrame:
-    """The held rows whose ``group`` is among the ``_group`` of ``delivered``, which has ``groups`` rows.
+    """The held rows whose ``group`` is among the ``_group`` of ``delivered``, once for each later run that delivers it.
 
-    Unless there are very many groups, they go to the held rows, which then stay where they are.  Rows that
-    only share a hash do no harm: a held row without a delivery for its key stays as it is.
+    ``delivered`` has ``groups`` rows.  Unless there are very many, they go to the held rows, which then stay
+    where they are.  Rows that only share a hash do no harm: a held row without a delivery for its key stays as it is.
     """
-    wanted = delivered.select("_group")
-    return held.join(F.broadcast(wanted) if groups <= SENT_TO_ALL else wanted, group == F.col("_group"), "left_semi")
+    wanted = delivered.select("_group", F.col(RUN).alias("_later"))
+    is_later = F.col(RUN).isNull() | (F.col(RUN) < F.col("_later"))
+    again = held.join(F.broadcast(wanted) if groups <= SENT_TO_ALL else wanted, (group == F.col("_group")) & is_later)
+    return again.withColumn(RUN, F.col("_later")).drop("_group", "_later")
+
+
+def _tasks(sizes: Sequence[int], shared: int) -> tuple[list[int], list[int], int]:
+    """For buckets of these sizes the first task of each, the number of its tasks, and the number of all tasks.
+
+    A large bucket is split among several tasks, so that none has more to sort than fits in its memory.
+    Buckets that follow each other share a task up to ``shared`` rows.
+    """
+    first, split, task, filled = [], [], -1, shared + 1
+    for size in sizes:
+        if filled + size > shared or not shared:
+            task, filled = task + 1, 0
+        first.append(task)
+        split.append(max(1, -(-size // ROWS_PER_TASK)))
+        task, filled = task + split[-1] - 1, filled + size
+    return first, split, task + 1
+
+
+def _changes(
+    spark: SparkSession, root: str, merges: Sequence[str], deliveries: DataFrame, keys: Sequence[str], version: str,
+    bucket_by: Sequence[str], buckets: int,
+) -> Iterator[tuple[list[int], DataFrame]]:
+    """What merging ``deliveries`` changes, with one merge for each value of their ``merge_run``, in ascending order.
+
+    Yields runs and their changes: rows that become current with ``sign`` 1, those they replace with -1.  As many
+    runs come together as one shuffle can deal out without gathering its rows in memory.
+    """
+    bucket, group = key_bucket(bucket_by, buckets), F.xxhash64(*bucket_by)
+    # Written first, so that sizes are known before any row moves.
+    delivered = deliveries.groupBy(RUN, group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy("_group").orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1))
+    delivered = materialize(delivered.withColumn("_before", F.coalesce(before, F.lit(0))), f"{root}/_delivered/{uuid.uuid4().hex}")
+    again = F.lit(bool(merges)) | (F.col("_before") > 0)
+    sizes = {(run, b): n for run, b, *n in delivered.groupBy(RUN, F.pmod("_group", F.lit(buckets)).cast("int")).agg(
+        F.sum(F.col("_rows") + F.col("_before")), F.count_if(again)).collect()}  # at most `buckets` a run
+    left = sorted({run for run, _ in sizes}) or [0]
+    # How many rows of earlier merges are delivered again is not known, so with these no buckets share a task.
+    shared = ROWS_PER_TASK // 4 if len(left) > 1 and not merges else 0
+    while left:
+        for some in range(len(left), 0, -1):
+            runs = left[:some]
+            first, split, tasks = _tasks([sizes.get((run, b), (0, 0))[0] for run in runs for b in range(buckets)], shared)
+            if tasks <= DEALT_AT_ONCE:
+                break
+        left = left[some:]
+        own = F.col(RUN).between(runs[0], runs[-1])
+        groups = sum(n for (run, _), (_, n) in sizes.items() if run in runs)
+        # What a run finds in the table: rows of earlier merges and of the runs before it.
+        held = []
+        if groups and merges:
+            stored = _read_merges(spark, root, deliveries.drop(RUN).schema, merges)
+            stored = stored.where((F.col(SIGN) == 1) & F.col(BUCKET_PARTITION).isin(sorted({b for run, b in sizes if run in runs})))
+            held.append(stored.withColumn(RUN, F.lit(None).cast("int")).select(*deliveries.columns))
+        if groups and runs[-1] > min(sizes)[0]:
+            held.append(deliveries.where(F.col(RUN) < runs[-1]))
+        rows = deliveries.where(own).withColumn("_held", F.lit(False))
+        if held:
+            found = _delivered_again(reduce(DataFrame.unionByName, held), group, delivered.where(own & again), groups)
+            rows = found.withColumn("_held", F.lit(True)).unionByName(rows)
+        # Rows move once, which also brings the versions of a key together.
+        place = ((F.array_position(F.lit(runs), F.col(RUN)) - 1) * buckets + bucket).cast("int")
+        task = (F.lit(first)[place] + F.pmod(F.hash(*keys), F.lit(split)[place])).cast("int")
+        rows = rows.withColumn(BUCKET_PARTITION, bucket).withColumn("_task", task).repartitionById(tasks, "_task")
+        yield runs if sizes else [], _changed(rows, [RUN] if len(runs) > 1 else [], keys, version)
+
+
+def _changed(rows: DataFrame, run: Sequence[str], keys: Sequence[str], version: str) -> DataFrame:
+    """Of delivered rows and those ``_held`` before, the ones that become current or give way."""
+    # Of rows equal in everything else, the one held already comes first, so it does not count as replaced.
+    newest = _latest_first(rows.drop(RUN), [*run, BUCKET_PARTITION, "_task", *keys], version)
+    so_far = newest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.withColumn("_rank", F.row_number().over(newest)).withColumn("_held_rank", F.count_if("_held").over(so_far))
+    gave_way = (F.col("_held_rank") == 1) & (F.col("_rank") > 1)  # was current until now
+    changed = ranked.where(F.when(F.col("_held"), gave_way).otherwise(F.col("_rank") == 1))
+    return changed.withColumn(SIGN, F.when(F.col("_held"), -1).otherwise(1)).drop("_rank", "_held_rank", "_held", "_task")
 
 
 @dataclass(frozen=True)
@@ -168,6 +249,54 @@ class Merge:
     replaced: int
 
 
+@dataclass(frozen=True)
+class PreparedMerge:
+    """A merge whose changes are written already; it holds if it becomes the table's commit ``number``."""
+
+    number: int
+    folder: str
+    current: int
+    replaced: int
+
+
+def _table(spark: SparkSession, target: str, keys: Sequence[str], bucket_by: Sequence[str], buckets: int) -> tuple[int, dict]:
+    """The last commit of the table at ``target``, once it is known to suit a merge with these settings."""
+    if not set(bucket_by) <= set(keys):
+        raise ValueError("bucket_by must be a subset of keys")
+    number, state = commits.latest(spark, target)
+    if number and state["buckets"] != buckets:
+        raise ValueError(f"{target} has {state['buckets']} buckets, not {buckets}")
+    return number, state
+
+
+def prepare_merges(
+    spark: SparkSession,
+    target: str,
+    deliveries: DataFrame,
+    run: Column,
+    keys: Sequence[str] = LINE_KEY,
+    version: str = VERSION_COLUMN,
+    bucket_by: Sequence[str] = ("report_id",),
+    buckets: int = DEFAULT_BUCKETS,
+) -> dict[int, PreparedMerge]:
+    """Work out the merges of many runs at once: one for each value of the whole number ``run``, ascending.
+
+    Merging run after run would read all ``deliveries`` and the growing table for every run.  Here they are
+    read together, and each run is compared with what the runs before it leave in the table.  The table itself
+    changes only when ``merge_latest`` is given the prepared merges, in their order.
+    """
+    number, state = _table(spark, target, keys, bucket_by, buckets)
+    root, prepared = target.rstrip("/"), {}
+    for runs, changed in _changes(spark, root, state.get("merges", []), deliveries.withColumn(RUN, run), keys, version, bucket_by, buckets):
+        folder = f"{root}/_prepared/{uuid.uuid4().hex}"
+        changed.write.partitionBy(RUN, BUCKET_PARTITION).parquet(folder)
+        written = spark.read.schema(f"{SIGN} int, {RUN} int").parquet(folder).groupBy(RUN)
+        counts = {value: n for value, *n in written.agg(F.count_if(F.col(SIGN) == 1), F.count_if(F.col(SIGN) == -1)).collect()}
+        for value in runs:
+            prepared[value] = PreparedMerge(number + len(prepared) + 1, f"{folder}/{RUN}={value}", *counts.get(value, (0, 0)))
+    return prepared
+
+
 def merge_latest(
     spark: SparkSession,
     target: str,
@@ -176,6 +305,7 @@ def merge_latest(
     version: str = VERSION_COLUMN,
     bucket_by: Sequence[str] = ("report_id",),
     buckets: int = DEFAULT_BUCKETS,
+    prepared: PreparedMerge | None = None,
 ) -> Merge:
     """Merge ``deliveries`` into the current-state table at ``target``.
 
@@ -190,41 +320,23 @@ def merge_latest(
     adds the folder to the table; nothing is deleted.  A merge that is lost half-way leaves the
     previous state current.  If another merge commits meanwhile, this one starts again from the
     new state.  A table made with another number of buckets is refused.
+
+    What ``prepare_merges`` has worked out for these deliveries is taken as it is, unless another merge
+    has changed the table since.
     """
-    if not set(bucket_by) <= set(keys):
-        raise ValueError("bucket_by must be a subset of keys")
-    number, state = commits.latest(spark, target)
-    if number and state["buckets"] != buckets:
-        raise ValueError(f"{target} has {state['buckets']} buckets, not {buckets}")
+    number, state = _table(spark, target, keys, bucket_by, buckets)
     merges, merge, root = state.get("merges", []), uuid.uuid4().hex, target.rstrip("/")
-    bucket, group = key_bucket(bucket_by, buckets), F.xxhash64(*bucket_by)
-    # Written first, so that sizes are known before any row moves.
-    delivered = materialize(deliveries.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows")), f"{root}/_delivered/{merge}")
-    sizes = delivered.groupBy(F.pmod("_group", F.lit(buckets)).cast("int")).agg(F.sum("_rows"), F.count(F.lit(1))).collect()  # at most `buckets`
-    rows = deliveries.withColumn("_held", F.lit(False))
-    if merges and sizes:
-        held = _read_merges(spark, target, deliveries.schema, merges).where((F.col(SIGN) == 1) & F.col(BUCKET_PARTITION).isin([b for b, _, _ in sizes]))
-        held = _delivered_again(held, group, delivered, sum(n for _, _, n in sizes)).select(*deliveries.columns)
-        rows = held.withColumn("_held", F.lit(True)).unionByName(rows)
-    # Rows move once, which also brings the versions of a key together.  A large bucket is split by key
-    # among several tasks, so that none has more to sort than fits in its memory.
-    tasks = [1] * buckets
-    for b, delivered_rows, _ in sizes:
-        tasks[b] = -(-delivered_rows // ROWS_PER_TASK)
-    first = F.lit([0, *accumulate(tasks)])[bucket]
-    rows = rows.withColumn(BUCKET_PARTITION, bucket).withColumn("_task", (first + F.pmod(F.hash(*keys), F.lit(tasks)[bucket])).cast("int"))
-    rows = rows.repartitionById(sum(tasks), "_task")
-    # Of rows equal in everything else, the one held already comes first, so it does not count as replaced.
-    newest = _latest_first(rows, [BUCKET_PARTITION, "_task", *keys], version)
-    so_far = newest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = rows.withColumn("_rank", F.row_number().over(newest)).withColumn("_held_rank", F.count_if("_held").over(so_far))
-    gave_way = (F.col("_held_rank") == 1) & (F.col("_rank") > 1)  # was current until now
-    changed = ranked.where(F.when(F.col("_held"), gave_way).otherwise(F.col("_rank") == 1))
-    changed = changed.withColumn(SIGN, F.when(F.col("_held"), -1).otherwise(1)).drop("_rank", "_held_rank", "_held", "_task")
-    counted = Observation()
-    changed.observe(counted, F.count_if(F.col(SIGN) == 1).alias("current"), F.count_if(F.col(SIGN) == -1).alias("replaced")).write.partitionBy(
-        BUCKET_PARTITION).parquet(f"{root}/{MERGE_PARTITION}={merge}")
-    current, replaced = counted.get["current"], counted.get["replaced"]
+    folder = f"{root}/{MERGE_PARTITION}={merge}"
+    if prepared and prepared.number == number + 1:
+        current, replaced = prepared.current, prepared.replaced
+        if current:
+            commits.move(spark, prepared.folder, folder)
+    else:
+        (_, changed), = _changes(spark, root, merges, deliveries.withColumn(RUN, F.lit(0)), keys, version, bucket_by, buckets)
+        counted = Observation()
+        changed.drop(RUN).observe(counted, F.count_if(F.col(SIGN) == 1).alias("current"), F.count_if(F.col(SIGN) == -1).alias("replaced")).write.partitionBy(
+            BUCKET_PARTITION).parquet(folder)
+        current, replaced = counted.get["current"], counted.get["replaced"]
     try:
         commits.commit(spark, target, number + 1, {
             "buckets": buckets, "keys": list(keys), "version": version, "merges": merges + [merge] * (current > 0),

@@ -121,10 +121,10 @@ def scan_orc_routes(spark: SparkSession, path: str) -> DataFrame:
 def _merge_years(spark: SparkSession, input_dir: str, target: str, buckets: int) -> Iterator[tuple[int, current_state.Merge]]:
     """Merges each calendar year's deliveries into ``target``, in order, and tells what each merge did."""
     rc = tables.route_counts(spark, input_dir)
-    for (year,) in sorted(map(tuple, rc.select(F.year("reported_at")).distinct().collect())):
+    for year, prepared in current_state.prepare_merges(spark, target, rc, F.year("reported_at"), buckets=buckets).items():
         start, end = (F.lit(f"{y}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
         delivered = rc.where((F.col("reported_at") >= start) & (F.col("reported_at") < end))
-        yield year, current_state.merge_latest(spark, target, delivered, buckets=buckets)
+        yield year, current_state.merge_latest(spark, target, delivered, buckets=buckets, prepared=prepared)
 
 
 def yearly_delivery_merges(

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyroute import tables
 from skyroute.operators import commits, current_state
@@ -84,6 +85,37 @@ def test_merge_writes_only_what_it_changes(spark, tmp_path):
     assert bag(got.collect()) == bag([r for r in held if r[:2] != (7, 3)] + news[:2])
 
 
+@pytest.mark.parametrize(("rows_per_task", "filled"), [(8, False), (1_000_000, False), (1_000_000, True)])
+def test_prepared_merges_equal_merges_one_by_one(spark, tmp_path, monkeypatch, rows_per_task, filled):
+    monkeypatch.setattr(current_state, "ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(current_state, "DEALT_AT_ONCE", 7)
+    # Made-up deliveries of five years: repeated rows, nulls, restatements, and versions older than those held.
+    rows = [(report or None, line, year, "AB"[line % 2] if report else None, "B", (year * line) % 4 or None, T0 + dt.timedelta(days=year * report % 7))
+            for year in range(2010, 2015) for report in range(5) if (year + report) % 3 for line in (1, 2, 2, 3)]
+    df, targets = _df(spark, rows), [str(tmp_path / "one"), str(tmp_path / "ahead")]
+    for target in targets if filled else ():
+        current_state.merge_latest(spark, target, _df(spark, [(3, 2, 2009, "A", "B", 1, T0 + dt.timedelta(days=3)), *ROWS]), buckets=3)
+    prepared = current_state.prepare_merges(spark, targets[1], df, F.col("year"), buckets=3)
+    assert list(prepared) == list(range(2010, 2015))
+    for year, ahead in prepared.items():
+        delivered = df.where(F.col("year") == year)
+        merges = [current_state.merge_latest(spark, targets[0], delivered, buckets=3), current_state.merge_latest(spark, targets[1], delivered, buckets=3, prepared=ahead)]
+        assert merges[0] == merges[1]
+        changes = [current_state.changes_since(spark, t, tables.ROUTE_COUNTS_SCHEMA, 0)[0].collect() for t in targets]
+        assert bag(changes[0]) == bag(changes[1])
+
+
+def test_prepared_merge_starts_again_after_another(spark, tmp_path):
+    df, target = _df(spark, ROWS), str(tmp_path / "t")
+    prepared = current_state.prepare_merges(spark, target, df, F.year("reported_at"))
+    current_state.merge_latest(spark, target, df.where("reported_at >= '2022-01-01'"))  # gets in first
+    merges = [current_state.merge_latest(spark, target, df.where(F.year("reported_at") == year), prepared=p) for year, p in prepared.items()]
+    assert [(m.inserted, m.replaced) for m in merges] == [(1, 0), (1, 0), (0, 0)]
+    got = current_state.read_current(spark, target, tables.ROUTE_COUNTS_SCHEMA)
+    assert bag(got.collect()) == bag(current_state.latest_per_key(df).collect())
+    assert current_state.prepare_merges(spark, target, df.limit(0), F.year("reported_at")) == {}
+
+
 def test_large_buckets_are_split_among_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(current_state, "ROWS_PER_TASK", 100)
     target = str(tmp_path / "t")

@@ -15,6 +15,12 @@ def test_changed_totals_equal_sql(spark, folder):
     assert_same_bag(exports.destination_total_updates(spark, path), path, exports.DESTINATION_TOTAL_UPDATES_SQL)
 
 
+def test_all_years_are_compared_in_one_pass(spark, small_dir, tmp_path):
+    updates = exports.destination_total_updates(spark, small_dir, str(tmp_path))
+    assert updates.select("delivery_year").distinct().count() > 10
+    assert len(list((tmp_path / "lines" / "_delivered").iterdir())) == 1  # one list of the delivered reports, not one a year
+
+
 def test_updates_catch_up_and_repeat_nothing(spark, small_dir, tmp_path):
     lines, totals = f"{tmp_path}/lines", f"{tmp_path}/totals"
     rc = tables.route_counts(spark, small_dir)
