@@ -9,7 +9,7 @@ the job against it.
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -418,11 +418,17 @@ def report_line_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A delivery that repeats the one before it begins no version, so repeated rows need no
     separate removal.  ``valid_to`` is null for the version that still holds.
+
+    Lines move in blocks of neighbours.  These share most of their values, so they take less room on the
+    way, and a report with very many lines is still spread over all tasks.
     """
-    line = Window.partitionBy("report_id", "line_no").orderBy("reported_at")
-    values = F.struct("year", DEST, ORIGIN, "count")
-    changed = ~values.eqNullSafe(F.lag(values).over(line))
-    begun = tables.route_counts(spark, input_dir).withColumn("begins", changed).where("begins")
+    line = Window.partitionBy("report_id", "block", "line_no").orderBy("reported_at")
+    repeated = [F.col(c).eqNullSafe(F.lag(c).over(line)) for c in ("year", DEST, ORIGIN, "count")]
+    changed = (F.row_number().over(line) == 1) | ~reduce(and_, repeated)
+    # A fixed number of tasks: chosen by what the rows take on the way, there would be too few for what they take in memory.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = tables.route_counts(spark, input_dir).withColumn("block", F.shiftright("line_no", 5)).repartition(tasks, "report_id", "block")
+    begun = lines.withColumn("begins", changed).where("begins")
     return begun.select(
         "report_id", "line_no", "year", DEST, ORIGIN, "count",
         F.col("reported_at").alias("valid_from"), F.lead("reported_at").over(line).alias("valid_to"))

@@ -1,5 +1,7 @@
 """Delivered files by path, version history, yearly merges, reconciliation and hub ranks."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
@@ -16,6 +18,21 @@ def test_jobs_equal_sql(spark, sf_dir, job, sql):
     assert_same_bag(job(spark, sf_dir), sf_dir, sql)
 
 
+def test_history_moves_each_value_once(spark, tmp_path, capsys):
+    # Made-up deliveries: a null line, values that are all null, a repeated row, and values that return.
+    days = [dt.datetime(2020, 1, day) for day in range(1, 5)]
+    rows = [(1, None, 2019, "A", "B", 1, days[0]), (1, 40, None, None, None, None, days[0]), (1, 40, None, None, None, None, days[1]),
+            *[(None, 2, 2019, name, "B", 1, day) for name, day in zip("ABBA", days, strict=True)], (None, 2, 2019, "A", "B", 1, days[0])]
+    spark.createDataFrame(rows, tables.ROUTE_COUNTS_SCHEMA).write.parquet(f"{tmp_path}/route_counts.parquet")
+    history = reports.report_line_history(spark, str(tmp_path))
+    assert bag(history.collect()) == bag([
+        (*rows[0], None), (*rows[1], None), (None, 2, 2019, "A", "B", 1, days[0], days[1]), (None, 2, 2019, "B", "B", 1, days[1], days[3]),
+        (None, 2, 2019, "A", "B", 1, days[3], None)])
+    reports.report_line_history(spark, str(tmp_path)).explain()
+    before, _, moved = capsys.readouterr().out.partition("Exchange")
+    assert before and moved and "struct(" not in moved and "Exchange" not in moved
+
+
 def test_totals_of_delivered_files(spark, tmp_path):
     # Made-up summary files, some with broken lines.
     for name, text in {
