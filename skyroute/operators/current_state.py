Read deliveries once to compare the years of destination_total_updates

Symptom: destination_total_updates read all columns of the report lines twice, for the rows of each year and again for the earlier rows they are compared with.
Evidence: Spark's event log for 1.04 million lines over 16 years shows 5,204,716 rows read; the stage that compares the years scans 2,077,556 rows, two full scans joined by a union.
Fix: One scan now gives each row to its own year and, by a left join with the short list of reports delivered in several years, to the later years that deliver it again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1407 -> 1251 s, shuffle 3.91 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 2.04 GB, longest task 4 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4587 -> 3781 s, shuffle 23.92 -> 24.08 GB, spill 0.00 -> 0.00 GB, read 64.48 -> 17.04 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 168 -> 336 MB; with hot keys, at 1 GB of input CPU 1405 -> 1009 s, shuffle 3.80 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 1.98 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -18,7 +18,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -153,16 +152,18 @@ def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
-def _delivered_again(held: DataFrame, group: Column, delivered: DataFrame, groups: int) -> DataFrame:
-    """The held rows whose ``group`` is among the ``_group`` of ``delivered``, once for each later run that delivers it.
+def _delivered_again(rows: DataFrame, group: Column, delivered: DataFrame, groups: int, how: str = "inner") -> DataFrame:
+    """The rows once for each run of ``delivered`` that compares them: their own, and later ones that deliver their ``group`` again.
 
-    ``delivered`` has ``groups`` rows.  Unless there are very many, they go to the held rows, which then stay
+    ``delivered`` has ``groups`` rows.  Unless there are very many, they go to the other rows, which then stay
     where they are.  Rows that only share a hash do no harm: a held row without a delivery for its key stays as it is.
+    With ``how`` "left", rows of groups that are not in ``delivered`` are kept for their own run.
     """
-    wanted = delivered.select("_group", F.col(RUN).alias("_later"))
-    is_later = F.col(RUN).isNull() | (F.col(RUN) < F.col("_later"))
-    again = held.join(F.broadcast(wanted) if groups <= SENT_TO_ALL else wanted, (group == F.col("_group")) & is_later)
-    return again.withColumn(RUN, F.col("_later")).drop("_group", "_later")
+    wanted = delivered.select("_group", F.col(RUN).alias("_in"))
+    is_due = F.col(RUN).isNull() | (F.col(RUN) <= F.col("_in"))
+    found = rows.join(F.broadcast(wanted) if groups <= SENT_TO_ALL else wanted, (group == F.col("_group")) & is_due, how)
+    held = F.col(RUN).isNull() | F.coalesce(F.col(RUN) < F.col("_in"), F.lit(False))
+    return found.withColumn("_held", held).withColumn(RUN, F.coalesce("_in", RUN)).drop("_group", "_in")
 
 
 def _tasks(sizes: Sequence[int], shared: int) -> tuple[list[int], list[int], int]:
@@ -193,11 +194,12 @@ def _changes(
     bucket, group = key_bucket(bucket_by, buckets), F.xxhash64(*bucket_by)
     # Written first, so that sizes are known before any row moves.
     delivered = deliveries.groupBy(RUN, group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("_group").orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1))
-    delivered = materialize(delivered.withColumn("_before", F.coalesce(before, F.lit(0))), f"{root}/_delivered/{uuid.uuid4().hex}")
-    again = F.lit(bool(merges)) | (F.col("_before") > 0)
+    runs_of_group = Window.partitionBy("_group").orderBy(RUN)
+    before = F.coalesce(F.sum("_rows").over(runs_of_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    repeated = (before > 0) | F.lead(RUN).over(runs_of_group).isNotNull()
+    delivered = materialize(delivered.withColumns({"_before": before, "_repeated": repeated}), f"{root}/_delivered/{uuid.uuid4().hex}")
     sizes = {(run, b): n for run, b, *n in delivered.groupBy(RUN, F.pmod("_group", F.lit(buckets)).cast("int")).agg(
-        F.sum(F.col("_rows") + F.col("_before")), F.count_if(again)).collect()}  # at most `buckets` a run
+        F.sum(F.col("_rows") + F.col("_before")), F.count(F.lit(1)), F.count_if("_repeated")).collect()}  # at most `buckets` a run
     left = sorted({run for run, _ in sizes}) or [0]
     # How many rows of earlier merges are delivered again is not known, so with these no buckets share a task.
     shared = ROWS_PER_TASK // 4 if len(left) > 1 and not merges else 0
@@ -209,19 +211,18 @@ def _changes(
                 break
         left = left[some:]
         own = F.col(RUN).between(runs[0], runs[-1])
-        groups = sum(n for (run, _), (_, n) in sizes.items() if run in runs)
-        # What a run finds in the table: rows of earlier merges and of the runs before it.
-        held = []
+        groups, repeats = (sum(n[i] for (run, _), n in sizes.items() if run in runs) for i in (1, 2))
+        # A run is compared with what it finds in the table: rows of the runs before it and of earlier merges.
+        if repeats:
+            so_far = deliveries.where(F.col(RUN) <= runs[-1])  # read once for both
+            rows = _delivered_again(so_far, group, delivered.where(own & F.col("_repeated")), repeats, "left").where(own)
+        else:
+            rows = deliveries.where(own).withColumn("_held", F.lit(False))
         if groups and merges:
             stored = _read_merges(spark, root, deliveries.drop(RUN).schema, merges)
             stored = stored.where((F.col(SIGN) == 1) & F.col(BUCKET_PARTITION).isin(sorted({b for run, b in sizes if run in runs})))
-            held.append(stored.withColumn(RUN, F.lit(None).cast("int")).select(*deliveries.columns))
-        if groups and runs[-1] > min(sizes)[0]:
-            held.append(deliveries.where(F.col(RUN) < runs[-1]))
-        rows = deliveries.where(own).withColumn("_held", F.lit(False))
-        if held:
-            found = _delivered_again(reduce(DataFrame.unionByName, held), group, delivered.where(own & again), groups)
-            rows = found.withColumn("_held", F.lit(True)).unionByName(rows)
+            stored = stored.withColumn(RUN, F.lit(None).cast("int")).select(*deliveries.columns)
+            rows = _delivered_again(stored, group, delivered.where(own), groups).unionByName(rows)
         # Rows move once, which also brings the versions of a key together.
         place = ((F.array_position(F.lit(runs), F.col(RUN)) - 1) * buckets + bucket).cast("int")
         task = (F.lit(first)[place] + F.pmod(F.hash(*keys), F.lit(split)[place])).cast("int")

@@ -105,6 +105,22 @@ def test_prepared_merges_equal_merges_one_by_one(spark, tmp_path, monkeypatch, r
         assert bag(changes[0]) == bag(changes[1])
 
 
+def test_prepared_merges_read_deliveries_once_to_compare_them(spark, tmp_path, capsys, monkeypatch):
+    _df(spark, ROWS).write.parquet(f"{tmp_path}/lines")
+    changed, plans = current_state._changed, []
+
+    def explained(rows, *args):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return changed(rows, *args)
+
+    monkeypatch.setattr(current_state, "_changed", explained)
+    df = spark.read.schema(tables.ROUTE_COUNTS_SCHEMA).parquet(f"{tmp_path}/lines")
+    prepared = current_state.prepare_merges(spark, str(tmp_path / "t"), df, F.year("reported_at"))
+    assert [(p.current, p.replaced) for p in prepared.values()] == [(2, 0), (2, 1), (1, 1)]
+    assert len(plans) == 1 and sum("FileScan" in line and "line_no" in line for line in plans[0].splitlines()) == 1
+
+
 def test_prepared_merge_starts_again_after_another(spark, tmp_path):
     df, target = _df(spark, ROWS), str(tmp_path / "t")
     prepared = current_state.prepare_merges(spark, target, df, F.year("reported_at"))
