Read the changes of all yearly_delivery_merges runs at once for the log

Symptom: yearly_delivery_merges listed and read the files of each merge in jobs of their own, year after year, to carry on the table's rows and flights.
Evidence: Spark's event log for 1.04 million lines over 16 years shows 75 jobs, three of them for each year only to log that year.
Fix: The years are merged first; then one read of the changes, summed by merge, gives the log of every run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1332 -> 960 s, shuffle 3.90 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 1.87 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 42 -> 80 MB; at 6 GB of input CPU 4206 -> 3436 s, shuffle 23.90 -> 24.07 GB, spill 0.00 -> 0.00 GB, read 63.60 -> 16.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 336 MB; with hot keys, at 1 GB of input CPU 1305 -> 897 s, shuffle 3.79 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 10.29 -> 1.81 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 42 -> 80 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -115,8 +115,9 @@ DEALT_AT_ONCE = 200
 
 
 def _read_merges(spark: SparkSession, target: str, schema: T.StructType, merges: Sequence[str]) -> DataFrame:
-    """What the given merges changed: their rows with ``sign`` and ``key_bucket``."""
-    stored = T.StructType([*schema.fields, T.StructField(SIGN, T.IntegerType()), T.StructField(BUCKET_PARTITION, T.IntegerType())])
+    """What the given merges changed: their rows with ``sign``, ``merge`` and ``key_bucket``."""
+    stored = T.StructType([
+        *schema.fields, T.StructField(SIGN, T.IntegerType()), T.StructField(MERGE_PARTITION, T.StringType()), T.StructField(BUCKET_PARTITION, T.IntegerType())])
     if not merges:
         return spark.createDataFrame([], stored)
     root = target.rstrip("/")
@@ -137,14 +138,15 @@ def read_current(spark: SparkSession, target: str, schema: T.StructType) -> Data
     return latest_per_key(rows, state["keys"], state["version"]) if state["replaced"] else rows
 
 
-def changes_since(spark: SparkSession, target: str, schema: T.StructType, seen: int) -> tuple[DataFrame, int]:
+def changes_since(spark: SparkSession, target: str, schema: T.StructType, seen: int, by_merge: bool = False) -> tuple[DataFrame, int]:
     """What became of a current-state table since its first ``seen`` changes, and their number now.
 
     Rows that became current have ``sign`` 1 and those they replaced -1, so sums of signed values
-    tell how totals changed, whatever merges lie in between.  A new reader has seen 0.
+    tell how totals changed, whatever merges lie in between.  A new reader has seen 0.  With ``by_merge``
+    a column ``merge`` tells the changes of several merges apart, so that one read serves them all.
     """
     merges = commits.latest(spark, target)[1].get("merges", [])
-    return _read_merges(spark, target, schema, merges[seen:]).drop(BUCKET_PARTITION), len(merges)
+    return _read_merges(spark, target, schema, merges[seen:]).drop(BUCKET_PARTITION, *[] if by_merge else [MERGE_PARTITION]), len(merges)
 
 
 def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -243,11 +245,15 @@ def _changed(rows: DataFrame, run: Sequence[str], keys: Sequence[str], version:
 
 @dataclass(frozen=True)
 class Merge:
-    """What one merge did: its commit number, new keys, and keys whose row gave way to a later one."""
+    """What one merge did: its commit number, new keys, and keys whose row gave way to a later one.
+
+    ``name`` is its ``merge`` in the table's changes.
+    """
 
     number: int
     inserted: int
     replaced: int
+    name: str = field(default="", compare=False)
 
 
 @dataclass(frozen=True)
@@ -344,4 +350,4 @@ def merge_latest(
             "replaced": state.get("replaced", 0) + replaced})
     except commits.CommitConflict:
         return merge_latest(spark, target, deliveries, keys, version, bucket_by, buckets)
-    return Merge(number + 1, current - replaced, replaced)
+    return Merge(number + 1, current - replaced, replaced, merge)

@@ -134,14 +134,18 @@ def yearly_delivery_merges(
 
     Returns ``delivery_year, inserted, replaced, target_rows, SumCounting``.  The years are run
     in order; a later call with the same ``target`` (default: a new one) goes on from there.
-    The table's rows and flights are carried on from run to run by what each merge changed.
+    The table's rows and flights are carried on from run to run by what each merge changed, which is
+    read once for all runs.
     """
     target, log = target or f"{run_dir(spark, 'yearly_delivery_merges')}/current", []
-    seen = rows = counted = flights = 0
-    for year, merge in _merge_years(spark, input_dir, target, buckets):
-        changes, seen = current_state.changes_since(spark, target, tables.ROUTE_COUNTS_SCHEMA, seen)
-        signed = F.sum("sign"), F.sum(F.when(F.col("count").isNotNull(), F.col("sign"))), F.sum(F.col("count") * F.col("sign"))
-        rows, counted, flights = (total + (change or 0) for total, change in zip((rows, counted, flights), changes.agg(*signed).first(), strict=True))
+    runs = list(_merge_years(spark, input_dir, target, buckets))
+    changes, _ = current_state.changes_since(spark, target, tables.ROUTE_COUNTS_SCHEMA, 0, by_merge=True)
+    signed = F.sum("sign"), F.sum(F.when(F.col("count").isNotNull(), F.col("sign"))), F.sum(F.col("count") * F.col("sign"))
+    changed = {merge: [change or 0 for change in sums] for merge, *sums in changes.groupBy("merge").agg(*signed).collect()}
+    own = [changed.pop(merge.name, [0, 0, 0]) for _, merge in runs]  # a run that changes nothing has no rows
+    totals = [sum(sums) for sums in zip([0, 0, 0], *changed.values(), strict=True)]  # of the table before these runs
+    for (year, merge), sums in zip(runs, own, strict=True):
+        rows, counted, flights = totals = [total + change for total, change in zip(totals, sums, strict=True)]
         log.append((year, merge.inserted, merge.replaced, rows, flights if counted else None))
     return spark.createDataFrame(log, "delivery_year int, inserted bigint, replaced bigint, target_rows bigint, SumCounting bigint")
 

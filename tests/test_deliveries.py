@@ -63,6 +63,18 @@ def test_yearly_merges_go_on_from_one_table(spark, small_dir, tmp_path):
     assert all((r.inserted, r.replaced, r.target_rows) == (0, 0, rows) for r in exports.yearly_delivery_merges(spark, small_dir, target).collect())
 
 
+def test_yearly_log_reads_the_changes_of_all_runs_at_once(spark, tmp_path, monkeypatch):
+    # Made-up deliveries: a count that is taken back, so that no counts are left, and a later one.
+    rows = [(1, 1, 2019, "A", "B", 5, dt.datetime(2019, 1, 1)), (1, 1, 2019, "A", "B", None, dt.datetime(2020, 1, 1)), (2, 1, 2019, "A", "B", 7, dt.datetime(2021, 1, 1))]
+    spark.createDataFrame(rows, tables.ROUTE_COUNTS_SCHEMA).write.parquet(f"{tmp_path}/route_counts.parquet")
+    read, reads = current_state.changes_since, []
+    monkeypatch.setattr(current_state, "changes_since", lambda *args, **more: reads.append(args) or read(*args, **more))
+    first, again = (exports.yearly_delivery_merges(spark, str(tmp_path), f"{tmp_path}/t", 2).collect() for _ in range(2))
+    assert bag(first) == bag([(2019, 1, 0, 1, 5), (2020, 0, 1, 1, None), (2021, 1, 0, 2, 7)])
+    assert bag(again) == bag([(year, 0, 0, 2, 7) for year in (2019, 2020, 2021)])
+    assert len(reads) == 2
+
+
 def test_rewritten_layout_replaces_the_earlier_one(spark, small_dir, tmp_path):
     target = str(tmp_path / "t")
     first = placement.write_origin_partitioned_folders(spark, small_dir, target).collect()
